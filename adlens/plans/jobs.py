@@ -10,8 +10,10 @@ table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Study
+from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.plans.storage import replace_table, table_location
 from adlens.sources.tables import load_tables
@@ -83,3 +85,64 @@ def approx_reach_by_segment(spark: SparkSession, data_dir: str, study: Study = B
 def approx_frequency_quantiles(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, exposure, _ = _overlap_inputs(spark, data_dir, study)
     return ov.approx_frequency_quantiles(exposure)
+
+
+# --- journey -------------------------------------------------------------------
+
+def _journey_job(fn):
+    def job(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+        return fn(load_tables(spark, data_dir), study)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+search_click_touches = _journey_job(jr.search_click_touches)
+display_click_touches = _journey_job(jr.display_click_touches)
+display_impression_touches = _journey_job(jr.display_impression_touches)
+exposed_users = _journey_job(jr.exposed_users)
+site_activity_steps = _journey_job(jr.site_activity_steps)
+existing_customer_flag = _journey_job(jr.existing_customer_flag)
+converter_flag = _journey_job(jr.converter_flag)
+channel_mix_conversion = _journey_job(jr.channel_mix_conversion)
+
+
+def journey_report(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                   out: str | None = None) -> DataFrame:
+    """Compute the journey and store it partitioned by reporting date, replacing earlier runs.
+
+    The stored table keeps ``event_date`` (the UTC date of the step) as its
+    partition column; the returned DataFrame has the report's five columns.
+    """
+    t = load_tables(spark, data_dir)
+    journey = jr.journey_report(t, study)
+    stored = replace_table(
+        journey.withColumn("event_date", F.to_date("event_time")),
+        table_location(spark, "journey_report", out),
+        partition_by=["event_date"],
+    )
+    return stored.select(*jr.JOURNEY_COLUMNS, "ecm", "convertors")
+
+
+def _journey(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return jr.journey_report(load_tables(spark, data_dir), study)
+
+
+def user_paths(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return jr.user_paths(_journey(spark, data_dir, study))
+
+
+def path_frequency(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return jr.path_frequency(jr.user_paths(_journey(spark, data_dir, study)))
+
+
+def path_length_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return jr.path_length_distribution(jr.user_paths(_journey(spark, data_dir, study)))
+
+
+def path_transition_counts(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return jr.path_transition_counts(_journey(spark, data_dir, study))
+
+
+def journey_sessions(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return jr.journey_sessions(_journey(spark, data_dir, study))
