@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Study
+from adlens.operators import attribution as at
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.plans.storage import replace_table, table_location
@@ -146,3 +147,66 @@ def path_transition_counts(spark: SparkSession, data_dir: str, study: Study = BA
 
 def journey_sessions(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     return jr.journey_sessions(_journey(spark, data_dir, study))
+
+
+# --- attribution -----------------------------------------------------------------
+
+def _attribution_inputs(spark: SparkSession, data_dir: str, study: Study):
+    t = load_tables(spark, data_dir)
+    conversions = at.credited_conversions(t, study)
+    interactions = at.converter_interactions(t, study, conversions)
+    return t, conversions, interactions
+
+
+def credited_conversions(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    return at.credited_conversions(load_tables(spark, data_dir), study)
+
+
+def converter_interactions(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, _, interactions = _attribution_inputs(spark, data_dir, study)
+    return interactions
+
+
+def competing_touches(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+    return at.competing_touches(interactions, conversions, study)
+
+
+def ranked_touches(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+    return at.ranked_touches(at.competing_touches(interactions, conversions, study))
+
+
+def displaced_attribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                          out: str | None = None) -> DataFrame:
+    """Run the displaced-attribution audit and store it, replacing any earlier run."""
+    _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+    result = at.displaced_attribution(at.competing_touches(interactions, conversions, study), study)
+    return replace_table(result, table_location(spark, "displaced_attribution", out))
+
+
+def displaced_attribution_summary(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+    pairs = at.competing_touches(interactions, conversions, study)
+    return at.displaced_attribution_summary(at.displaced_attribution(pairs, study))
+
+
+def _model_job(model):
+    def job(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+        _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+        return model(conversions, interactions, study)
+    job.__name__ = model.__name__
+    job.__doc__ = model.__doc__
+    return job
+
+
+last_touch_attribution = _model_job(at.last_touch_attribution)
+first_touch_attribution = _model_job(at.first_touch_attribution)
+linear_attribution = _model_job(at.linear_attribution)
+time_decay_attribution = _model_job(at.time_decay_attribution)
+position_based_attribution = _model_job(at.position_based_attribution)
+
+
+def conversion_lag_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
+    return at.conversion_lag_distribution(conversions, interactions)
