@@ -72,14 +72,15 @@ def credited_conversions(t: Tables, study: Study) -> DataFrame:
     )
 
 
-def converter_interactions(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
-    """Impressions and clicks of converting users; a click counts as one viewable impression."""
+def touches_of(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
+    """Impressions and clicks of converting users with ``is_click`` telling the two apart."""
     users = conversions.select("user_id").distinct()
     common = ["user_id", "event_time", "event_sub_type", "campaign_id", "placement_id", "site_id"]
     imps = in_scope(t.impressions, study).join(users, "user_id", "left_semi").select(
-        *common, "measurable_imps", "viewable_imps")
+        *common, "measurable_imps", "viewable_imps", F.lit(False).alias("is_click"))
+    one = F.lit(1).cast("long")
     clicks = in_scope(t.clicks, study).join(users, "user_id", "left_semi").select(
-        *common, F.lit(1).cast("long").alias("measurable_imps"), F.lit(1).cast("long").alias("viewable_imps"))
+        *common, one.alias("measurable_imps"), one.alias("viewable_imps"), F.lit(True).alias("is_click"))
     touches = imps.unionByName(clicks)
     out = with_partner(with_campaign(touches, t, "interaction_campaign"), t, study, "interaction_partner")
     return out.select(
@@ -91,9 +92,15 @@ def converter_interactions(t: Tables, study: Study, conversions: DataFrame) -> D
         "interaction_partner",
         "measurable_imps",
         "viewable_imps",
+        "is_click",
     )
 
 
+def converter_interactions(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
+    """Impressions and clicks of converting users; a click counts as one viewable impression."""
+    return touches_of(t, study, conversions).select(*TOUCH_COLUMNS)
+
+
 # --- displaced attribution ----------------------------------------------------------
 
 def competing_touches(interactions: DataFrame, conversions: DataFrame, study: Study) -> DataFrame:
@@ -203,19 +210,18 @@ def _touch_winner(pairs: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _is_click() -> Column:
-    return F.coalesce(F.col("interaction_type") == F.lit("CLICK"), F.lit(False))
-
-
 def last_touch_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
     """Latest eligible click, else latest eligible impression; ties by campaign, nulls first.
 
+    ``interactions`` must carry ``is_click`` (see :func:`touches_of`): a touch
+    is a click when it comes from the click log, whatever its sub-type text.
+
     The winner is a minimum over a struct, so it is found with a partial
     aggregation rather than a sort of each conversion's touches.
     """
     pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
     key = F.struct(
-        (~_is_click()).alias("view"),
+        (~F.col("is_click")).alias("view"),
         (-micros("interaction_time")).alias("recency"),
         _first_null("interaction_campaign").alias("campaign"),
     )

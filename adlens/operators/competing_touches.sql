@@ -14,20 +14,21 @@ touch AS (
   SELECT i.user_id, i.event_time AS interaction_time, i.event_sub_type AS interaction_type,
          c.campaign AS interaction_campaign, i.site_id AS interaction_site,
          string_split(pl.placement, '_')[8] AS interaction_partner,
-         i.measurable_imps, i.viewable_imps
+         i.measurable_imps, i.viewable_imps, false AS is_click
   FROM ad_impressions i
   LEFT JOIN campaign_lookup c ON i.campaign_id = c.campaign_id
   LEFT JOIN pl ON i.placement_id = pl.placement_id
   WHERE i.advertiser_id = '4410021' AND i.user_id IN (SELECT user_id FROM conv)
   UNION ALL
   SELECT k.user_id, k.event_time, k.event_sub_type, c.campaign, k.site_id,
-         string_split(pl.placement, '_')[8], CAST(1 AS BIGINT), CAST(1 AS BIGINT)
+         string_split(pl.placement, '_')[8], CAST(1 AS BIGINT), CAST(1 AS BIGINT), true
   FROM ad_clicks k
   LEFT JOIN campaign_lookup c ON k.campaign_id = c.campaign_id
   LEFT JOIN pl ON k.placement_id = pl.placement_id
   WHERE k.advertiser_id = '4410021' AND k.user_id IN (SELECT user_id FROM conv)),
 pairs AS (
-  SELECT t.*, c.conversion_time, c.conversion_type, c.conversion_campaign, c.conversion_site, c.conversion_partner
+  SELECT t.user_id, t.interaction_time, t.interaction_type, t.interaction_campaign, t.interaction_site,
+         t.interaction_partner, t.measurable_imps, t.viewable_imps, c.conversion_time, c.conversion_type, c.conversion_campaign, c.conversion_site, c.conversion_partner
   FROM touch t JOIN conv c ON t.user_id = c.user_id
   WHERE t.interaction_time < c.conversion_time AND contains(c.conversion_campaign, 'ATL')
     AND t.interaction_campaign IS NOT NULL
@@ -49,7 +50,7 @@ displaced AS (
   WHERE attribution = last_int),
 dconv AS (SELECT DISTINCT user_id, conversion_time FROM conv),
 elig AS (
-  SELECT d.user_id, d.conversion_time, t.interaction_time, t.interaction_type, t.interaction_campaign,
+  SELECT d.user_id, d.conversion_time, t.interaction_time, t.interaction_type, t.interaction_campaign, t.is_click,
          (epoch_us(d.conversion_time) - epoch_us(t.interaction_time)) // 86400000000 AS days,
          (epoch_us(d.conversion_time) - epoch_us(t.interaction_time)) / 86400000000.0 AS gap
   FROM dconv d JOIN touch t ON d.user_id = t.user_id

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Study
 from adlens.operators import attribution as at
+from adlens.operators import delivery as dl
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
+from adlens.operators import quality as qa
 from adlens.plans.storage import replace_table, table_location
 from adlens.sources.tables import load_tables
 
@@ -154,7 +156,7 @@ def journey_sessions(spark: SparkSession, data_dir: str, study: Study = BANK_STU
 def _attribution_inputs(spark: SparkSession, data_dir: str, study: Study):
     t = load_tables(spark, data_dir)
     conversions = at.credited_conversions(t, study)
-    interactions = at.converter_interactions(t, study, conversions)
+    interactions = at.touches_of(t, study, conversions)
     return t, conversions, interactions
 
 
@@ -164,7 +166,7 @@ def credited_conversions(spark: SparkSession, data_dir: str, study: Study = BANK
 
 def converter_interactions(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, interactions = _attribution_inputs(spark, data_dir, study)
-    return interactions
+    return interactions.select(*at.TOUCH_COLUMNS)
 
 
 def competing_touches(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
@@ -210,3 +212,37 @@ position_based_attribution = _model_job(at.position_based_attribution)
 def conversion_lag_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
     return at.conversion_lag_distribution(conversions, interactions)
+
+
+# --- delivery and performance -----------------------------------------------------
+
+def _tables_job(fn, with_study: bool = True):
+    def job(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+        t = load_tables(spark, data_dir)
+        return fn(t, study) if with_study else fn(t)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+campaign_daily_delivery = _tables_job(dl.campaign_daily_delivery)
+viewability_by_partner_tactic = _tables_job(dl.viewability_by_partner_tactic)
+click_through_by_placement = _tables_job(dl.click_through_by_placement, with_study=False)
+cumulative_reach_curve = _tables_job(dl.cumulative_reach_curve)
+unidentified_traffic_share = _tables_job(dl.unidentified_traffic_share)
+heavy_cookies = _tables_job(dl.heavy_cookies)
+application_funnel = _tables_job(dl.application_funnel)
+search_keyword_performance = _tables_job(dl.search_keyword_performance)
+site_performance = _tables_job(dl.site_performance)
+time_to_first_conversion = _tables_job(dl.time_to_first_conversion)
+approx_daily_unique_users = _tables_job(dl.approx_daily_unique_users)
+
+
+# --- data quality and lookups --------------------------------------------------------
+
+redelivered_rows_report = _tables_job(qa.redelivered_rows_report, with_study=False)
+late_arrival_report = _tables_job(qa.late_arrival_report)
+lookup_key_audit = _tables_job(qa.lookup_key_audit, with_study=False)
+orphan_reference_report = _tables_job(qa.orphan_reference_report, with_study=False)
+placement_taxonomy = _tables_job(qa.placement_taxonomy)
+campaign_tier_map = _tables_job(qa.campaign_tier_map)
