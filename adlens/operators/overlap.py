@@ -12,9 +12,10 @@ Plan shape, chosen for very large logs:
 * everything per user is first reduced to one row per (user, segment) by a
   partially aggregated ``groupBy``, so a heavy cookie costs one row per
   segment it saw, never one row per impression, before any user-keyed join;
-* the pair matrix joins those rows to themselves on ``user_id``: each user
-  contributes (its segments)^2 rows, bounded by the segment domain, not by its
-  impression count, and the pair totals are aggregated map-side first;
+* the pair matrix gathers each user's (segment, count) rows and generates the
+  ordered pairs in place (:func:`user_segment_pairs`): each user contributes
+  (its segments)^2 rows, bounded by the segment domain, not by its impression
+  count, and the pair totals are aggregated map-side first;
 * post-view converters are found with a time-bucketed equi-join on
   pre-aggregated (user, 14-day bucket) bounds (:func:`post_view_detections`),
   so there is no per-user band join whose cost grows with impressions times
@@ -34,10 +35,6 @@ from adlens.sources.tables import Tables
 SEGMENT = ["campaign_id", "campaign", "partner", "tactic"]
 
 
-def _side(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-    return df.select("user_id", *[F.col(c).alias(f"{prefix}{c}") for c in cols])
-
-
 def segment_key_equal(left: DataFrame, right: DataFrame, left_prefix: str = "", right_prefix: str = ""):
     """Null-safe equality on the four segment columns (a null part is a value)."""
     cond = None
@@ -178,20 +175,36 @@ def reach_frequency(exposure: DataFrame, converters: DataFrame) -> DataFrame:
     )
 
 
+def user_segment_pairs(per_user: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Every ordered pair (a, b) of one user's groups, the diagonal included.
+
+    ``per_user`` has one row per (user, group) with a ``count`` and a
+    ``converter`` flag.  Rows are gathered per user into one array and the
+    pairs are generated in place, so no self-join re-reads or re-shuffles the
+    input: after the converter join the rows are already partitioned by user,
+    and the only shuffle left is the pair aggregation, which combines map-side.
+    A user's array holds one entry per group it reached; groups come from the
+    campaign and placement dimensions, so its length is bounded by them, not
+    by the user's impressions.
+    """
+    entry = F.struct(*[F.col(k) for k in keys], F.col(count).alias("n"))
+    per = per_user.groupBy("user_id").agg(
+        F.max("converter").alias("converter"), F.collect_list(entry).alias("groups"))
+    left = per.select("user_id", "converter", F.explode("groups").alias("a"), "groups")
+    return left.select("user_id", "converter", "a", F.explode("groups").alias("b"))
+
+
 def segment_pair_overlap(exposure: DataFrame, converters: DataFrame) -> DataFrame:
     """Per ordered pair of segments sharing users: shared reach, impressions, converters.
 
     The diagonal (A, A) is included and its combined impressions are doubled.
     ``overlap_conversions`` is null, not 0, when no shared user converted.
     """
-    per_user = _flagged(exposure, converters)
-    a = per_user.select("user_id", "converter", *[F.col(c).alias(f"a_{c}") for c in SEGMENT],
-                        F.col("impressions").alias("a_n"))
-    b = per_user.select("user_id", *[F.col(c).alias(f"b_{c}") for c in SEGMENT],
-                        F.col("impressions").alias("b_n"))
-    pairs = a.join(b, "user_id", "inner")
+    pairs = user_segment_pairs(_flagged(exposure, converters), SEGMENT, "impressions")
     keys = [f"a_{c}" for c in SEGMENT] + [f"b_{c}" for c in SEGMENT]
-    agg = pairs.groupBy(*keys).agg(
+    agg = pairs.select("converter", *[F.col(f"a.{c}").alias(f"a_{c}") for c in SEGMENT],
+                       *[F.col(f"b.{c}").alias(f"b_{c}") for c in SEGMENT],
+                       F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("reach_overlap"),
         F.sum("a_n").alias("sum_a_impressions"),
         F.sum("b_n").alias("sum_b_impressions"),
@@ -238,9 +251,11 @@ def overlap_report(t: Tables, study: Study) -> DataFrame:
 def partner_overlap_matrix(exposure: DataFrame) -> DataFrame:
     """Shared users between partners regardless of campaign and tactic."""
     per_user = exposure.groupBy("user_id", "partner").agg(F.sum("impressions").alias("n"))
-    a = per_user.select("user_id", F.col("partner").alias("a_partner"), F.col("n").alias("a_n"))
-    b = per_user.select("user_id", F.col("partner").alias("b_partner"), F.col("n").alias("b_n"))
-    pairs = a.join(b, "user_id").groupBy("a_partner", "b_partner").agg(
+    flagged = per_user.withColumn("converter", F.lit(0))
+    pairs = user_segment_pairs(flagged, ["partner"], "n").select(
+        F.col("a.partner").alias("a_partner"), F.col("b.partner").alias("b_partner"),
+        F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n"),
+    ).groupBy("a_partner", "b_partner").agg(
         F.count(F.lit(1)).alias("shared_users"),
         F.sum("a_n").alias("a_impressions"),
         F.sum("b_n").alias("b_impressions"),

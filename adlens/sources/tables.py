@@ -14,6 +14,7 @@ shuffle join, which is correct at any size.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -115,17 +116,38 @@ def lookup_sizes(lookups: dict[str, DataFrame]) -> dict[str, int]:
 
 def load_tables(spark: SparkSession, data_dir: str, validate: bool = True,
                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Tables:
-    """Read the seven tables of ``data_dir``."""
-    def r(name: str) -> DataFrame:
-        return read_named(spark, data_dir, name, validate)
-
+    """Read the seven tables of ``data_dir``.
+
+    The schema checks and the lookup row counts are independent small jobs;
+    they are submitted together from a thread pool so that their latencies
+    overlap instead of adding up.
+    """
+    dfs = {name: read_named(spark, data_dir, name, validate=False) for name in schemas.ALL_TABLES}
+    lookups = {
+        "campaigns": dfs["campaign_lookup"],
+        "placements": dfs["placement_lookup"],
+        "keywords": dfs["keyword_lookup"],
+        "activity_names": dfs["activity_lookup"],
+    }
+    with ThreadPoolExecutor(max_workers=len(schemas.ALL_TABLES) + 1) as pool:
+        sizes = pool.submit(lookup_sizes, lookups)
+        checks = []
+        if validate:
+            for name, declared in schemas.ALL_TABLES.items():
+                path = table_path(data_dir, name)
+                checks.append(pool.submit(
+                    lambda p=path, d=declared, n=name: check_schema(spark.read.parquet(p).schema, d, n)))
+        for c in checks:
+            c.result()
+        sized = sizes.result()
     return Tables(
-        impressions=r("ad_impressions"),
-        clicks=r("ad_clicks"),
-        activities=r("site_activities"),
-        campaigns_raw=r("campaign_lookup"),
-        placements_raw=r("placement_lookup"),
-        keywords_raw=r("keyword_lookup"),
-        activity_names_raw=r("activity_lookup"),
+        impressions=dfs["ad_impressions"],
+        clicks=dfs["ad_clicks"],
+        activities=dfs["site_activities"],
+        campaigns_raw=dfs["campaign_lookup"],
+        placements_raw=dfs["placement_lookup"],
+        keywords_raw=dfs["keyword_lookup"],
+        activity_names_raw=dfs["activity_lookup"],
         broadcast_rows=broadcast_rows,
+        _sizes=sized,
     )
