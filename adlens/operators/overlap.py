@@ -90,8 +90,28 @@ def user_exposure(enriched: DataFrame, study: Study) -> DataFrame:
 
 # --- converters ----------------------------------------------------------------
 
-def post_view_detections(enriched: DataFrame, activities: DataFrame, t: Tables,
-                         study: Study) -> DataFrame:
+def exposure_cells(enriched: DataFrame, study: Study) -> DataFrame:
+    """One row per (user, segment, post-view bucket): impressions and first / last whole second.
+
+    This is the single pass over impressions that the overlap report derives
+    everything from: per-user segment counts (summing over buckets) and the
+    post-view bounds (per user and bucket).  Both read the same shuffle
+    output, so impressions are scanned and shuffled once, already combined
+    map-side.
+    """
+    w = study.post_view_seconds
+    sec = whole_seconds("event_time")
+    return enriched.groupBy("user_id", *SEGMENT, F.floor(sec / F.lit(w)).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"))
+
+
+def exposure_from_cells(cells: DataFrame, study: Study, partner_required: bool = True) -> DataFrame:
+    """Impressions per (user, segment) from :func:`exposure_cells`."""
+    rows = cells.where(has_partner(study)) if partner_required else cells
+    return rows.groupBy("user_id", *SEGMENT).agg(F.sum("n").cast("long").alias("impressions"))
+
+
+def detections_from_cells(cells: DataFrame, activities: DataFrame, t: Tables, study: Study) -> DataFrame:
     """Per audience user, the earliest conversion 0..``post_view_seconds`` after an exposure.
 
     Both times are cut to whole seconds.  With ``W = post_view_seconds`` and
@@ -107,12 +127,8 @@ def post_view_detections(enriched: DataFrame, activities: DataFrame, t: Tables,
     impressions a cookie has.  Columns: ``user_id``, ``detected_time``.
     """
     w = study.post_view_seconds
-    exp = (
-        enriched.select("user_id", whole_seconds("event_time").alias("sec"))
-        .withColumn("bucket", F.floor(F.col("sec") / F.lit(w)))
-        .groupBy("user_id", "bucket")
-        .agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
-    )
+    exp = cells.groupBy("user_id", "bucket").agg(
+        F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec"))
     # Each (user, bucket) row serves conversions of its own bucket and of the next.
     bounds = exp.select("user_id", "bucket", "first_sec", "last_sec", F.lit(True).alias("same")).unionByName(
         exp.select("user_id", (F.col("bucket") + 1).alias("bucket"), "first_sec", "last_sec",
@@ -131,6 +147,12 @@ def post_view_detections(enriched: DataFrame, activities: DataFrame, t: Tables,
     return hit.groupBy("user_id").agg(F.min("event_time").alias("detected_time"))
 
 
+def post_view_detections(enriched: DataFrame, activities: DataFrame, t: Tables,
+                         study: Study) -> DataFrame:
+    """Per audience user, the earliest conversion within the post-view window of an exposure."""
+    return detections_from_cells(exposure_cells(enriched, study), activities, t, study)
+
+
 def post_view_converters(enriched: DataFrame, activities: DataFrame, t: Tables,
                          study: Study) -> DataFrame:
     """Audience users who converted within the post-view window of an exposure."""
@@ -153,6 +175,14 @@ def segment_converter_volume(enriched: DataFrame, converters: DataFrame) -> Data
     )
 
 
+def segment_converter_volume_from_cells(cells: DataFrame, converters: DataFrame, study: Study) -> DataFrame:
+    """:func:`segment_converter_volume` from the exposure cells of the same pass."""
+    per_user = _flagged(exposure_from_cells(cells, study, partner_required=False), converters)
+    return per_user.groupBy(*SEGMENT).agg(
+        F.sum(F.col("impressions") * F.col("converter")).cast("long").alias("converter_impressions")
+    )
+
+
 def reach_frequency(exposure: DataFrame, converters: DataFrame) -> DataFrame:
     """Per segment: unique reach, impressions, mean frequency, impressions to converters.
 
@@ -188,7 +218,11 @@ def user_segment_pairs(per_user: DataFrame, keys: list[str], count: str) -> Data
     by the user's impressions.
     """
     entry = F.struct(*[F.col(k) for k in keys], F.col(count).alias("n"))
-    per = per_user.groupBy("user_id").agg(
+    # Generating pairs multiplies rows, so the per-user stage keeps the
+    # session's full shuffle width instead of the few partitions adaptive
+    # execution would coalesce its small input into.
+    width = int(per_user.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per = per_user.repartition(width, "user_id").groupBy("user_id").agg(
         F.max("converter").alias("converter"), F.collect_list(entry).alias("groups"))
     left = per.select("user_id", "converter", F.explode("groups").alias("a"), "groups")
     return left.select("user_id", "converter", "a", F.explode("groups").alias("b"))
@@ -230,6 +264,18 @@ OVERLAP_REPORT_COLUMNS = [
 ]
 
 
+def audience_inputs(t: Tables, study: Study):
+    """Enriched impressions, their cells, per-user exposure and post-view converters.
+
+    Exposure and converters both derive from the one cell aggregation.
+    """
+    enriched = enriched_impressions(t, study)
+    cells = exposure_cells(enriched, study)
+    exposure = exposure_from_cells(cells, study)
+    converters = detections_from_cells(cells, t.activities, t, study).select("user_id")
+    return enriched, cells, exposure, converters
+
+
 def overlap_report(t: Tables, study: Study) -> DataFrame:
     """The whole overlap job: the pair matrix with the first segment's totals.
 
@@ -237,9 +283,7 @@ def overlap_report(t: Tables, study: Study) -> DataFrame:
     nulls; the segment table is small and AQE broadcasts it once its real size
     is known.
     """
-    enriched = enriched_impressions(t, study)
-    exposure = user_exposure(enriched, study)
-    converters = post_view_converters(enriched, t.activities, t, study)
+    _, cells, exposure, converters = audience_inputs(t, study)
     pairs = segment_pair_overlap(exposure, converters)
     totals = reach_frequency(exposure, converters)
     joined = pairs.join(totals, segment_key_equal(pairs, totals, "a_", ""), "left")

@@ -36,9 +36,7 @@ def user_exposure(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY)
 
 def _overlap_inputs(spark: SparkSession, data_dir: str, study: Study):
     t = load_tables(spark, data_dir)
-    enriched = ov.enriched_impressions(t, study)
-    exposure = ov.user_exposure(enriched, study)
-    converters = ov.post_view_converters(enriched, t.activities, t, study)
+    enriched, _, exposure, converters = ov.audience_inputs(t, study)
     return t, enriched, exposure, converters
 
 
@@ -48,8 +46,9 @@ def post_view_converters(spark: SparkSession, data_dir: str, study: Study = BANK
 
 
 def segment_converter_volume(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
-    _, enriched, _, converters = _overlap_inputs(spark, data_dir, study)
-    return ov.segment_converter_volume(enriched, converters)
+    t = load_tables(spark, data_dir)
+    _, cells, _, converters = ov.audience_inputs(t, study)
+    return ov.segment_converter_volume_from_cells(cells, converters, study)
 
 
 def segment_pair_overlap(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
