@@ -22,6 +22,8 @@ touches inside its window, never the user's whole history.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,14 +74,13 @@ def credited_conversions(t: Tables, study: Study) -> DataFrame:
     )
 
 
-def touches_of(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
-    """Impressions and clicks of converting users with ``is_click`` telling the two apart."""
-    users = conversions.select("user_id").distinct()
+def touch_rows(t: Tables, study: Study) -> DataFrame:
+    """The advertiser's impressions and clicks in one touch schema, ``is_click`` telling them apart."""
     common = ["user_id", "event_time", "event_sub_type", "campaign_id", "placement_id", "site_id"]
-    imps = in_scope(t.impressions, study).join(users, "user_id", "left_semi").select(
+    imps = in_scope(t.impressions, study).select(
         *common, "measurable_imps", "viewable_imps", F.lit(False).alias("is_click"))
     one = F.lit(1).cast("long")
-    clicks = in_scope(t.clicks, study).join(users, "user_id", "left_semi").select(
+    clicks = in_scope(t.clicks, study).select(
         *common, one.alias("measurable_imps"), one.alias("viewable_imps"), F.lit(True).alias("is_click"))
     touches = imps.unionByName(clicks)
     out = with_partner(with_campaign(touches, t, "interaction_campaign"), t, study, "interaction_partner")
@@ -96,6 +97,14 @@ def touches_of(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
     )
 
 
+def touches_of(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
+    """Touch rows of converting users only; the semi-join is applied to each log before the lookups."""
+    users = conversions.select("user_id").distinct()
+    only = replace(t, impressions=t.impressions.join(users, "user_id", "left_semi"),
+                   clicks=t.clicks.join(users, "user_id", "left_semi"))
+    return touch_rows(only, study)
+
+
 def converter_interactions(t: Tables, study: Study, conversions: DataFrame) -> DataFrame:
     """Impressions and clicks of converting users; a click counts as one viewable impression."""
     return touches_of(t, study, conversions).select(*TOUCH_COLUMNS)

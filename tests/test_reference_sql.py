@@ -8,11 +8,16 @@ import pytest
 
 from adlens.operators import reference_sql, reference_sql_names
 from adlens.plans import jobs
+from adlens.streaming import jobs as stream_jobs
 from tests.compare import assert_same, duck
 
 NAMES = reference_sql_names()
 
 
+def job(name: str):
+    return getattr(jobs, name, None) or getattr(stream_jobs, name)
+
+
 @pytest.fixture(scope="module")
 def con_sf001(sf001):
     return duck(sf001)
@@ -20,7 +25,7 @@ def con_sf001(sf001):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf001, con_sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = job(name)(spark, sf001)
     assert_same(df, con_sf001, reference_sql(name))
 
 
@@ -34,5 +39,5 @@ def odd_dir(data_root):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    df = getattr(jobs, name)(spark, odd_dir)
+    df = job(name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), reference_sql(name))
