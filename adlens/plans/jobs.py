@@ -9,6 +9,9 @@ table.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,10 @@ from adlens.operators import delivery as dl
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.operators import quality as qa
+from adlens.plans import incremental as inc
 from adlens.plans.storage import replace_table, table_location
-from adlens.sources.tables import load_tables
+from adlens.sources import schemas
+from adlens.sources.tables import load_tables, read_named
 
 
 # --- overlap -----------------------------------------------------------------
@@ -245,3 +250,59 @@ lookup_key_audit = _tables_job(qa.lookup_key_audit, with_study=False)
 orphan_reference_report = _tables_job(qa.orphan_reference_report, with_study=False)
 placement_taxonomy = _tables_job(qa.placement_taxonomy)
 campaign_tier_map = _tables_job(qa.campaign_tier_map)
+
+
+# --- loading and incremental maintenance -----------------------------------------------
+
+def _source_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so state of different inputs never mixes."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _dates(*logs: DataFrame) -> list:
+    """Reporting dates present in the logs, ascending (one row per day reaches the driver)."""
+    days = reduce(DataFrame.unionByName, [log.select("event_date") for log in logs]).distinct()
+    return sorted(r["event_date"] for r in days.where(F.col("event_date").isNotNull()).collect())
+
+
+def _chunks(items: list, size: int) -> list[list]:
+    return [items[i:i + size] for i in range(0, len(items), size)]
+
+
+def event_log_load(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                   out: str | None = None) -> DataFrame:
+    """Load the three exports into date-partitioned tables; rows loaded per log and date."""
+    root = table_location(spark, f"event_logs/{_source_key(data_dir)}", out)
+    return inc.load_event_logs(spark, data_dir, root)
+
+
+def impression_dedup_merge(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                           out: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Merge the impression export, delivered as consecutive date ranges, into a distinct-row table."""
+    root = table_location(spark, f"impressions_distinct/{_source_key(data_dir)}", out)
+    imps = read_named(spark, data_dir, "ad_impressions")
+    dates = _dates(imps)
+    size = max(1, -(-len(dates) // deliveries))
+    for chunk in _chunks(dates, size):
+        inc.merge_distinct(imps.where(F.col("event_date").isin(chunk)), root)
+    return spark.read.schema(schemas.IMPRESSIONS).parquet(root).select(*schemas.IMPRESSIONS.fieldNames())
+
+
+def user_exposure_upsert(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                         out: str | None = None, dates_per_merge: int = 14) -> DataFrame:
+    """Merge the impressions into the stored per-user segment counts, a few dates per merge."""
+    root = table_location(spark, f"user_exposure/{_source_key(data_dir)}", out)
+    t = load_tables(spark, data_dir)
+    for chunk in _chunks(_dates(t.impressions), dates_per_merge):
+        inc.upsert_exposure(t, study, chunk, root)
+    return inc.current_exposure(spark, root)
+
+
+def journey_incremental_refresh(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                                out: str | None = None, dates_per_batch: int = 14) -> DataFrame:
+    """Build the stored journey date by date, refreshing flags as activities arrive."""
+    root = table_location(spark, f"journey/{_source_key(data_dir)}", out)
+    t = load_tables(spark, data_dir)
+    for chunk in _chunks(_dates(t.impressions, t.clicks, t.activities), dates_per_batch):
+        inc.refresh_journey(t, study, chunk, root)
+    return inc.current_journey(spark, root)
