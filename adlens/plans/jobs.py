@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Study
 from adlens.operators import attribution as at
+from adlens.operators import channels as ch
 from adlens.operators import delivery as dl
 from adlens.operators import journey as jr
+from adlens.operators import modeling as md
 from adlens.operators import overlap as ov
 from adlens.operators import quality as qa
 from adlens.plans import incremental as inc
@@ -252,6 +254,14 @@ placement_taxonomy = _tables_job(qa.placement_taxonomy)
 campaign_tier_map = _tables_job(qa.campaign_tier_map)
 
 
+# --- data-driven attribution and models ----------------------------------------------
+
+markov_removal_attribution = _tables_job(ch.markov_removal_attribution)
+shapley_channel_attribution = _tables_job(ch.shapley_channel_attribution)
+user_segment_clustering = _tables_job(md.user_segment_clustering)
+converter_propensity_model = _tables_job(md.converter_propensity_model)
+
+
 # --- loading and incremental maintenance -----------------------------------------------
 
 def _source_key(data_dir: str) -> str:
