@@ -91,6 +91,11 @@ def approx_reach_by_segment(spark: SparkSession, data_dir: str, study: Study = B
     return ov.approx_reach_by_segment(ov.enriched_impressions(t, study), study)
 
 
+def approx_pair_overlap(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, _, exposure, _ = _overlap_inputs(spark, data_dir, study)
+    return ov.approx_pair_overlap(exposure)
+
+
 def approx_frequency_quantiles(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, exposure, _ = _overlap_inputs(spark, data_dir, study)
     return ov.approx_frequency_quantiles(exposure)
