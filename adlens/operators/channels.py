@@ -134,7 +134,11 @@ def removal_effects(trans: pd.DataFrame, conversions: float) -> pd.DataFrame:
 
 def markov_removal_attribution(t: Tables, study: Study) -> DataFrame:
     """Channel credit by removal effect in a first-order Markov model of the paths."""
-    paths = conversion_paths(t, study)
+    return markov_from_paths(conversion_paths(t, study))
+
+
+def markov_from_paths(paths: DataFrame) -> DataFrame:
+    """Removal effects and credit from (user_id, event_time, channel, converted) paths."""
     trans = transition_counts(paths)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -148,7 +152,11 @@ def markov_removal_attribution(t: Tables, study: Study) -> DataFrame:
 
 def shapley_channel_attribution(t: Tables, study: Study) -> DataFrame:
     """Conversions credited to channels by Shapley values of the channel-set coverage game."""
-    paths = conversion_paths(t, study)
+    return shapley_from_paths(conversion_paths(t, study))
+
+
+def shapley_from_paths(paths: DataFrame) -> DataFrame:
+    """Shapley credit from (user_id, event_time, channel, converted) paths."""
     sets = paths.groupBy("user_id").agg(
         F.array_sort(F.collect_set("channel")).alias("channels"), F.max("converted").alias("converted"))
     per_set = sets.groupBy("channels").agg(

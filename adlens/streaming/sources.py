@@ -46,7 +46,9 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_path(path))
+    # Keep exactly the declared columns: a landing folder laid out in
+    # key=value subfolders would otherwise add an inferred partition column.
+    return reader.parquet(stream_path(path)).select(*schema.fieldNames())
 
 
 def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
