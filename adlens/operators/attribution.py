@@ -341,3 +341,120 @@ def conversion_lag_distribution(conversions: DataFrame, interactions: DataFrame)
     latest = latest_touch_before(distinct_conversions(conversions), interactions)
     lag = whole_days("conversion_time", "touch_time")
     return latest.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("conversions"))
+
+
+# --- displaced attribution without pairing whole histories ---------------------------------
+
+def _nulls_first_key(*cols: str) -> Column:
+    return F.struct(*[_first_null(c).alias(c) for c in cols])
+
+
+def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> DataFrame:
+    """Per probe and event class: events of the probe's user before (or at) the probe time.
+
+    ``events`` has (user_id, event_time, cls) with a non-null ``cls``;
+    ``probes`` has (user_id, probe_time).  Two levels keep every join and
+    window bounded: events of earlier days come from running totals over one
+    row per (user, class, day), and only the probe's own day is compared
+    event by event.  Columns: user_id, probe_time, cls, n.
+    """
+    def day(c: str) -> Column:
+        return floor_div(micros(c), MICROS_PER_DAY)
+
+    ev = events.select("user_id", "cls", "event_time", day("event_time").alias("day"))
+    pr = probes.select("user_id", "probe_time", day("probe_time").alias("day")).distinct()
+    classes = ev.select("user_id", "cls").distinct()
+    daily = ev.groupBy("user_id", "cls", "day").agg(F.count(F.lit(1)).alias("n"))
+    probe_days = (pr.select("user_id", "day").distinct().join(classes, "user_id")
+                  .withColumn("n", F.lit(0).cast("long")))
+    per_day = daily.unionByName(probe_days).groupBy("user_id", "cls", "day").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("user_id", "cls").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_day.select("user_id", "cls", "day",
+                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    cmp = (F.col("event_time") <= F.col("probe_time")) if inclusive else (F.col("event_time") < F.col("probe_time"))
+    same_day = (
+        pr.join(ev, ["user_id", "day"]).where(cmp)
+        .groupBy("user_id", "probe_time", "cls").agg(F.count(F.lit(1)).alias("today"))
+    )
+    out = pr.join(prefix, ["user_id", "day"]).join(same_day, ["user_id", "probe_time", "cls"], "left")
+    return out.select("user_id", "probe_time", "cls",
+                      (F.col("before") + F.coalesce(F.col("today"), F.lit(0))).alias("n"))
+
+
+def _type_class(c: str) -> Column:
+    """A non-null string that sorts like the type with nulls first: '0' for null, '1' + type otherwise."""
+    return F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(c)))
+
+
+def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
+    """The displaced-attribution audit without pairing conversions with whole histories.
+
+    For one (user, conversion time) with ``m`` ATL-credited conversion rows:
+
+    * the winner is the best competing touch inside the window (type, then
+      latest, then the other columns), found by the bucketed band join, and
+      the conversion row with the smallest columns;
+    * every pair ranked before the winner is an expired touch of a lower type
+      (a touch inside the window cannot beat the winner, and an older touch of
+      the same type ranks after it), times ``m`` conversion rows, so
+      ``attribution = 1 + m * (expired earlier touches of a lower type)``;
+    * ``max_interactions = m * (competing touches strictly before)``.
+
+    The counts come from :func:`counts_before`; nothing pairs a conversion
+    with touches beyond its own window or its own day, so a heavy cookie's
+    history is never multiplied by its conversions.  Same rows as
+    :func:`displaced_attribution` over :func:`competing_touches`.
+    """
+    w = study.window_days
+    conv = conversions.where(contains("conversion_campaign", study.credited_marker))
+    touch = interactions.where(contains_none("interaction_campaign", study.excluded_markers)).select(*TOUCH_COLUMNS)
+    conv_cols = CONVERSION_COLUMNS[2:]
+    groups = conv.groupBy("user_id", "conversion_time").agg(
+        F.count(F.lit(1)).alias("m"),
+        F.min(F.struct(_nulls_first_key(*conv_cols).alias("k"), *[F.col(c) for c in conv_cols])).alias("r"),
+    )
+    touch_cols = TOUCH_COLUMNS[1:]
+    pairs = eligible_touches(groups.select("user_id", "conversion_time"), touch, w)
+    key = F.struct(
+        _first_null("interaction_type").alias("type"),
+        (-micros("interaction_time")).alias("recency"),
+        _nulls_first_key("interaction_campaign", "interaction_site", "interaction_partner",
+                         "measurable_imps", "viewable_imps").alias("rest"),
+    )
+    best = pairs.groupBy("user_id", "conversion_time").agg(
+        F.min(F.struct(key.alias("k"), *[F.col(c) for c in touch_cols])).alias("t"))
+    events = touch.select("user_id", F.col("interaction_time").alias("event_time"),
+                          _type_class("interaction_type").alias("cls"))
+    before = (
+        counts_before(events, groups.select("user_id", F.col("conversion_time").alias("probe_time")), False)
+        .groupBy("user_id", "probe_time").agg(F.sum("n").alias("earlier"))
+    )
+    expiry = F.col("conversion_time") - F.expr(f"INTERVAL {w + 1} DAYS")
+    expired_probes = groups.select("user_id", "conversion_time", expiry.alias("probe_time"))
+    expired = counts_before(events, expired_probes.select("user_id", "probe_time"), True)
+    win = (
+        groups.join(best, ["user_id", "conversion_time"])
+        .join(before, (groups["user_id"] == before["user_id"])
+              & (groups["conversion_time"] == before["probe_time"]), "left")
+        .drop(before["user_id"]).drop("probe_time")
+    )
+    win = win.select("user_id", "conversion_time", "m", "r", "t", F.coalesce("earlier", F.lit(0)).alias("earlier"),
+                     expiry.alias("expiry"), _type_class("t.interaction_type").alias("winner_cls"))
+    lower = (
+        win.select("user_id", "conversion_time", "expiry", "winner_cls")
+        .join(expired.withColumnRenamed("probe_time", "expiry"), ["user_id", "expiry"])
+        .where(F.col("cls") < F.col("winner_cls"))
+        .groupBy("user_id", "conversion_time").agg(F.sum("n").alias("lower"))
+    )
+    out = win.join(lower, ["user_id", "conversion_time"], "left")
+    rank = (F.lit(1) + F.col("m") * F.coalesce(F.col("lower"), F.lit(0))).cast("long")
+    return out.select(
+        "user_id",
+        *[F.col(f"t.{c}").alias(c) for c in touch_cols],
+        "conversion_time",
+        *[F.col(f"r.{c}").alias(c) for c in conv_cols],
+        rank.alias("attribution"),
+        (F.col("m") * F.col("earlier")).cast("long").alias("max_interactions"),
+        whole_days("conversion_time", "t.interaction_time").alias("attribution_window"),
+        rank.alias("last_int"),
+    )

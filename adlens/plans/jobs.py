@@ -194,14 +194,13 @@ def displaced_attribution(spark: SparkSession, data_dir: str, study: Study = BAN
                           out: str | None = None) -> DataFrame:
     """Run the displaced-attribution audit and store it, replacing any earlier run."""
     _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
-    result = at.displaced_attribution(at.competing_touches(interactions, conversions, study), study)
+    result = at.displaced_attribution_windowed(conversions, interactions, study)
     return replace_table(result, table_location(spark, "displaced_attribution", out))
 
 
 def displaced_attribution_summary(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
-    pairs = at.competing_touches(interactions, conversions, study)
-    return at.displaced_attribution_summary(at.displaced_attribution(pairs, study))
+    return at.displaced_attribution_summary(at.displaced_attribution_windowed(conversions, interactions, study))
 
 
 def _model_job(model):

@@ -216,6 +216,10 @@ def test_displaced_attribution_by_hand(displaced_tables):
         "tie": ("VIEW", "LOWER", 1, 2, 1, 1),             # tie broken by campaign name
     }
     assert at.displaced_attribution(pairs, S).count() == 5
+    windowed = {r.user_id: (r.interaction_type, r.interaction_campaign, r.attribution, r.max_interactions,
+                            r.attribution_window, r.last_int)
+                for r in at.displaced_attribution_windowed(conv, at.touches_of(displaced_tables, S, conv), S).collect()}
+    assert windowed == got
 
 
 def test_last_touch_prefers_clicks_by_source(displaced_tables):
