@@ -16,15 +16,19 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared working folder of this session."""
-    d = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared working folder of this session.
+
+    It is the folder named by ``spark.checkpoint.dir``, or the checkpoint
+    folder set on the SparkContext.  Only a local-mode session with neither
+    gets a private temporary folder; elsewhere a shared folder is required.
+    """
+    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not d:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder to store job tables")
-        d = tempfile.mkdtemp(prefix="adlens-")
-        spark.conf.set(CHECKPOINT_KEY, d)
-        spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
