@@ -24,7 +24,7 @@ Plan shape, chosen for very large logs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.config import Study
@@ -376,3 +376,46 @@ def approx_pair_overlap(exposure: DataFrame, lg_nom_entries: int = 12) -> DataFr
     estimate = F.theta_sketch_estimate(F.theta_intersection("a_sketch", "b_sketch")).cast("double")
     return joined.select(*keys, "a_reach", "b_reach",
                          F.greatest(estimate, F.lit(0.0)).alias("approx_reach_overlap"))
+
+
+def weekly_reach_trend(enriched: DataFrame, study: Study) -> DataFrame:
+    """Per segment and week (Monday start): reach, impressions, frequency, new and cumulative reach.
+
+    Impressions reduce to one row per (segment, week, user); each user's first
+    week per segment gives the new users, and the cumulative reach is a
+    running sum over a segment's weeks, one row per week.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("event_date")))
+    rows = enriched.where(has_partner(study)).select("user_id", *SEGMENT, week.alias("week_start"))
+    per_user = rows.groupBy(*SEGMENT, "week_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    weekly = per_user.groupBy(*SEGMENT, "week_start").agg(
+        F.count(F.lit(1)).alias("reach"), F.sum("n").alias("impressions"))
+    first = (
+        per_user.groupBy(*SEGMENT, "user_id").agg(F.min("week_start").alias("week_start"))
+        .groupBy(*SEGMENT, "week_start").agg(F.count(F.lit(1)).alias("new_users"))
+    )
+    joined = weekly.join(first, [weekly[c].eqNullSafe(first[c]) for c in SEGMENT + ["week_start"]], "left")
+    out = joined.select(*[weekly[c] for c in SEGMENT], weekly["week_start"], "reach", "impressions",
+                        F.coalesce(F.col("new_users"), F.lit(0)).alias("new_users"))
+    so_far = Window.partitionBy(*SEGMENT).orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return out.select(
+        *SEGMENT, "week_start", "reach", "impressions",
+        (F.col("impressions") / F.col("reach")).alias("frequency"),
+        "new_users", F.sum("new_users").over(so_far).alias("cumulative_reach"),
+    )
+
+
+FREQUENCY_BANDS = ((1, 1, "1"), (2, 3, "2-3"), (4, 7, "4-7"), (8, None, "8+"))
+
+
+def frequency_cap_outcomes(exposure: DataFrame, converters: DataFrame) -> DataFrame:
+    """Per segment and impression-frequency band: users, post-view converters and conversion rate."""
+    n = F.col("impressions")
+    band = None
+    for lo, hi, label in FREQUENCY_BANDS:
+        cond = (n >= lo) if hi is None else ((n >= lo) & (n <= hi))
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    per_user = _flagged(exposure, converters)
+    out = per_user.groupBy(*SEGMENT, band.alias("frequency_band")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("converter").cast("long").alias("converters"))
+    return out.withColumn("conversion_rate", F.col("converters") / F.col("users"))

@@ -91,6 +91,16 @@ def approx_reach_by_segment(spark: SparkSession, data_dir: str, study: Study = B
     return ov.approx_reach_by_segment(ov.enriched_impressions(t, study), study)
 
 
+def weekly_reach_trend(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return ov.weekly_reach_trend(ov.enriched_impressions(t, study), study)
+
+
+def frequency_cap_outcomes(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    _, _, exposure, converters = _overlap_inputs(spark, data_dir, study)
+    return ov.frequency_cap_outcomes(exposure, converters)
+
+
 def approx_pair_overlap(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, exposure, _ = _overlap_inputs(spark, data_dir, study)
     return ov.approx_pair_overlap(exposure)
