@@ -14,9 +14,11 @@ and never approved, or logged in before some approval) and ``convertors``
 several scans and a login-by-approval join: some login precedes some approval
 exactly when the earliest login precedes the latest approval.
 
-Per-user orderings (paths, transitions, sessions) partition by user; the
-unidentified cookie never reaches them, and the lookups are broadcast only
-after their size is checked.
+Transitions and sessions order steps within (user, day) and link days through
+a window over one row per active day, so a heavy cookie's history is never
+sorted in one task; a user's path is one row by definition.  The unidentified
+cookie never reaches the journey, and the lookups are broadcast only after
+their size is checked.
 """
 
 from __future__ import annotations
@@ -207,17 +209,33 @@ def path_length_distribution(paths: DataFrame) -> DataFrame:
     return paths.groupBy("steps", "ecm", "convertors").agg(F.count(F.lit(1)).alias("users"))
 
 
+def _day(c: str) -> F.Column:
+    return F.floor(micros(c) / F.lit(86_400 * MICROS_PER_SECOND))
+
+
 def path_transition_counts(journey: DataFrame) -> DataFrame:
     """How often one step label directly follows another, over all users.
 
-    Each user's first step counts as a transition from ``(start)``.
+    Each user's first step counts as a transition from ``(start)``.  Steps are
+    ordered by (time, label) within each (user, day); a day's first step is
+    linked to the last step of the user's previous active day through a
+    window over one row per (user, day), so no window spans a user's whole
+    history.
     """
-    w = Window.partitionBy("user_id").orderBy("event_time", "label")
-    steps = journey.select("user_id", "event_time", _step_label().alias("label"))
-    moves = steps.select(
-        "user_id",
-        F.coalesce(F.lag("label").over(w), F.lit("(start)")).alias("from_label"),
-        F.col("label").alias("to_label"),
+    steps = journey.select("user_id", "event_time", _step_label().alias("label"), _day("event_time").alias("day"))
+    within = Window.partitionBy("user_id", "day").orderBy("event_time", "label")
+    last_of_day = steps.groupBy("user_id", "day").agg(
+        F.max(F.struct("event_time", "label")).alias("last"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    previous = last_of_day.select("user_id", "day", F.lag("last").over(by_day)["label"].alias("previous_day_label"))
+    moves = (
+        steps.withColumn("prev", F.lag("label").over(within))
+        .join(previous, ["user_id", "day"])
+        .select(
+            "user_id",
+            F.coalesce("prev", "previous_day_label", F.lit("(start)")).alias("from_label"),
+            F.col("label").alias("to_label"),
+        )
     )
     per_user = moves.groupBy("from_label", "to_label", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("from_label", "to_label").agg(
@@ -226,30 +244,51 @@ def path_transition_counts(journey: DataFrame) -> DataFrame:
 
 
 def journey_sessions(journey: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Split each user's journey where more than ``gap_seconds`` pass between steps."""
-    w = Window.partitionBy("user_id").orderBy("event_time")
-    t_us = micros("event_time")
-    starts = journey.select(
-        "user_id", "event_time", "activity",
-        F.when(
-            F.lag(t_us).over(w).isNull() | (t_us - F.lag(t_us).over(w) > F.lit(gap_seconds * MICROS_PER_SECOND)),
-            F.lit(1),
-        ).otherwise(F.lit(0)).alias("new_session"),
-    )
-    numbered = starts.withColumn(
-        "session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    """Split each user's journey where more than ``gap_seconds`` pass between steps.
+
+    Steps reduce to distinct instants per user (with their counts), and gaps
+    are found within each (user, day); a day's first instant is compared with
+    the previous active day's last one through a window over one row per
+    (user, day).  Session numbers are the starts of earlier days plus the
+    running starts of the day, so no window spans a user's whole history.
+    """
     label = F.col("activity")
     is_media = F.lit(False)
     for p in MEDIA_PREFIXES:
         is_media = is_media | F.coalesce(label.startswith(p), F.lit(False))
     is_activity = F.coalesce(label.startswith(ACTIVITY_PREFIX), F.lit(False))
-    return numbered.groupBy("user_id", F.col("session").cast("long").alias("session")).agg(
+    instants = journey.groupBy("user_id", "event_time").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(is_media, 1)).alias("media"),
+        F.count(F.when(is_activity, 1)).alias("acts"),
+    ).withColumn("day", _day("event_time"))
+    within = Window.partitionBy("user_id", "day").orderBy("event_time")
+    days = instants.groupBy("user_id", "day").agg(F.max("event_time").alias("last_time"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = days.select("user_id", "day", F.lag("last_time").over(by_day).alias("previous_day_last"))
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
+    prev_in_day = F.lag("event_time").over(within)
+    flagged = (
+        instants.withColumn("prev", prev_in_day)
+        .join(days, ["user_id", "day"])
+        .withColumn("new_session", F.when(
+            F.col("prev").isNotNull(), micros("event_time") - micros("prev") > gap,
+        ).otherwise(
+            F.col("previous_day_last").isNull() | (micros("event_time") - micros("previous_day_last") > gap)
+        ).cast("long"))
+    )
+    starts = flagged.groupBy("user_id", "day").agg(F.sum("new_session").alias("starts"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("user_id", "day", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = flagged.join(starts, ["user_id", "day"]).withColumn(
+        "session", (F.col("before") + F.sum("new_session").over(running)).cast("long"))
+    return numbered.groupBy("user_id", "session").agg(
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
-        F.count(F.lit(1)).alias("steps"),
-        F.count(F.when(is_media, 1)).alias("media_steps"),
-        F.count(F.when(is_activity, 1)).alias("activity_steps"),
+        F.sum("n").cast("long").alias("steps"),
+        F.sum("media").cast("long").alias("media_steps"),
+        F.sum("acts").cast("long").alias("activity_steps"),
     )
 
 

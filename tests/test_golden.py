@@ -230,3 +230,28 @@ def test_last_touch_prefers_clicks_by_source(displaced_tables):
     assert got["old_click"] == ("VIEW", 1)
     assert got["edge"] == ("VIEW", 14)
     assert "expired" not in got and "same_time" not in got
+
+
+def test_sessions_and_transitions_across_midnight(spark):
+    rows = [  # made-up journey rows of one user around midnight
+        ("u", "[DImp]ATL|CARD|PX", ts(1, 23, 50)),
+        ("u", "[A]Login | ", ts(2, 0, 10)),        # 20 minutes later, next day: same session
+        ("u", "[A]Login | ", ts(2, 0, 10)),        # same instant repeated
+        ("u", "[S]Brand", ts(2, 0, 50)),           # 40 minutes later: new session
+        ("u", None, ts(4, 9, 0)),                  # days later: new session
+        ("v", "[S]Brand", ts(2, 0, 0)),
+    ]
+    journey = spark.createDataFrame(rows, "user_id string, activity string, event_time timestamp")
+    sessions = sorted((r.user_id, r.session, r.steps, r.media_steps, r.activity_steps)
+                      for r in jr.journey_sessions(journey).collect())
+    assert sessions == [("u", 1, 3, 1, 2), ("u", 2, 1, 1, 0), ("u", 3, 1, 0, 0), ("v", 1, 1, 1, 0)]
+    moves = {(r.from_label, r.to_label): (r.transitions, r.users)
+             for r in jr.path_transition_counts(journey).collect()}
+    assert moves == {
+        ("(start)", "[DImp]ATL|CARD|PX"): (1, 1),
+        ("[DImp]ATL|CARD|PX", "[A]Login | "): (1, 1),
+        ("[A]Login | ", "[A]Login | "): (1, 1),
+        ("[A]Login | ", "[S]Brand"): (1, 1),
+        ("[S]Brand", "[?]"): (1, 1),
+        ("(start)", "[S]Brand"): (1, 1),
+    }
