@@ -179,23 +179,38 @@ def _step_label() -> F.Column:
 
 
 def user_paths(journey: DataFrame) -> DataFrame:
-    """Per user, the labels in (time, label) order joined by `` > ``, with the flags."""
-    steps = journey.select("user_id", "event_time", _step_label().alias("label"), "ecm", "convertors")
-    per_user = steps.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("event_time", "label"))).alias("steps"),
+    """Per user, the labels in (time, label) order joined by `` > ``, with the flags.
+
+    Labels are sorted within each (user, day) and each day becomes one piece
+    of the path; a user's path then joins one piece per active day in day
+    order, so the event-level sort never runs over a whole history in one
+    task.  The path itself is one row per user, as long as the journey.
+    """
+    steps = journey.select("user_id", "event_time", _step_label().alias("label"), "ecm", "convertors",
+                           _day("event_time").alias("day"))
+    per_day = steps.groupBy("user_id", "day").agg(
+        F.sort_array(F.collect_list(F.struct("event_time", "label"))).alias("s"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.max("ecm").alias("ecm"),
         F.max("convertors").alias("convertors"),
+    ).select(
+        "user_id", "day", "first_time", "last_time", "ecm", "convertors",
+        F.array_join(F.transform("s", lambda x: x["label"]), " > ").alias("piece"),
+        F.size("s").alias("n"),
+    )
+    per_user = per_day.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("day", "piece"))).alias("pieces"),
+        F.sum("n").cast("long").alias("steps"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.max("ecm").alias("ecm"),
+        F.max("convertors").alias("convertors"),
     )
     return per_user.select(
         "user_id",
-        F.array_join(F.transform("steps", lambda s: s["label"]), " > ").alias("path"),
-        F.size("steps").cast("long").alias("steps"),
-        "first_time",
-        "last_time",
-        "ecm",
-        "convertors",
+        F.array_join(F.transform("pieces", lambda x: x["piece"]), " > ").alias("path"),
+        "steps", "first_time", "last_time", "ecm", "convertors",
     )
 
 
