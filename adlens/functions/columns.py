@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
+# A user's events are put in order within one-minute buckets, and consecutive
+# buckets are linked through one summary row each.  An ordered window then
+# holds one user-minute of events, and a linking window holds at most one row
+# per minute of the span, however many events a single cookie has.
+ORDER_BUCKET_MICROS = 60 * MICROS_PER_SECOND
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -94,6 +100,11 @@ def floor_div(numerator: Column, divisor: int) -> Column:
     return ((numerator - F.pmod(numerator, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
+def order_bucket(ts: str | Column) -> Column:
+    """The ordering bucket of an instant; buckets sort like the instants in them."""
+    return floor_div(micros(ts), ORDER_BUCKET_MICROS)
+
+
 def whole_days(end: str | Column, start: str | Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored, exact to the microsecond."""
     return floor_div(micros(end) - micros(start), MICROS_PER_DAY)

@@ -36,6 +36,7 @@ from adlens.functions.columns import (
     floor_div,
     identified,
     micros,
+    order_bucket,
     whole_days,
 )
 from adlens.operators.common import in_scope, tags_with, with_campaign, with_partner
@@ -303,37 +304,32 @@ def position_based_attribution(conversions: DataFrame, interactions: DataFrame,
 def latest_touch_before(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     """For each (user, conversion_time), the latest touch time strictly before it, any age.
 
-    An as-of lookup done in two levels so no user's whole history meets
-    every conversion:
+    An as-of lookup that never pairs conversions with touches: both are
+    merged into one time-ordered sequence per user.
 
-    * touches of the conversion's own UTC day are paired with it and the latest
-      earlier one kept;
-    * for older touches, each (user, day) is reduced to its latest touch, and a
-      running maximum over the user's days (one row per active day) gives the
-      latest touch of any earlier day.
+    * Within each (user, ordering bucket), a running maximum of touch times
+      reaches every conversion; conversions sort before touches of the same
+      instant, so only strictly earlier touches count.
+    * For older touches, each (user, bucket) is reduced to its latest touch,
+      and a running maximum over the user's buckets (one row per active
+      bucket) gives the latest touch of any earlier bucket.
     """
-    def day(c: str) -> Column:
-        return floor_div(micros(c), MICROS_PER_DAY)
-
-    conv = conversions.select("user_id", "conversion_time", day("conversion_time").alias("day"))
-    tch = touches.select("user_id", "interaction_time", day("interaction_time").alias("day"))
-    same_day = (
-        conv.join(tch, ["user_id", "day"], "inner")
-        .where(F.col("interaction_time") < F.col("conversion_time"))
-        .groupBy("user_id", "conversion_time")
-        .agg(F.max("interaction_time").alias("same_day"))
+    conv = conversions.select("user_id", F.col("conversion_time").alias("t"),
+                              F.lit(None).cast("timestamp").alias("touch"), F.lit(0).alias("kind"))
+    tch = touches.select("user_id", F.col("interaction_time").alias("t"),
+                         F.col("interaction_time").alias("touch"), F.lit(1).alias("kind"))
+    rows = conv.unionByName(tch).withColumn("bucket", order_bucket("t"))
+    within = (Window.partitionBy("user_id", "bucket").orderBy("t", "kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = rows.withColumn("in_bucket", F.max("touch").over(within)).where(F.col("kind") == 0)
+    before = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        rows.groupBy("user_id", "bucket").agg(F.max("touch").alias("latest"))
+        .select("user_id", "bucket", F.max("latest").over(before).alias("earlier"))
     )
-    daily = tch.groupBy("user_id", "day").agg(F.max("interaction_time").alias("latest"))
-    days = daily.unionByName(conv.select("user_id", "day", F.lit(None).cast("timestamp").alias("latest")))
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        days.groupBy("user_id", "day").agg(F.max("latest").alias("latest"))
-        .withColumn("earlier_day", F.max("latest").over(before))
-        .select("user_id", "day", "earlier_day")
-    )
-    out = conv.join(days, ["user_id", "day"], "left").join(same_day, ["user_id", "conversion_time"], "left")
-    return out.select("user_id", "conversion_time",
-                      F.coalesce("same_day", "earlier_day").alias("touch_time"))
+    return scanned.join(earlier, ["user_id", "bucket"]).select(
+        "user_id", F.col("t").alias("conversion_time"),
+        F.coalesce("in_bucket", "earlier").alias("touch_time"))
 
 
 def conversion_lag_distribution(conversions: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -353,32 +349,32 @@ def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> Data
     """Per probe and event class: events of the probe's user before (or at) the probe time.
 
     ``events`` has (user_id, event_time, cls) with a non-null ``cls``;
-    ``probes`` has (user_id, probe_time).  Two levels keep every join and
-    window bounded: events of earlier days come from running totals over one
-    row per (user, class, day), and only the probe's own day is compared
-    event by event.  Columns: user_id, probe_time, cls, n.
+    ``probes`` has (user_id, probe_time).  Probes (one per class the user
+    has) and events are merged into one time-ordered sequence per (user,
+    class), and counted without pairing them: a running count within each
+    (user, class, ordering bucket), plus running totals over one row per
+    earlier bucket.  Columns: user_id, probe_time, cls, n.
     """
-    def day(c: str) -> Column:
-        return floor_div(micros(c), MICROS_PER_DAY)
-
-    ev = events.select("user_id", "cls", "event_time", day("event_time").alias("day"))
-    pr = probes.select("user_id", "probe_time", day("probe_time").alias("day")).distinct()
-    classes = ev.select("user_id", "cls").distinct()
-    daily = ev.groupBy("user_id", "cls", "day").agg(F.count(F.lit(1)).alias("n"))
-    probe_days = (pr.select("user_id", "day").distinct().join(classes, "user_id")
-                  .withColumn("n", F.lit(0).cast("long")))
-    per_day = daily.unionByName(probe_days).groupBy("user_id", "cls", "day").agg(F.sum("n").alias("n"))
-    earlier = Window.partitionBy("user_id", "cls").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_day.select("user_id", "cls", "day",
-                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    cmp = (F.col("event_time") <= F.col("probe_time")) if inclusive else (F.col("event_time") < F.col("probe_time"))
-    same_day = (
-        pr.join(ev, ["user_id", "day"]).where(cmp)
-        .groupBy("user_id", "probe_time", "cls").agg(F.count(F.lit(1)).alias("today"))
+    ev = events.select("user_id", "cls", F.col("event_time").alias("t"),
+                       F.lit(0).alias("is_probe"), F.lit(1).cast("long").alias("n"))
+    classes = events.select("user_id", "cls").distinct()
+    pr = (
+        probes.select("user_id", F.col("probe_time").alias("t")).distinct().join(classes, "user_id")
+        .select("user_id", "cls", "t", F.lit(1).alias("is_probe"), F.lit(0).cast("long").alias("n"))
+    )
+    rows = ev.unionByName(pr).withColumn("bucket", order_bucket("t"))
+    # At one instant an inclusive probe comes after the events, a strict one before.
+    tie = F.col("is_probe").asc() if inclusive else F.col("is_probe").desc()
+    within = (Window.partitionBy("user_id", "cls", "bucket").orderBy("t", tie)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = rows.withColumn("in_bucket", F.sum("n").over(within)).where(F.col("is_probe") == 1)
+    earlier = Window.partitionBy("user_id", "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (
+        rows.groupBy("user_id", "cls", "bucket").agg(F.sum("n").alias("n"))
+        .select("user_id", "cls", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
-    out = pr.join(prefix, ["user_id", "day"]).join(same_day, ["user_id", "probe_time", "cls"], "left")
-    return out.select("user_id", "probe_time", "cls",
-                      (F.col("before") + F.coalesce(F.col("today"), F.lit(0))).alias("n"))
+    return scanned.join(prefix, ["user_id", "cls", "bucket"]).select(
+        "user_id", F.col("t").alias("probe_time"), "cls", (F.col("before") + F.col("in_bucket")).alias("n"))
 
 
 def _type_class(c: str) -> Column:
@@ -400,9 +396,10 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
       ``attribution = 1 + m * (expired earlier touches of a lower type)``;
     * ``max_interactions = m * (competing touches strictly before)``.
 
-    The counts come from :func:`counts_before`; nothing pairs a conversion
-    with touches beyond its own window or its own day, so a heavy cookie's
-    history is never multiplied by its conversions.  Same rows as
+    The counts come from :func:`counts_before`, which counts without pairing;
+    only the winner search pairs a conversion with the touches of its own
+    window, so a heavy cookie's history is never multiplied by its
+    conversions.  Same rows as
     :func:`displaced_attribution` over :func:`competing_touches`.
     """
     w = study.window_days
@@ -427,17 +424,12 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
                           _type_class("interaction_type").alias("cls"))
     before = (
         counts_before(events, groups.select("user_id", F.col("conversion_time").alias("probe_time")), False)
-        .groupBy("user_id", "probe_time").agg(F.sum("n").alias("earlier"))
+        .groupBy("user_id", F.col("probe_time").alias("conversion_time")).agg(F.sum("n").alias("earlier"))
     )
     expiry = F.col("conversion_time") - F.expr(f"INTERVAL {w + 1} DAYS")
     expired_probes = groups.select("user_id", "conversion_time", expiry.alias("probe_time"))
     expired = counts_before(events, expired_probes.select("user_id", "probe_time"), True)
-    win = (
-        groups.join(best, ["user_id", "conversion_time"])
-        .join(before, (groups["user_id"] == before["user_id"])
-              & (groups["conversion_time"] == before["probe_time"]), "left")
-        .drop(before["user_id"]).drop("probe_time")
-    )
+    win = groups.join(best, ["user_id", "conversion_time"]).join(before, ["user_id", "conversion_time"], "left")
     win = win.select("user_id", "conversion_time", "m", "r", "t", F.coalesce("earlier", F.lit(0)).alias("earlier"),
                      expiry.alias("expiry"), _type_class("t.interaction_type").alias("winner_cls"))
     lower = (

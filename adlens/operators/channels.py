@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from adlens.config import Study
 from adlens.functions.columns import identified, name_token
 from adlens.operators.common import campaign_classes, in_scope, placement_names, with_roles
+from adlens.operators.journey import step_moves
 from adlens.sources.tables import Tables
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
@@ -80,31 +81,21 @@ def conversion_paths(t: Tables, study: Study) -> DataFrame:
 def transition_counts(paths: DataFrame) -> DataFrame:
     """(from, to, n) over all paths, with start and absorbing end states.
 
-    Steps are ordered by (time, channel) within each (user, day); a day's first
-    step follows the last step of the user's previous active day (a window over
-    one row per user and day), and each path's end comes from a per-user
-    aggregate, so no window spans a user's whole history.
+    Moves between consecutive steps, ordered by (time, channel), come from
+    :func:`step_moves`, so no window spans a user's whole history or a heavy
+    cookie's busy day; each path's end comes from a per-user aggregate.
     """
-    day = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
-    steps = paths.select("user_id", "event_time", "channel", "converted", day.alias("day"))
-    within = Window.partitionBy("user_id", "day").orderBy("event_time", "channel")
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    last_of_day = steps.groupBy("user_id", "day").agg(F.max(F.struct("event_time", "channel")).alias("last"))
-    previous = last_of_day.select("user_id", "day",
-                                  F.lag("last").over(by_day)["channel"].alias("previous_day_channel"))
-    moves = (
-        steps.withColumn("prev", F.lag("channel").over(within))
-        .join(previous, ["user_id", "day"])
-        .select(F.coalesce("prev", "previous_day_channel", F.lit(START)).alias("from_state"),
-                F.col("channel").alias("to_state"))
-    )
+    steps = paths.select("user_id", "event_time", "channel", "converted")
+    moves = step_moves(steps, "channel", START).select(
+        F.col("from_label").alias("from_state"), F.col("to_label").alias("to_state"), "n")
     ends = steps.groupBy("user_id").agg(
         F.max(F.struct("event_time", "channel")).alias("last"), F.max("converted").alias("converted"),
     ).select(
         F.col("last.channel").alias("from_state"),
         F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"),
+        F.lit(1).cast("long").alias("n"),
     )
-    return moves.unionByName(ends).groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n"))
+    return moves.unionByName(ends).groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
 
 
 def conversion_probability(trans: pd.DataFrame, removed: str | None = None) -> float:

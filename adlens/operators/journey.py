@@ -14,9 +14,10 @@ and never approved, or logged in before some approval) and ``convertors``
 several scans and a login-by-approval join: some login precedes some approval
 exactly when the earliest login precedes the latest approval.
 
-Transitions and sessions order steps within (user, day) and link days through
-a window over one row per active day, so a heavy cookie's history is never
-sorted in one task; a user's path is one row by definition.  The unidentified
+Transitions and sessions order steps within (user, minute) and link minutes
+through a window over one row per active minute, so neither a heavy cookie's
+history nor one of its busy days is sorted in one task; a user's path is one
+row by definition.  The unidentified
 cookie never reaches the journey, and the lookups are broadcast only after
 their size is checked.
 """
@@ -29,7 +30,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.config import Study
-from adlens.functions.columns import MICROS_PER_SECOND, identified, micros, name_token, whole_seconds
+from adlens.functions.columns import (
+    MICROS_PER_SECOND,
+    identified,
+    micros,
+    name_token,
+    order_bucket,
+    whole_seconds,
+)
 from adlens.operators.common import (
     campaign_classes,
     dated,
@@ -181,26 +189,27 @@ def _step_label() -> F.Column:
 def user_paths(journey: DataFrame) -> DataFrame:
     """Per user, the labels in (time, label) order joined by `` > ``, with the flags.
 
-    Labels are sorted within each (user, day) and each day becomes one piece
-    of the path; a user's path then joins one piece per active day in day
-    order, so the event-level sort never runs over a whole history in one
-    task.  The path itself is one row per user, as long as the journey.
+    Labels are sorted within each (user, ordering bucket) and each bucket
+    becomes one piece of the path; a user's path then joins one piece per
+    active bucket in bucket order, so the event-level sort never runs over a
+    whole history, or a whole heavy day, in one task.  The path itself is one
+    row per user, as long as the journey.
     """
     steps = journey.select("user_id", "event_time", _step_label().alias("label"), "ecm", "convertors",
-                           _day("event_time").alias("day"))
-    per_day = steps.groupBy("user_id", "day").agg(
+                           order_bucket("event_time").alias("bucket"))
+    per_bucket = steps.groupBy("user_id", "bucket").agg(
         F.sort_array(F.collect_list(F.struct("event_time", "label"))).alias("s"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.max("ecm").alias("ecm"),
         F.max("convertors").alias("convertors"),
     ).select(
-        "user_id", "day", "first_time", "last_time", "ecm", "convertors",
+        "user_id", "bucket", "first_time", "last_time", "ecm", "convertors",
         F.array_join(F.transform("s", lambda x: x["label"]), " > ").alias("piece"),
         F.size("s").alias("n"),
     )
-    per_user = per_day.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("day", "piece"))).alias("pieces"),
+    per_user = per_bucket.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "piece"))).alias("pieces"),
         F.sum("n").cast("long").alias("steps"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
@@ -224,35 +233,50 @@ def path_length_distribution(paths: DataFrame) -> DataFrame:
     return paths.groupBy("steps", "ecm", "convertors").agg(F.count(F.lit(1)).alias("users"))
 
 
-def _day(c: str) -> F.Column:
-    return F.floor(micros(c) / F.lit(86_400 * MICROS_PER_SECOND))
-
-
-def path_transition_counts(journey: DataFrame) -> DataFrame:
-    """How often one step label directly follows another, over all users.
+def step_moves(steps: DataFrame, label: str, start: str) -> DataFrame:
+    """Every move from one step to the next of the same user, with its multiplicity.
 
-    Each user's first step counts as a transition from ``(start)``.  Steps are
-    ordered by (time, label) within each (user, day); a day's first step is
-    linked to the last step of the user's previous active day through a
-    window over one row per (user, day), so no window spans a user's whole
-    history.
+    ``steps`` has (user_id, event_time, ``label``); steps are ordered by
+    (time, label), and a user's first step is a move from ``start``.  Copies
+    of one (user, time, label) collapse first into one row with a count (they
+    follow each other, adding count - 1 moves from the label to itself).
+    The rest are ordered within each (user, ordering bucket), and a bucket's
+    first step is linked to the previous active bucket's last step through a
+    window over one row per (user, bucket).  Columns: user_id, from_label,
+    to_label, n.
     """
-    steps = journey.select("user_id", "event_time", _step_label().alias("label"), _day("event_time").alias("day"))
-    within = Window.partitionBy("user_id", "day").orderBy("event_time", "label")
-    last_of_day = steps.groupBy("user_id", "day").agg(
-        F.max(F.struct("event_time", "label")).alias("last"))
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    previous = last_of_day.select("user_id", "day", F.lag("last").over(by_day)["label"].alias("previous_day_label"))
-    moves = (
-        steps.withColumn("prev", F.lag("label").over(within))
-        .join(previous, ["user_id", "day"])
+    distinct = steps.groupBy("user_id", "event_time", label).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = distinct.withColumn("bucket", order_bucket("event_time"))
+    within = Window.partitionBy("user_id", "bucket").orderBy("event_time", label)
+    last_of_bucket = distinct.groupBy("user_id", "bucket").agg(F.max(F.struct("event_time", label)).alias("last"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    previous = last_of_bucket.select("user_id", "bucket",
+                                     F.lag("last").over(by_bucket)[label].alias("previous_bucket_label"))
+    entered = (
+        distinct.withColumn("prev", F.lag(label).over(within))
+        .join(previous, ["user_id", "bucket"])
         .select(
             "user_id",
-            F.coalesce("prev", "previous_day_label", F.lit("(start)")).alias("from_label"),
-            F.col("label").alias("to_label"),
+            F.coalesce("prev", "previous_bucket_label", F.lit(start)).alias("from_label"),
+            F.col(label).alias("to_label"),
+            F.lit(1).cast("long").alias("n"),
         )
     )
-    per_user = moves.groupBy("from_label", "to_label", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = distinct.where(F.col("copies") > 1).select(
+        "user_id", F.col(label).alias("from_label"), F.col(label).alias("to_label"),
+        (F.col("copies") - 1).alias("n"))
+    return entered.unionByName(repeated)
+
+
+def path_transition_counts(journey: DataFrame) -> DataFrame:
+    """How often one step label directly follows another, over all users.
+
+    Each user's first step counts as a transition from ``(start)``; steps are
+    ordered by (time, label) (see :func:`step_moves`).
+    """
+    steps = journey.select("user_id", "event_time", _step_label().alias("label"))
+    moves = step_moves(steps, "label", "(start)")
+    per_user = moves.groupBy("from_label", "to_label", "user_id").agg(F.sum("n").alias("n"))
     return per_user.groupBy("from_label", "to_label").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users")
     )
@@ -262,10 +286,11 @@ def journey_sessions(journey: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's journey where more than ``gap_seconds`` pass between steps.
 
     Steps reduce to distinct instants per user (with their counts), and gaps
-    are found within each (user, day); a day's first instant is compared with
-    the previous active day's last one through a window over one row per
-    (user, day).  Session numbers are the starts of earlier days plus the
-    running starts of the day, so no window spans a user's whole history.
+    are found within each (user, ordering bucket); a bucket's first instant is
+    compared with the previous active bucket's last one through a window over
+    one row per (user, bucket).  Session numbers are the starts of earlier
+    buckets plus the running starts of the bucket, so no window spans a
+    user's whole history.
     """
     label = F.col("activity")
     is_media = F.lit(False)
@@ -276,27 +301,28 @@ def journey_sessions(journey: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(is_media, 1)).alias("media"),
         F.count(F.when(is_activity, 1)).alias("acts"),
-    ).withColumn("day", _day("event_time"))
-    within = Window.partitionBy("user_id", "day").orderBy("event_time")
-    days = instants.groupBy("user_id", "day").agg(F.max("event_time").alias("last_time"))
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    days = days.select("user_id", "day", F.lag("last_time").over(by_day).alias("previous_day_last"))
+    ).withColumn("bucket", order_bucket("event_time"))
+    within = Window.partitionBy("user_id", "bucket").orderBy("event_time")
+    buckets = instants.groupBy("user_id", "bucket").agg(F.max("event_time").alias("last_time"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    buckets = buckets.select("user_id", "bucket", F.lag("last_time").over(by_bucket).alias("previous_last"))
     gap = F.lit(gap_seconds * MICROS_PER_SECOND)
-    prev_in_day = F.lag("event_time").over(within)
+    prev_in_bucket = F.lag("event_time").over(within)
     flagged = (
-        instants.withColumn("prev", prev_in_day)
-        .join(days, ["user_id", "day"])
+        instants.withColumn("prev", prev_in_bucket)
+        .join(buckets, ["user_id", "bucket"])
         .withColumn("new_session", F.when(
             F.col("prev").isNotNull(), micros("event_time") - micros("prev") > gap,
         ).otherwise(
-            F.col("previous_day_last").isNull() | (micros("event_time") - micros("previous_day_last") > gap)
+            F.col("previous_last").isNull() | (micros("event_time") - micros("previous_last") > gap)
         ).cast("long"))
     )
-    starts = flagged.groupBy("user_id", "day").agg(F.sum("new_session").alias("starts"))
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("user_id", "day", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
+    starts = flagged.groupBy("user_id", "bucket").agg(F.sum("new_session").alias("starts"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("user_id", "bucket",
+                           F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.join(starts, ["user_id", "day"]).withColumn(
+    numbered = flagged.join(starts, ["user_id", "bucket"]).withColumn(
         "session", (F.col("before") + F.sum("new_session").over(running)).cast("long"))
     return numbered.groupBy("user_id", "session").agg(
         F.min("event_time").alias("start_time"),
