@@ -12,12 +12,17 @@ candidate counts are defined over every earlier competing touch, expired or
 not, so it pairs conversions with all of the user's earlier touches.
 
 The attribution models (last, first, linear, time-decay, position-based)
-only look back ``window_days``.  They pair conversions with touches through a
-*bucketed band join* (:func:`eligible_touches`): time is cut into buckets one
-window long, each conversion looks up its own and the previous bucket, and
-the exact band is then tested per pair.  The equi-key (user, bucket) spreads a
-heavy cookie over many join keys, and a conversion only ever meets the
-touches inside its window, never the user's whole history.
+only look back ``window_days``.  Last and first touch need one touch per
+conversion and find it by an as-of scan (:func:`best_touch_per_class`):
+touches and conversions are merged into one time-ordered sequence per user,
+ordered within one-minute buckets and linked across buckets, so no conversion
+meets the other touches of its window.  Linear, time-decay and
+position-based credit every touch of the window, so they pair conversions
+with touches through a *bucketed band join* (:func:`eligible_touches`): time
+is cut into buckets one window long, each conversion looks up its own and
+the previous bucket, and the exact band is then tested per pair.  The
+equi-key (user, bucket) spreads a heavy cookie over many join keys, and a
+conversion only ever meets the touches inside its window.
 """
 
 from __future__ import annotations
@@ -204,13 +209,10 @@ def _first_null(c: str) -> Column:
     return F.struct(F.col(c).isNotNull().alias("present"), F.col(c).alias("value"))
 
 
-def _touch_winner(pairs: DataFrame, key: Column) -> DataFrame:
-    """The pair with the smallest ``key`` per conversion, as the model's output row."""
-    best = pairs.groupBy("user_id", "conversion_time").agg(
-        F.min(F.struct(key.alias("k"), F.col("interaction_campaign"), F.col("interaction_type"),
-                       F.col("interaction_time"))).alias("w")
-    )
-    return best.select(
+def _touch_winner(best: DataFrame) -> DataFrame:
+    """The smallest key per conversion over its classes' best touches, as the model's output row."""
+    won = best.groupBy("user_id", "conversion_time").agg(F.min("k").alias("w"))
+    return won.select(
         "user_id",
         "conversion_time",
         F.col("w.interaction_campaign").alias("campaign"),
@@ -226,27 +228,32 @@ def last_touch_attribution(conversions: DataFrame, interactions: DataFrame, stud
     ``interactions`` must carry ``is_click`` (see :func:`touches_of`): a touch
     is a click when it comes from the click log, whatever its sub-type text.
 
-    The winner is a minimum over a struct, so it is found with a partial
-    aggregation rather than a sort of each conversion's touches.
+    The latest click and the latest impression before each conversion come
+    from an as-of scan (:func:`best_touch_per_class`), so a conversion never
+    meets the other touches of its window.
     """
-    pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
     key = F.struct(
         (~F.col("is_click")).alias("view"),
         (-micros("interaction_time")).alias("recency"),
         _first_null("interaction_campaign").alias("campaign"),
+        "interaction_campaign", "interaction_type", "interaction_time",
     )
-    return _touch_winner(pairs, key)
+    best = best_touch_per_class(distinct_conversions(conversions), interactions, ~F.col("is_click"), key,
+                                study.window_days)
+    return _touch_winner(best)
 
 
 def first_touch_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
     """Earliest eligible touch; ties by touch type, then campaign, nulls first."""
-    pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
     key = F.struct(
         micros("interaction_time").alias("t"),
         _first_null("interaction_type").alias("type"),
         _first_null("interaction_campaign").alias("campaign"),
+        "interaction_campaign", "interaction_type", "interaction_time",
     )
-    return _touch_winner(pairs, key)
+    best = best_touch_per_class(distinct_conversions(conversions), interactions, F.lit(0), key,
+                                study.window_days, earliest=True)
+    return _touch_winner(best)
 
 
 def _per_conversion() -> Window:
@@ -345,36 +352,90 @@ def _nulls_first_key(*cols: str) -> Column:
     return F.struct(*[_first_null(c).alias(c) for c in cols])
 
 
-def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> DataFrame:
-    """Per probe and event class: events of the probe's user before (or at) the probe time.
+def _scan_to_probes(events: DataFrame, probes: DataFrame, value: str, how: str,
+                    inclusive: bool, after: bool = False) -> DataFrame:
+    """Per probe and event class, the sum or minimum of ``value`` over the user's events
+    of that class before the probe time (after it when ``after``).
 
-    ``events`` has (user_id, event_time, cls) with a non-null ``cls``;
-    ``probes`` has (user_id, probe_time).  Probes (one per class the user
-    has) and events are merged into one time-ordered sequence per (user,
-    class), and counted without pairing them: a running count within each
-    (user, class, ordering bucket), plus running totals over one row per
-    earlier bucket.  Columns: user_id, probe_time, cls, n.
+    ``events`` has (user_id, cls, event_time, ``value``) with a non-null
+    ``cls``; ``probes`` has (user_id, probe_time).  Probes, one per class the
+    user has, and events are merged into one time-ordered sequence per
+    (user, class) and scanned without pairing them: a running aggregate within
+    each (user, class, ordering bucket), combined with running aggregates
+    over one row per earlier (later) bucket.  Columns: user_id, probe_time,
+    cls, ``value``; the value is 0 or null when no event qualifies.
     """
-    ev = events.select("user_id", "cls", F.col("event_time").alias("t"),
-                       F.lit(0).alias("is_probe"), F.lit(1).cast("long").alias("n"))
+    agg = {"sum": F.sum, "min": F.min}[how]
+    value_type = events.schema[value].dataType
+    ev = events.select("user_id", "cls", F.col("event_time").alias("t"), F.lit(0).alias("is_probe"), value)
     classes = events.select("user_id", "cls").distinct()
     pr = (
         probes.select("user_id", F.col("probe_time").alias("t")).distinct().join(classes, "user_id")
-        .select("user_id", "cls", "t", F.lit(1).alias("is_probe"), F.lit(0).cast("long").alias("n"))
+        .select("user_id", "cls", "t", F.lit(1).alias("is_probe"), F.lit(None).cast(value_type).alias(value))
     )
     rows = ev.unionByName(pr).withColumn("bucket", order_bucket("t"))
-    # At one instant an inclusive probe comes after the events, a strict one before.
+    # At one instant an inclusive probe meets the events first, a strict one the probe.
     tie = F.col("is_probe").asc() if inclusive else F.col("is_probe").desc()
-    within = (Window.partitionBy("user_id", "cls", "bucket").orderBy("t", tie)
+    time_order = F.col("t").desc() if after else F.col("t").asc()
+    bucket_order = F.col("bucket").desc() if after else F.col("bucket").asc()
+    within = (Window.partitionBy("user_id", "cls", "bucket").orderBy(time_order, tie)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = rows.withColumn("in_bucket", F.sum("n").over(within)).where(F.col("is_probe") == 1)
-    earlier = Window.partitionBy("user_id", "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (
-        rows.groupBy("user_id", "cls", "bucket").agg(F.sum("n").alias("n"))
-        .select("user_id", "cls", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    scanned = rows.withColumn("in_bucket", agg(value).over(within)).where(F.col("is_probe") == 1)
+    others = (Window.partitionBy("user_id", "cls").orderBy(bucket_order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    linked = (
+        rows.groupBy("user_id", "cls", "bucket").agg(agg(value).alias("v"))
+        .select("user_id", "cls", "bucket", agg("v").over(others).alias("other_buckets"))
     )
-    return scanned.join(prefix, ["user_id", "cls", "bucket"]).select(
-        "user_id", F.col("t").alias("probe_time"), "cls", (F.col("before") + F.col("in_bucket")).alias("n"))
+    if how == "sum":
+        combined = F.coalesce(F.col("other_buckets"), F.lit(0)) + F.coalesce(F.col("in_bucket"), F.lit(0))
+    else:
+        combined = F.least("other_buckets", "in_bucket")
+    return scanned.join(linked, ["user_id", "cls", "bucket"]).select(
+        "user_id", F.col("t").alias("probe_time"), "cls", combined.alias(value))
+
+
+def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> DataFrame:
+    """Per probe and event class: events of the probe's user before (or at) the probe time.
+
+    ``events`` has (user_id, event_time, cls) with a non-null ``cls``;
+    ``probes`` has (user_id, probe_time).  Counted by a scan, never by pairing
+    probes with events (see :func:`_scan_to_probes`).  Columns: user_id,
+    probe_time, cls, n.
+    """
+    ones = events.select("user_id", "cls", "event_time", F.lit(1).cast("long").alias("n"))
+    return _scan_to_probes(ones, probes, "n", "sum", inclusive)
+
+
+def best_touch_per_class(conversions: DataFrame, touches: DataFrame, cls: Column, key: Column,
+                         window_days: int, earliest: bool = False) -> DataFrame:
+    """Per conversion and touch class, the touch with the smallest ``key`` inside the window.
+
+    ``key`` is a struct over touch columns that must order a class's touches
+    from latest to earliest (or, with ``earliest``, from earliest to latest)
+    before any tie-break, and must carry ``interaction_time``.  The latest
+    touch strictly before the conversion is inside the window exactly when
+    the class has an eligible touch, and then it is the best one; likewise
+    the earliest touch after the window's start.  Both are found by an as-of
+    scan, so a conversion never meets the other touches of its window.
+    Columns: user_id, conversion_time, cls, k.
+    """
+    events = touches.select("user_id", cls.alias("cls"), "interaction_time", key.alias("k")).select(
+        "user_id", "cls", F.col("interaction_time").alias("event_time"), "k")
+    conv = conversions.select("user_id", "conversion_time")
+    if earliest:
+        span = (window_days + 1) * MICROS_PER_DAY
+        probes = conv.select("user_id", F.timestamp_micros(micros("conversion_time") - F.lit(span)).alias("probe_time"))
+        found = _scan_to_probes(events, probes, "k", "min", inclusive=False, after=True).select(
+            "user_id", F.timestamp_micros(micros("probe_time") + F.lit(span)).alias("conversion_time"), "cls", "k")
+    else:
+        probes = conv.select("user_id", F.col("conversion_time").alias("probe_time"))
+        found = _scan_to_probes(events, probes, "k", "min", inclusive=False).withColumnRenamed(
+            "probe_time", "conversion_time")
+    touch_time = F.col("k.interaction_time")
+    return found.where(
+        (touch_time < F.col("conversion_time"))
+        & (whole_days("conversion_time", touch_time) <= F.lit(window_days)))
 
 
 def _type_class(c: str) -> Column:
@@ -388,18 +449,20 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
     For one (user, conversion time) with ``m`` ATL-credited conversion rows:
 
     * the winner is the best competing touch inside the window (type, then
-      latest, then the other columns), found by the bucketed band join, and
-      the conversion row with the smallest columns;
+      latest, then the other columns): per type, the latest touch before the
+      conversion when it lies inside the window (an as-of scan,
+      :func:`best_touch_per_class`); and the conversion row with the smallest
+      columns;
     * every pair ranked before the winner is an expired touch of a lower type
       (a touch inside the window cannot beat the winner, and an older touch of
       the same type ranks after it), times ``m`` conversion rows, so
       ``attribution = 1 + m * (expired earlier touches of a lower type)``;
     * ``max_interactions = m * (competing touches strictly before)``.
 
-    The counts come from :func:`counts_before`, which counts without pairing;
-    only the winner search pairs a conversion with the touches of its own
-    window, so a heavy cookie's history is never multiplied by its
-    conversions.  Same rows as
+    The counts come from :func:`counts_before`.  Both are scans over one
+    time-ordered sequence of touches and conversions per user, so nothing
+    pairs a conversion with touches and a heavy cookie's history is never
+    multiplied by its conversions.  Same rows as
     :func:`displaced_attribution` over :func:`competing_touches`.
     """
     w = study.window_days
@@ -411,15 +474,16 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
         F.min(F.struct(_nulls_first_key(*conv_cols).alias("k"), *[F.col(c) for c in conv_cols])).alias("r"),
     )
     touch_cols = TOUCH_COLUMNS[1:]
-    pairs = eligible_touches(groups.select("user_id", "conversion_time"), touch, w)
     key = F.struct(
         _first_null("interaction_type").alias("type"),
         (-micros("interaction_time")).alias("recency"),
         _nulls_first_key("interaction_campaign", "interaction_site", "interaction_partner",
                          "measurable_imps", "viewable_imps").alias("rest"),
     )
-    best = pairs.groupBy("user_id", "conversion_time").agg(
-        F.min(F.struct(key.alias("k"), *[F.col(c) for c in touch_cols])).alias("t"))
+    per_type = best_touch_per_class(groups.select("user_id", "conversion_time"), touch,
+                                    _type_class("interaction_type"),
+                                    F.struct(key.alias("k"), *[F.col(c) for c in touch_cols]), w)
+    best = per_type.groupBy("user_id", "conversion_time").agg(F.min("k").alias("t"))
     events = touch.select("user_id", F.col("interaction_time").alias("event_time"),
                           _type_class("interaction_type").alias("cls"))
     before = (

@@ -13,6 +13,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.operators import attribution as at
 from adlens.operators import journey as jr
@@ -102,3 +103,28 @@ def test_counts_before_counts_each_class(spark, inclusive):
             want[(u, p, c)] = sum(1 for uu, t, cc in events
                                   if uu == u and cc == c and (t <= p if inclusive else t < p))
     assert got == want
+
+
+@pytest.mark.parametrize("earliest", [False, True])
+def test_best_touch_in_window_is_the_window_winner(spark, earliest):
+    rng = random.Random(7)
+    events = _events(7)
+    # Touches spread over five weeks so that some fall outside a conversion's window.
+    touches = [(u, t + dt.timedelta(days=rng.randint(0, 35)), c) for u, t, c in events]
+    conversions = sorted({(u, t + dt.timedelta(seconds=rng.choice([0, 1, 3600, 86_400 * 20])))
+                          for u, t, _ in rng.sample(touches, 120)})
+    conv_df = spark.createDataFrame(conversions, "user_id string, conversion_time timestamp")
+    tch_df = spark.createDataFrame(touches, "user_id string, interaction_time timestamp, interaction_campaign string")
+    order = F.unix_micros("interaction_time") if earliest else -F.unix_micros("interaction_time")
+    key = F.struct(order.alias("o"), "interaction_campaign", "interaction_time")
+    got = {(r["user_id"], r["conversion_time"]): (r["k"]["interaction_time"], r["k"]["interaction_campaign"])
+           for r in at.best_touch_per_class(conv_df, tch_df, F.lit(0), key, 14, earliest=earliest).collect()}
+    want = {}
+    for u, c in conversions:
+        eligible = [(t, camp) for uu, t, camp in touches
+                    if uu == u and t < c and (c - t) < dt.timedelta(days=15)]
+        if eligible:
+            pick = (min(eligible, key=lambda x: (x[0], x[1])) if earliest
+                    else min(eligible, key=lambda x: (-x[0].timestamp(), x[1])))
+            want[(u, c)] = pick
+    assert got == want
