@@ -352,47 +352,57 @@ def _nulls_first_key(*cols: str) -> Column:
     return F.struct(*[_first_null(c).alias(c) for c in cols])
 
 
-def _scan_to_probes(events: DataFrame, probes: DataFrame, value: str, how: str,
-                    inclusive: bool, after: bool = False) -> DataFrame:
-    """Per probe and event class, the sum or minimum of ``value`` over the user's events
-    of that class before the probe time (after it when ``after``).
-
-    ``events`` has (user_id, cls, event_time, ``value``) with a non-null
-    ``cls``; ``probes`` has (user_id, probe_time).  Probes, one per class the
-    user has, and events are merged into one time-ordered sequence per
-    (user, class) and scanned without pairing them: a running aggregate within
-    each (user, class, ordering bucket), combined with running aggregates
-    over one row per earlier (later) bucket.  Columns: user_id, probe_time,
-    cls, ``value``; the value is 0 or null when no event qualifies.
+def _scan_to_probes(events: DataFrame, probes: DataFrame, values: dict[str, str],
+                    after: bool = False) -> DataFrame:
+    """Per probe and event class, aggregates of the user's events of that class
+    before the probe time (after it when ``after``).
+
+    ``events`` has (user_id, cls, event_time) and the ``values`` columns, with
+    a non-null ``cls``; ``values`` maps each column to ``"sum"`` or ``"min"``.
+    ``probes`` has (user_id, probe_time, inclusive): an inclusive probe also
+    counts events at its own instant.  Probes, one per class the user has,
+    and events are merged into one time-ordered sequence per (user, class)
+    and scanned without pairing them: running aggregates within each (user,
+    class, ordering bucket), combined with running aggregates over one row
+    per earlier (later) bucket.  Every aggregate shares one sort.  Columns:
+    user_id, probe_time, inclusive, cls and the values (a sum is 0 and a
+    minimum null when no event qualifies).
     """
-    agg = {"sum": F.sum, "min": F.min}[how]
-    value_type = events.schema[value].dataType
-    ev = events.select("user_id", "cls", F.col("event_time").alias("t"), F.lit(0).alias("is_probe"), value)
+    aggs = {v: {"sum": F.sum, "min": F.min}[how] for v, how in values.items()}
+    types = {v: events.schema[v].dataType for v in values}
+    ev = events.select("user_id", "cls", F.col("event_time").alias("t"), F.lit(1).alias("rank"),
+                       F.lit(None).cast("boolean").alias("inclusive"), *values)
     classes = events.select("user_id", "cls").distinct()
+    # At one instant a strict probe (rank 0) meets the probe before the events
+    # (rank 1), an inclusive one (rank 2) after them.
     pr = (
-        probes.select("user_id", F.col("probe_time").alias("t")).distinct().join(classes, "user_id")
-        .select("user_id", "cls", "t", F.lit(1).alias("is_probe"), F.lit(None).cast(value_type).alias(value))
+        probes.select("user_id", F.col("probe_time").alias("t"), "inclusive").distinct().join(classes, "user_id")
+        .select("user_id", "cls", "t", F.when(F.col("inclusive"), 2).otherwise(0).alias("rank"), "inclusive",
+                *[F.lit(None).cast(types[v]).alias(v) for v in values])
     )
     rows = ev.unionByName(pr).withColumn("bucket", order_bucket("t"))
-    # At one instant an inclusive probe meets the events first, a strict one the probe.
-    tie = F.col("is_probe").asc() if inclusive else F.col("is_probe").desc()
     time_order = F.col("t").desc() if after else F.col("t").asc()
     bucket_order = F.col("bucket").desc() if after else F.col("bucket").asc()
-    within = (Window.partitionBy("user_id", "cls", "bucket").orderBy(time_order, tie)
+    within = (Window.partitionBy("user_id", "cls", "bucket").orderBy(time_order, F.col("rank"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = rows.withColumn("in_bucket", agg(value).over(within)).where(F.col("is_probe") == 1)
+    scanned = rows.select("user_id", "cls", "bucket", "t", "rank", "inclusive",
+                          *[agg(v).over(within).alias(f"{v}_in") for v, agg in aggs.items()])
+    scanned = scanned.where(F.col("rank") != 1)
     others = (Window.partitionBy("user_id", "cls").orderBy(bucket_order)
               .rowsBetween(Window.unboundedPreceding, -1))
     linked = (
-        rows.groupBy("user_id", "cls", "bucket").agg(agg(value).alias("v"))
-        .select("user_id", "cls", "bucket", agg("v").over(others).alias("other_buckets"))
+        rows.groupBy("user_id", "cls", "bucket").agg(*[agg(v).alias(v) for v, agg in aggs.items()])
+        .select("user_id", "cls", "bucket", *[agg(v).over(others).alias(f"{v}_out") for v, agg in aggs.items()])
     )
-    if how == "sum":
-        combined = F.coalesce(F.col("other_buckets"), F.lit(0)) + F.coalesce(F.col("in_bucket"), F.lit(0))
-    else:
-        combined = F.least("other_buckets", "in_bucket")
+    combined = []
+    for v, how in values.items():
+        if how == "sum":
+            c = F.coalesce(F.col(f"{v}_out"), F.lit(0)) + F.coalesce(F.col(f"{v}_in"), F.lit(0))
+        else:
+            c = F.least(f"{v}_out", f"{v}_in")
+        combined.append(c.alias(v))
     return scanned.join(linked, ["user_id", "cls", "bucket"]).select(
-        "user_id", F.col("t").alias("probe_time"), "cls", combined.alias(value))
+        "user_id", F.col("t").alias("probe_time"), "inclusive", "cls", *combined)
 
 
 def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> DataFrame:
@@ -404,7 +414,12 @@ def counts_before(events: DataFrame, probes: DataFrame, inclusive: bool) -> Data
     probe_time, cls, n.
     """
     ones = events.select("user_id", "cls", "event_time", F.lit(1).cast("long").alias("n"))
-    return _scan_to_probes(ones, probes, "n", "sum", inclusive)
+    marked = probes.select("user_id", "probe_time", F.lit(inclusive).alias("inclusive"))
+    return _scan_to_probes(ones, marked, {"n": "sum"}).drop("inclusive")
+
+
+def _in_window(conversion_time: Column, touch_time: Column, window_days: int) -> Column:
+    return (touch_time < conversion_time) & (whole_days(conversion_time, touch_time) <= F.lit(window_days))
 
 
 def best_touch_per_class(conversions: DataFrame, touches: DataFrame, cls: Column, key: Column,
@@ -420,22 +435,20 @@ def best_touch_per_class(conversions: DataFrame, touches: DataFrame, cls: Column
     scan, so a conversion never meets the other touches of its window.
     Columns: user_id, conversion_time, cls, k.
     """
-    events = touches.select("user_id", cls.alias("cls"), "interaction_time", key.alias("k")).select(
-        "user_id", "cls", F.col("interaction_time").alias("event_time"), "k")
+    events = touches.select("user_id", cls.alias("cls"), F.col("interaction_time").alias("event_time"),
+                            key.alias("k"))
     conv = conversions.select("user_id", "conversion_time")
     if earliest:
-        span = (window_days + 1) * MICROS_PER_DAY
-        probes = conv.select("user_id", F.timestamp_micros(micros("conversion_time") - F.lit(span)).alias("probe_time"))
-        found = _scan_to_probes(events, probes, "k", "min", inclusive=False, after=True).select(
-            "user_id", F.timestamp_micros(micros("probe_time") + F.lit(span)).alias("conversion_time"), "cls", "k")
+        span = F.lit((window_days + 1) * MICROS_PER_DAY)
+        probes = conv.select("user_id", F.timestamp_micros(micros("conversion_time") - span).alias("probe_time"),
+                             F.lit(False).alias("inclusive"))
+        found = _scan_to_probes(events, probes, {"k": "min"}, after=True).select(
+            "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls", "k")
     else:
-        probes = conv.select("user_id", F.col("conversion_time").alias("probe_time"))
-        found = _scan_to_probes(events, probes, "k", "min", inclusive=False).withColumnRenamed(
-            "probe_time", "conversion_time")
-    touch_time = F.col("k.interaction_time")
-    return found.where(
-        (touch_time < F.col("conversion_time"))
-        & (whole_days("conversion_time", touch_time) <= F.lit(window_days)))
+        probes = conv.select("user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
+        found = _scan_to_probes(events, probes, {"k": "min"}).select(
+            "user_id", F.col("probe_time").alias("conversion_time"), "cls", "k")
+    return found.where(_in_window(F.col("conversion_time"), F.col("k.interaction_time"), window_days))
 
 
 def _type_class(c: str) -> Column:
@@ -480,19 +493,24 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
         _nulls_first_key("interaction_campaign", "interaction_site", "interaction_partner",
                          "measurable_imps", "viewable_imps").alias("rest"),
     )
-    per_type = best_touch_per_class(groups.select("user_id", "conversion_time"), touch,
-                                    _type_class("interaction_type"),
-                                    F.struct(key.alias("k"), *[F.col(c) for c in touch_cols]), w)
-    best = per_type.groupBy("user_id", "conversion_time").agg(F.min("k").alias("t"))
-    events = touch.select("user_id", F.col("interaction_time").alias("event_time"),
-                          _type_class("interaction_type").alias("cls"))
-    before = (
-        counts_before(events, groups.select("user_id", F.col("conversion_time").alias("probe_time")), False)
-        .groupBy("user_id", F.col("probe_time").alias("conversion_time")).agg(F.sum("n").alias("earlier"))
+    # One scan gives, per type class, the best touch and the count of touches
+    # strictly before each conversion, and the count up to its expiry.
+    events = touch.select(
+        "user_id", _type_class("interaction_type").alias("cls"), F.col("interaction_time").alias("event_time"),
+        F.lit(1).cast("long").alias("n"), F.struct(key.alias("k"), *[F.col(c) for c in touch_cols]).alias("k"))
+    span = F.lit((w + 1) * MICROS_PER_DAY)
+    expiry = F.timestamp_micros(micros("conversion_time") - span)
+    probes = groups.select("user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
+    probes = probes.unionByName(
+        groups.select("user_id", expiry.alias("probe_time"), F.lit(True).alias("inclusive")))
+    scan = _scan_to_probes(events, probes, {"n": "sum", "k": "min"})
+    at_conversion = scan.where(~F.col("inclusive")).withColumnRenamed("probe_time", "conversion_time")
+    best = (
+        at_conversion.where(_in_window(F.col("conversion_time"), F.col("k.interaction_time"), w))
+        .groupBy("user_id", "conversion_time").agg(F.min("k").alias("t"))
     )
-    expiry = F.col("conversion_time") - F.expr(f"INTERVAL {w + 1} DAYS")
-    expired_probes = groups.select("user_id", "conversion_time", expiry.alias("probe_time"))
-    expired = counts_before(events, expired_probes.select("user_id", "probe_time"), True)
+    before = at_conversion.groupBy("user_id", "conversion_time").agg(F.sum("n").alias("earlier"))
+    expired = scan.where(F.col("inclusive")).select("user_id", "probe_time", "cls", "n")
     win = groups.join(best, ["user_id", "conversion_time"]).join(before, ["user_id", "conversion_time"], "left")
     win = win.select("user_id", "conversion_time", "m", "r", "t", F.coalesce("earlier", F.lit(0)).alias("earlier"),
                      expiry.alias("expiry"), _type_class("t.interaction_type").alias("winner_cls"))
