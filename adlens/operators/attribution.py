@@ -260,14 +260,48 @@ def _per_conversion() -> Window:
     return Window.partitionBy("user_id", "conversion_time")
 
 
+def _null_first_class(c: str) -> Column:
+    """A non-null class key for a nullable string: '0' for null, '1' + value otherwise."""
+    return F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(c)))
+
+
 def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
-    """Each conversion shared equally among its eligible touches, totalled per campaign."""
-    pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
-    credited = pairs.withColumn("credit", F.lit(1.0) / F.count(F.lit(1)).over(_per_conversion()))
-    return credited.groupBy(F.col("interaction_campaign").alias("campaign")).agg(
-        F.sum("credit").alias("credit"),
-        F.count(F.lit(1)).alias("touches"),
-        F.countDistinct("user_id", "conversion_time").alias("conversions"),
+    """Each conversion shared equally among its eligible touches, totalled per campaign.
+
+    A conversion with ``k`` eligible touches, ``n_c`` of them from campaign
+    ``c``, gives ``c`` a credit of ``n_c / k``.  ``n_c`` is the number of the
+    campaign's touches strictly before the conversion minus those at or
+    before the window's start; both counts come from one as-of scan
+    (:func:`_scan_to_probes`), so conversions are never paired with touches
+    and a heavy cookie costs one row per (conversion, campaign it saw).
+    """
+    span = F.lit((study.window_days + 1) * MICROS_PER_DAY)
+    conv = distinct_conversions(conversions)
+    events = interactions.select("user_id", _null_first_class("interaction_campaign").alias("cls"),
+                                 F.col("interaction_time").alias("event_time"), F.lit(1).cast("long").alias("n"))
+    probes = conv.select("user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
+    probes = probes.unionByName(conv.select(
+        "user_id", F.timestamp_micros(micros("conversion_time") - span).alias("probe_time"),
+        F.lit(True).alias("inclusive")))
+    scan = _scan_to_probes(events, probes, {"n": "sum"})
+    before = scan.where(~F.col("inclusive")).select(
+        "user_id", F.col("probe_time").alias("conversion_time"), "cls", F.col("n").alias("upto"))
+    expired = scan.where(F.col("inclusive")).select(
+        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
+        F.col("n").alias("old"))
+    per_campaign = (
+        before.join(expired, ["user_id", "conversion_time", "cls"])
+        .select("user_id", "conversion_time", "cls", (F.col("upto") - F.col("old")).alias("n"))
+        .where(F.col("n") > 0)
+    )
+    shares = per_campaign.withColumn("k", F.sum("n").over(_per_conversion()))
+    return shares.groupBy(
+        F.when(F.col("cls") == "0", F.lit(None).cast("string")).otherwise(F.expr("substring(cls, 2)"))
+        .alias("campaign")
+    ).agg(
+        F.sum(F.col("n") / F.col("k")).alias("credit"),
+        F.sum("n").alias("touches"),
+        F.count(F.lit(1)).alias("conversions"),
     )
 
 
@@ -451,11 +485,6 @@ def best_touch_per_class(conversions: DataFrame, touches: DataFrame, cls: Column
     return found.where(_in_window(F.col("conversion_time"), F.col("k.interaction_time"), window_days))
 
 
-def _type_class(c: str) -> Column:
-    """A non-null string that sorts like the type with nulls first: '0' for null, '1' + type otherwise."""
-    return F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(c)))
-
-
 def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
     """The displaced-attribution audit without pairing conversions with whole histories.
 
@@ -496,7 +525,7 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
     # One scan gives, per type class, the best touch and the count of touches
     # strictly before each conversion, and the count up to its expiry.
     events = touch.select(
-        "user_id", _type_class("interaction_type").alias("cls"), F.col("interaction_time").alias("event_time"),
+        "user_id", _null_first_class("interaction_type").alias("cls"), F.col("interaction_time").alias("event_time"),
         F.lit(1).cast("long").alias("n"), F.struct(key.alias("k"), *[F.col(c) for c in touch_cols]).alias("k"))
     span = F.lit((w + 1) * MICROS_PER_DAY)
     expiry = F.timestamp_micros(micros("conversion_time") - span)
@@ -513,7 +542,7 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
     expired = scan.where(F.col("inclusive")).select("user_id", "probe_time", "cls", "n")
     win = groups.join(best, ["user_id", "conversion_time"]).join(before, ["user_id", "conversion_time"], "left")
     win = win.select("user_id", "conversion_time", "m", "r", "t", F.coalesce("earlier", F.lit(0)).alias("earlier"),
-                     expiry.alias("expiry"), _type_class("t.interaction_type").alias("winner_cls"))
+                     expiry.alias("expiry"), _null_first_class("t.interaction_type").alias("winner_cls"))
     lower = (
         win.select("user_id", "conversion_time", "expiry", "winner_cls")
         .join(expired.withColumnRenamed("probe_time", "expiry"), ["user_id", "expiry"])
