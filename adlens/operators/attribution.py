@@ -265,6 +265,11 @@ def _null_first_class(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(c)))
 
 
+def _class_value(c: str) -> Column:
+    """The value a :func:`_null_first_class` key stands for."""
+    return F.when(F.col(c) == "0", F.lit(None).cast("string")).otherwise(F.expr(f"substring({c}, 2)"))
+
+
 def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
     """Each conversion shared equally among its eligible touches, totalled per campaign.
 
@@ -295,10 +300,7 @@ def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: S
         .where(F.col("n") > 0)
     )
     shares = per_campaign.withColumn("k", F.sum("n").over(_per_conversion()))
-    return shares.groupBy(
-        F.when(F.col("cls") == "0", F.lit(None).cast("string")).otherwise(F.expr("substring(cls, 2)"))
-        .alias("campaign")
-    ).agg(
+    return shares.groupBy(_class_value("cls").alias("campaign")).agg(
         F.sum(F.col("n") / F.col("k")).alias("credit"),
         F.sum("n").alias("touches"),
         F.count(F.lit(1)).alias("conversions"),
@@ -317,27 +319,59 @@ def time_decay_attribution(conversions: DataFrame, interactions: DataFrame, stud
 
 def position_based_attribution(conversions: DataFrame, interactions: DataFrame, study: Study,
                                first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
-    """40% to the first touch, 40% to the last, 20% spread over the middle ones."""
-    pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
-    order = _per_conversion().orderBy(
-        F.col("interaction_time").asc(),
-        F.col("interaction_type").asc_nulls_first(),
-        F.col("interaction_campaign").asc_nulls_first(),
+    """40% to the first touch, 40% to the last, 20% spread over the middle ones.
+
+    Touches of a window are ordered by (time, type, campaign), nulls first.
+    A conversion with one eligible touch gives it all the credit, with two
+    half each.  Per (conversion, campaign) only three things are needed: its
+    eligible touch count (touches strictly before the conversion minus those
+    at or before the window's start), its latest touch before the conversion
+    and its earliest touch after the window's start (each inside the window
+    when the count is positive).  They come from two as-of scans
+    (:func:`_scan_to_probes`), so conversions are never paired with touches.
+    """
+    span = F.lit((study.window_days + 1) * MICROS_PER_DAY)
+    conv = distinct_conversions(conversions)
+    order_key = F.struct(micros("interaction_time").alias("t"), _first_null("interaction_type").alias("type"),
+                         _first_null("interaction_campaign").alias("campaign"))
+    events = interactions.select("user_id", _null_first_class("interaction_campaign").alias("cls"),
+                                 F.col("interaction_time").alias("event_time"),
+                                 F.lit(1).cast("long").alias("n"), order_key.alias("k"))
+    at_conversion = conv.select("user_id", F.col("conversion_time").alias("probe_time"),
+                                F.lit(False).alias("inclusive"))
+    window_start = conv.select("user_id", F.timestamp_micros(micros("conversion_time") - span).alias("probe_time"))
+    back = _scan_to_probes(events, at_conversion.unionByName(window_start.withColumn("inclusive", F.lit(True))),
+                           {"n": "sum", "k": "max"})
+    upto = back.where(~F.col("inclusive")).select(
+        "user_id", F.col("probe_time").alias("conversion_time"), "cls", F.col("n").alias("upto"),
+        F.col("k").alias("last_k"))
+    old = back.where(F.col("inclusive")).select(
+        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
+        F.col("n").alias("old"))
+    ahead = _scan_to_probes(events.drop("n"), window_start.withColumn("inclusive", F.lit(False)),
+                            {"k": "min"}, after=True).select(
+        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
+        F.col("k").alias("first_k"))
+    rows = (
+        upto.join(old, ["user_id", "conversion_time", "cls"]).join(ahead, ["user_id", "conversion_time", "cls"])
+        .withColumn("n", F.col("upto") - F.col("old")).where(F.col("n") > 0)
     )
-    pos = pairs.select(
-        "interaction_campaign",
-        F.row_number().over(order).alias("i"),
-        F.count(F.lit(1)).over(_per_conversion()).alias("k"),
+    per_conv = _per_conversion()
+    marked = rows.select(
+        "cls", "n",
+        F.sum("n").over(per_conv).alias("k"),
+        (F.col("first_k") == F.min("first_k").over(per_conv)).cast("long").alias("is_first"),
+        (F.col("last_k") == F.max("last_k").over(per_conv)).cast("long").alias("is_last"),
     )
     middle = 1.0 - first_share - last_share
     credit = (
-        F.when(F.col("k") == 1, F.lit(1.0))
-        .when(F.col("k") == 2, F.lit(0.5))
-        .when(F.col("i") == 1, F.lit(first_share))
-        .when(F.col("i") == F.col("k"), F.lit(last_share))
-        .otherwise(F.lit(middle) / (F.col("k") - 2))
+        F.when(F.col("k") == 1, F.col("n").cast("double"))
+        .when(F.col("k") == 2, F.col("n") * F.lit(0.5))
+        .otherwise(
+            F.col("is_first") * F.lit(first_share) + F.col("is_last") * F.lit(last_share)
+            + (F.col("n") - F.col("is_first") - F.col("is_last")) * F.lit(middle) / (F.col("k") - 2))
     )
-    return pos.groupBy(F.col("interaction_campaign").alias("campaign")).agg(F.sum(credit).alias("credit"))
+    return marked.groupBy(_class_value("cls").alias("campaign")).agg(F.sum(credit).alias("credit"))
 
 
 # --- lag to conversion ---------------------------------------------------------------------
@@ -392,7 +426,8 @@ def _scan_to_probes(events: DataFrame, probes: DataFrame, values: dict[str, str]
     before the probe time (after it when ``after``).
 
     ``events`` has (user_id, cls, event_time) and the ``values`` columns, with
-    a non-null ``cls``; ``values`` maps each column to ``"sum"`` or ``"min"``.
+    a non-null ``cls``; ``values`` maps each column to ``"sum"``, ``"min"`` or
+    ``"max"``.
     ``probes`` has (user_id, probe_time, inclusive): an inclusive probe also
     counts events at its own instant.  Probes, one per class the user has,
     and events are merged into one time-ordered sequence per (user, class)
@@ -400,9 +435,9 @@ def _scan_to_probes(events: DataFrame, probes: DataFrame, values: dict[str, str]
     class, ordering bucket), combined with running aggregates over one row
     per earlier (later) bucket.  Every aggregate shares one sort.  Columns:
     user_id, probe_time, inclusive, cls and the values (a sum is 0 and a
-    minimum null when no event qualifies).
+    minimum or maximum null when no event qualifies).
     """
-    aggs = {v: {"sum": F.sum, "min": F.min}[how] for v, how in values.items()}
+    aggs = {v: {"sum": F.sum, "min": F.min, "max": F.max}[how] for v, how in values.items()}
     types = {v: events.schema[v].dataType for v in values}
     ev = events.select("user_id", "cls", F.col("event_time").alias("t"), F.lit(1).alias("rank"),
                        F.lit(None).cast("boolean").alias("inclusive"), *values)
@@ -432,8 +467,10 @@ def _scan_to_probes(events: DataFrame, probes: DataFrame, values: dict[str, str]
     for v, how in values.items():
         if how == "sum":
             c = F.coalesce(F.col(f"{v}_out"), F.lit(0)) + F.coalesce(F.col(f"{v}_in"), F.lit(0))
-        else:
+        elif how == "min":
             c = F.least(f"{v}_out", f"{v}_in")
+        else:
+            c = F.greatest(f"{v}_out", f"{v}_in")
         combined.append(c.alias(v))
     return scanned.join(linked, ["user_id", "cls", "bucket"]).select(
         "user_id", F.col("t").alias("probe_time"), "inclusive", "cls", *combined)

@@ -15,6 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.config import BANK_STUDY
 from adlens.operators import attribution as at
 from adlens.operators import journey as jr
 
@@ -128,3 +129,56 @@ def test_best_touch_in_window_is_the_window_winner(spark, earliest):
                     else min(eligible, key=lambda x: (-x[0].timestamp(), x[1])))
             want[(u, c)] = pick
     assert got == want
+
+
+def _credit_inputs(spark, seed):
+    rng = random.Random(seed)
+    touches = []
+    for u, t, c in _events(seed):
+        campaign = None if rng.random() < 0.1 else c
+        touch_type = None if rng.random() < 0.1 else rng.choice(["x", "y"])
+        touches.append((u, t + dt.timedelta(days=rng.randint(0, 30)), touch_type, campaign))
+    conversions = sorted({(u, t + dt.timedelta(seconds=rng.choice([0, 1, 7200, 86_400 * 16])))
+                          for u, t, _, _ in rng.sample(touches, 150)})
+    conv_df = spark.createDataFrame(conversions, "user_id string, conversion_time timestamp")
+    tch_df = spark.createDataFrame(
+        touches, "user_id string, interaction_time timestamp, interaction_type string, interaction_campaign string")
+    return touches, conversions, conv_df, tch_df
+
+
+def _windows(touches, conversions):
+    for u, c in conversions:
+        yield [(t, ty, camp) for uu, t, ty, camp in touches
+               if uu == u and t < c and (c - t) < dt.timedelta(days=15)]
+
+
+def _close(got, want):
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12), k
+
+
+def test_linear_credit_matches_its_definition(spark):
+    touches, conversions, conv_df, tch_df = _credit_inputs(spark, 11)
+    got = {r["campaign"]: r["credit"] for r in at.linear_attribution(conv_df, tch_df, BANK_STUDY).collect()}
+    want: dict = {}
+    for window in _windows(touches, conversions):
+        for _, _, camp in window:
+            want[camp] = want.get(camp, 0.0) + 1.0 / len(window)
+    _close(got, want)
+
+
+def test_position_credit_matches_its_definition(spark):
+    touches, conversions, conv_df, tch_df = _credit_inputs(spark, 13)
+    got = {r["campaign"]: r["credit"]
+           for r in at.position_based_attribution(conv_df, tch_df, BANK_STUDY).collect()}
+    want: dict = {}
+    for window in _windows(touches, conversions):
+        if not window:
+            continue
+        window.sort(key=lambda x: (x[0], x[1] is not None, x[1] or "", x[2] is not None, x[2] or ""))
+        k = len(window)
+        for i, (_, _, camp) in enumerate(window):
+            share = (1.0 if k == 1 else 0.5 if k == 2 else 0.4 if i in (0, k - 1) else 0.2 / (k - 2))
+            want[camp] = want.get(camp, 0.0) + share
+    _close(got, want)
