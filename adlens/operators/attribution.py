@@ -9,20 +9,25 @@ The *displaced attribution* audit asks, for each conversion credited to an
 upper-funnel ("ATL") campaign, which other campaign's touch would have won
 under last-touch rules had that campaign not taken the credit.  Its ranks and
 candidate counts are defined over every earlier competing touch, expired or
-not, so it pairs conversions with all of the user's earlier touches.
+not.  The pair tables (:func:`competing_touches`, :func:`ranked_touches`)
+list every such (conversion, touch) pair, as they are defined to; the audit
+itself (:func:`displaced_attribution_windowed`) derives the same ranks and
+counts from as-of scans without pairing.
 
 The attribution models (last, first, linear, time-decay, position-based)
-only look back ``window_days``.  Last and first touch need one touch per
-conversion and find it by an as-of scan (:func:`best_touch_per_class`):
-touches and conversions are merged into one time-ordered sequence per user,
-ordered within one-minute buckets and linked across buckets, so no conversion
-meets the other touches of its window.  Linear, time-decay and
-position-based credit every touch of the window, so they pair conversions
-with touches through a *bucketed band join* (:func:`eligible_touches`): time
-is cut into buckets one window long, each conversion looks up its own and
-the previous bucket, and the exact band is then tested per pair.  The
-equi-key (user, bucket) spreads a heavy cookie over many join keys, and a
-conversion only ever meets the touches inside its window.
+only look back ``window_days``.  Touches and conversions are merged into one
+time-ordered sequence per user, ordered within one-minute buckets and linked
+across buckets, and scanned (:func:`_scan_to_probes`): last and first touch
+take the latest touch before the conversion or the earliest after the
+window's start; linear and position-based credit need only each campaign's
+touch count inside the window (a difference of two running counts) and the
+window's first and last touch.  No conversion meets the other touches of its
+window, so a heavy cookie costs one row per (conversion, campaign).
+Time-decay weights every touch by its own age, so it pairs conversions with
+touches through a *bucketed band join* (:func:`eligible_touches`): time is
+cut into buckets one window long, each conversion looks up its own and the
+previous bucket, and the exact band is then tested per pair; a conversion
+only ever meets the touches inside its window.
 """
 
 from __future__ import annotations
