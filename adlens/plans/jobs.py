@@ -24,7 +24,7 @@ from adlens.operators import modeling as md
 from adlens.operators import overlap as ov
 from adlens.operators import quality as qa
 from adlens.plans import incremental as inc
-from adlens.plans.storage import replace_table, table_location
+from adlens.plans.storage import replace_table, table_location, work_dir
 from adlens.sources import schemas
 from adlens.sources.tables import load_tables, read_named
 
@@ -272,8 +272,18 @@ campaign_tier_map = _tables_job(qa.campaign_tier_map)
 
 markov_removal_attribution = _tables_job(ch.markov_removal_attribution)
 shapley_channel_attribution = _tables_job(ch.shapley_channel_attribution)
-user_segment_clustering = _tables_job(md.user_segment_clustering)
-converter_propensity_model = _tables_job(md.converter_propensity_model)
+def _stored_features_job(fn):
+    """A model job; its per-user features are checkpointed in the session's working folder."""
+    def job(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+        work_dir(spark)
+        return fn(load_tables(spark, data_dir), study)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+user_segment_clustering = _stored_features_job(md.user_segment_clustering)
+converter_propensity_model = _stored_features_job(md.converter_propensity_model)
 
 
 # --- loading and incremental maintenance -----------------------------------------------
