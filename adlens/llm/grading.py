@@ -14,7 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import id_and_text, scan_texts
@@ -82,15 +82,15 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = STEPS, penalty:
     return Grader(values[:BUCKETS].astype(np.float32), values[BUCKETS:].copy())
 
 
-def train_grader(docs: DataFrame, ratings: DataFrame, grade: Column, id_col: str = "doc_id", text_col: str = "text",
+def train_grader(docs: DataFrame, ratings: DataFrame, grade: str, id_col: str = "doc_id", text_col: str = "text",
                  sample_rows: int = SAMPLE_ROWS) -> Grader | None:
     """Fit a grader on at most ``sample_rows`` rated texts, drawn by a hash of their ids.
 
-    ``grade`` is a whole number from 0 on, made from the columns of ``ratings``;
+    ``grade`` is a SQL expression over the columns of ``ratings``, a whole number from 0 on;
     rows without a grade or an id are left out.  Returns None if no text is
     rated.  Only the feature buckets of the sample reach Spark's driver.
     """
-    rated = ratings.select(F.col(id_col), grade.cast("int").alias("grade")).dropna()
+    rated = ratings.select(F.col(id_col), F.expr(grade).cast("int").alias("grade")).dropna()
     rated = rated.orderBy(F.xxhash64(id_col), id_col, "grade").limit(sample_rows)
     texts = id_and_text(docs, id_col, text_col).join(F.broadcast(rated), id_col)
 

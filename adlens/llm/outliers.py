@@ -22,10 +22,10 @@ WINDOW = 8
 
 # The compared statistics, on scales on which usual texts vary evenly.
 STATISTICS = {
-    "word_length": F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)),
-    "symbols": F.log1p(20 * F.col("n_symbols") / (F.col("word_chars") + 1)),
-    "duplicate_lines": F.log1p(10 * F.col("n_dup_lines") / (F.col("n_words") + 1)),
-    "repeated_words": F.log1p(10 * F.col("n_repeat_words") / (F.col("n_words") + 1)),
+    "word_length": "ln((word_chars + 1) / (n_words + 1))",
+    "symbols": "ln(1 + 20 * n_symbols / (word_chars + 1))",
+    "duplicate_lines": "ln(1 + 10 * n_dup_lines / (n_words + 1))",
+    "repeated_words": "ln(1 + 10 * n_repeat_words / (n_words + 1))",
 }
 # The least deviation of each that counts as usual, so that rare small ones reject no text.
 LEAST_SPREAD = 0.1
@@ -164,7 +164,8 @@ def judged_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     names = list(STATISTICS)
     counts = stored(text_statistics(docs, id_col, text_col, lang_col, source_col), "statistics")
-    rows = counts.withColumn("base_failed", broken_rule()).withColumns(STATISTICS)
+    rows = counts.withColumn("base_failed", broken_rule()).withColumns(
+        {name: F.expr(value) for name, value in STATISTICS.items()})
     usual = rows.where("not base_failed").select(*KEYS, *names)
     measured = median_distances(usual, names)
     for _ in range(ROUNDS):

@@ -17,7 +17,7 @@ from adlens.llm import (archives, bpe, common, grading, hamming_search, licenses
                         packing, pii)
 
 # Grades of a rated text: 0 for a toxic one, 1 for other poor ones, 2 for good ones.
-GRADE = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+GRADE = "CASE WHEN toxic = 1 THEN 0 ELSE 1 + quality END"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
