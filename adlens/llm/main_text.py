@@ -9,6 +9,7 @@ children have the largest sum of densities is its core.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -36,6 +37,7 @@ HINTS = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
 WRAPPER = re.compile(r"(?:has|with|no|is)[-_]")
 HEADINGS = frozenset("h1 h2 h3".split())
 WHOLE = frozenset(("article", "main"))
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 
 
 class Page(HTMLParser):
@@ -50,6 +52,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.ends = ["body"], [0], [1]
         self.pieces: list[tuple[int, str | None]] = []
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
         self.dropping = 0  # depth of ``open`` at which a part left out began
         self.feed(html)
         self.close()
@@ -59,6 +62,7 @@ class Page(HTMLParser):
         """Close the elements at and beyond a depth."""
         for node in self.open[depth:]:
             self.ends[node] = len(self.tags)
+            self.open_tags[self.tags[node]] -= 1
             if self.tags[node] not in INLINE:
                 self.pieces.append((self.parents[node], None))
         del self.open[depth:]
@@ -71,7 +75,7 @@ class Page(HTMLParser):
             return True
         if tag in ("html", "body", *WHOLE):
             return False
-        inside = any(self.tags[node] in WHOLE for node in self.open)
+        inside = any(self.open_tags[whole] for whole in WHOLE)
         if tag == "header":
             return not inside
         for key, value in attrs:
@@ -103,6 +107,7 @@ class Page(HTMLParser):
             self.pieces.append((self.open[-1], None))
         if tag not in VOID:
             self.open.append(node)
+            self.open_tags[tag] += 1
             if not self.dropping and self.unwanted(tag, attrs):
                 self.dropping = len(self.open) - 1
 
@@ -111,6 +116,8 @@ class Page(HTMLParser):
 
     def end_open(self, kinds: set[str], holders: frozenset[str]) -> None:
         """Close the innermost open element of some kinds, unless a holder stands before it."""
+        if not any(self.open_tags[kind] for kind in kinds):
+            return None
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in kinds:
@@ -124,6 +131,15 @@ class Page(HTMLParser):
             # An inline end tag never closes a block, and no stray one leaves its holder.
             self.end_open({tag}, HOLDERS if tag in INLINE or tag in CLOSES or tag == "p" else frozenset())
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """End of the comment at ``i``; one that is never closed takes the rest of the page, as in browsers."""
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` begins a comment that the next ``>`` ends, as in browsers."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not self.dropping:
             self.pieces.append((self.open[-1], data))
