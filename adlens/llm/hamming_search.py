@@ -58,7 +58,7 @@ def learn_codes(sample: np.ndarray, k: int, turns: int = TURNS) -> Codes:
     nearest.  In a larger table the nearest are nearer, so it holds there too.
     """
     centre = sample.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov(sample - centre, rowvar=False).reshape(sample.shape[1], -1))
+    _, axes = np.linalg.eigh(np.cov(sample - centre, rowvar=False, bias=True).reshape(sample.shape[1], -1))
     projected = (sample - centre) @ axes
     turn, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(axes.shape[1],) * 2))
     for _ in range(turns):
