@@ -49,7 +49,7 @@ def name_token(name: str | Column, offset: int, delimiter: str = "_") -> Column:
 
 def token_count(name: str | Column, delimiter: str = "_") -> Column:
     """Number of tokens of a delimited name, 0 for a null name."""
-    return F.coalesce(F.size(name_tokens(name, delimiter)), F.lit(0))
+    return F.coalesce(F.array_size(name_tokens(name, delimiter)), F.lit(0))
 
 
 def starts_with_any(text: str | Column, prefixes: tuple[str, ...]) -> Column:

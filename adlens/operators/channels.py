@@ -61,16 +61,17 @@ def media_touches(t: Tables, study: Study) -> DataFrame:
 
 
 def conversion_paths(t: Tables, study: Study) -> DataFrame:
-    """Touches up to each user's first conversion, with ``converted`` per user."""
+    """Touches up to each user's first conversion after a touch, with ``converted`` per user."""
     touches = media_touches(t, study)
+    first_touch = touches.groupBy("user_id").agg(F.min("event_time").alias("first_touch"))
     first_conv = (
-        with_roles(t.activities, t, study).where(F.col("is_conversion"))
+        with_roles(t.activities, t, study).where(F.col("is_conversion")).join(first_touch, "user_id")
+        .where(F.col("event_time") > F.col("first_touch"))
         .groupBy("user_id").agg(F.min("event_time").alias("first_conversion"))
     )
-    first_touch = touches.groupBy("user_id").agg(F.min("event_time").alias("first_touch"))
     users = first_touch.join(first_conv, "user_id", "left").select(
         "user_id",
-        F.coalesce(F.col("first_conversion") > F.col("first_touch"), F.lit(False)).alias("converted"),
+        F.col("first_conversion").isNotNull().alias("converted"),
         F.col("first_conversion"),
     )
     rows = touches.join(users, "user_id", "inner")

@@ -58,16 +58,16 @@ def _media(log: DataFrame, study: Study) -> DataFrame:
     return in_scope(log, study).where(identified("user_id", study.anonymous_user))
 
 
-def search_click_touches(t: Tables, study: Study) -> DataFrame:
+def search_click_touches(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clicks in paid-search campaigns, labelled with the keyword's ad group."""
     search = campaign_classes(t, study).where("is_search").select("campaign_id")
     clicks = _media(t.clicks, study).join(search, "campaign_id", "left_semi")
     kw = t.keywords.select("keyword_id", "ad_group")
     out = clicks.join(kw, "keyword_id", "left")
-    return out.select("user_id", F.concat(F.lit("[S]"), F.col("ad_group")).alias("activity"), "event_time")
+    return out.select("user_id", F.concat(F.lit("[S]"), F.col("ad_group")).alias("activity"), "event_time", *keep)
 
 
-def _display_touches(log: DataFrame, t: Tables, study: Study, prefix: str) -> DataFrame:
+def _display_touches(log: DataFrame, t: Tables, study: Study, prefix: str, keep: tuple[str, ...]) -> DataFrame:
     tax = study.taxonomy
     classes = campaign_classes(t, study).select("campaign_id", "is_search", "tier")
     rows = (
@@ -85,17 +85,17 @@ def _display_touches(log: DataFrame, t: Tables, study: Study, prefix: str) -> Da
         F.lit("|"),
         name_token("placement", tax.partner, tax.delimiter),
     )
-    return rows.select("user_id", label.alias("activity"), "event_time")
+    return rows.select("user_id", label.alias("activity"), "event_time", *keep)
 
 
-def display_click_touches(t: Tables, study: Study) -> DataFrame:
+def display_click_touches(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-search clicks labelled ``[DClk]tier|product|partner``; null when the name is short."""
-    return _display_touches(t.clicks, t, study, "[DClk]")
+    return _display_touches(t.clicks, t, study, "[DClk]", keep)
 
 
-def display_impression_touches(t: Tables, study: Study) -> DataFrame:
+def display_impression_touches(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-search impressions labelled ``[DImp]tier|product|partner``."""
-    return _display_touches(t.impressions, t, study, "[DImp]")
+    return _display_touches(t.impressions, t, study, "[DImp]", keep)
 
 
 def exposed_users(t: Tables, study: Study) -> DataFrame:
@@ -107,22 +107,29 @@ def exposed_users(t: Tables, study: Study) -> DataFrame:
     return users[0].unionByName(users[1]).distinct()
 
 
-def site_activity_steps(t: Tables, study: Study, exposed: DataFrame | None = None) -> DataFrame:
+def labelled_activities(activities: DataFrame, t: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Activities of any users, labelled ``[A]<tag> | <custom variable>``."""
+    names = t.activity_names.select("activity_id", F.col("activity").alias("tag"))
+    out = activities.join(names, "activity_id", "left")
+    label = F.concat(F.lit("[A]"), F.col("tag"), F.lit(" | "), F.coalesce(F.col("custom_var"), F.lit("")))
+    return out.select("user_id", label.alias("activity"), "event_time", *keep)
+
+
+def site_activity_steps(t: Tables, study: Study, exposed: DataFrame | None = None,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Activities of exposed users, labelled ``[A]<tag> | <custom variable>``."""
     exposed = exposed_users(t, study) if exposed is None else exposed
     acts = dated(t.activities, study).join(exposed, "user_id", "left_semi")
-    names = t.activity_names.select("activity_id", F.col("activity").alias("tag"))
-    out = acts.join(names, "activity_id", "left")
-    label = F.concat(F.lit("[A]"), F.col("tag"), F.lit(" | "), F.coalesce(F.col("custom_var"), F.lit("")))
-    return out.select("user_id", label.alias("activity"), "event_time")
+    return labelled_activities(acts, t, keep)
 
 
 # --- per-user flags ---------------------------------------------------------------
 
-def _flag_aggregates(t: Tables, study: Study) -> DataFrame:
+def flag_aggregates(t: Tables, study: Study, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """What a user's flags follow from; parts over different dates combine by :func:`combined_flags`."""
     acts = with_roles(dated(t.activities, study), t, study).where(F.col("user_id").isNotNull())
     sec = whole_seconds("event_time")
-    return acts.groupBy("user_id").agg(
+    return acts.groupBy(*by).agg(
         F.max(F.col("is_login")).alias("has_login"),
         F.max(F.col("is_approval")).alias("has_approval"),
         F.min(F.when(F.col("is_login"), sec)).alias("first_login"),
@@ -136,15 +143,25 @@ def _ecm() -> F.Column:
     return (F.col("has_login") & (~F.col("has_approval") | logged_in_first)).cast("long")
 
 
+def combined_flags(parts: DataFrame) -> DataFrame:
+    """Per user, ``ecm`` and ``convertors`` as 1/0 from the parts of ``flag_aggregates``."""
+    ends = {"first_login": F.min}
+    names = ("has_login", "has_approval", "first_login", "last_approval", "has_conversion")
+    return _flags(parts.groupBy("user_id").agg(*[ends.get(c, F.max)(c).alias(c) for c in names]))
+
+
 def user_flags(t: Tables, study: Study) -> DataFrame:
     """Per user with any activity: ``ecm`` and ``convertors`` as 1/0."""
-    agg = _flag_aggregates(t, study)
+    return _flags(flag_aggregates(t, study))
+
+
+def _flags(agg: DataFrame) -> DataFrame:
     return agg.select("user_id", _ecm().alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"))
 
 
 def existing_customer_flag(t: Tables, study: Study) -> DataFrame:
     """Per user with a login or approval tag: 1 if an existing customer, else 0."""
-    agg = _flag_aggregates(t, study).where(F.col("has_login") | F.col("has_approval"))
+    agg = flag_aggregates(t, study).where(F.col("has_login") | F.col("has_approval"))
     return agg.select("user_id", _ecm().alias("ecm"))
 
 
@@ -155,13 +172,13 @@ def converter_flag(t: Tables, study: Study) -> DataFrame:
 
 # --- the report ---------------------------------------------------------------------
 
-def journey_steps(t: Tables, study: Study) -> DataFrame:
+def journey_steps(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
     """The four labelled branches as one bag of (user_id, activity, event_time)."""
     parts = [
-        search_click_touches(t, study),
-        display_click_touches(t, study),
-        display_impression_touches(t, study),
-        site_activity_steps(t, study),
+        search_click_touches(t, study, keep),
+        display_click_touches(t, study, keep),
+        display_impression_touches(t, study, keep),
+        site_activity_steps(t, study, keep=keep),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -175,9 +192,9 @@ def with_flags(steps: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def journey_report(t: Tables, study: Study) -> DataFrame:
+def journey_report(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every labelled step of exposed users with the users' two flags."""
-    return with_flags(journey_steps(t, study), user_flags(t, study))
+    return with_flags(journey_steps(t, study, keep), user_flags(t, study))
 
 
 # --- paths built from the report -------------------------------------------------------
@@ -357,3 +374,25 @@ def channel_mix_conversion(t: Tables, study: Study) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("users"), F.count("converter").alias("converters"))
     return out.withColumn("rate", F.col("converters") / F.col("users"))
 
+
+def path_to_conversion_top(t: Tables, study: Study, k: int = 100) -> DataFrame:
+    """The ``k`` most common media paths that end in an on-site conversion.
+
+    A user's path holds their media steps before their first conversion after
+    the first of those steps.  Earlier conversions neither count nor exclude
+    the user.  ``share`` is the path's part of all users with a path; ties go to
+    the path that sorts first.
+    """
+    media = reduce(DataFrame.unionByName, [
+        f(t, study) for f in (search_click_touches, display_click_touches, display_impression_touches)])
+    first = media.groupBy("user_id").agg(F.min("event_time").alias("first_step"))
+    conversions = with_roles(dated(t.activities, study), t, study).where("is_conversion").join(first, "user_id")
+    ends = conversions.where(F.col("event_time") > F.col("first_step")).groupBy("user_id").agg(
+        F.min("event_time").alias("conversion_time"))
+    steps = media.join(ends, "user_id").where(F.col("event_time") < F.col("conversion_time"))
+    paths = user_paths(with_flags(steps.select(*JOURNEY_COLUMNS), user_flags(t, study)))
+    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("users"), F.sum("ecm").alias("existing_customers"))
+    top = counts.orderBy(F.desc("users"), "path").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("users"), "path")).cast("long")  # over k rows
+    return top.select(rank.alias("rank"), "path", "users", "existing_customers",
+                      (F.col("users") / F.lit(ends.count())).alias("share"))

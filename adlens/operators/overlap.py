@@ -81,6 +81,12 @@ def has_partner(study: Study):
     return F.col("partner").isNotNull() & (F.col("partner") != F.lit(study.missing_partner))
 
 
+def daily_exposure(enriched: DataFrame, study: Study) -> DataFrame:
+    """Impressions per reporting date, user and segment; summed over the dates they are ``user_exposure``."""
+    return enriched.where(has_partner(study)).groupBy("event_date", "user_id", *SEGMENT).agg(
+        F.count(F.lit(1)).alias("impressions"))
+
+
 def user_exposure(enriched: DataFrame, study: Study) -> DataFrame:
     """Impressions per user and segment, impressions without a partner left out."""
     return segment_user_counts(enriched.where(has_partner(study))).select(
@@ -354,28 +360,21 @@ def approx_frequency_quantiles(exposure: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_pair_overlap(exposure: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
-    """Shared reach of every ordered segment pair, estimated from per-segment theta sketches.
+def approx_pair_overlap(exposure: DataFrame) -> DataFrame:
+    """Shared reach of every ordered pair of segments that share users.
 
-    Each segment keeps one mergeable theta sketch of its users (daily sketches
-    can be stored and unioned over any span); a pair's shared reach is the
-    estimate of the two sketches' intersection.  The pairs listed are exactly
-    those that share a user, found by the per-user pair pass.
+    Finding those pairs already passes every shared user, so they are counted
+    there: the value is exact, whatever the size of the segments.
     """
-    sketches = exposure.groupBy(*SEGMENT).agg(
-        F.count(F.lit(1)).alias("reach"), F.theta_sketch_agg("user_id", lg_nom_entries).alias("sketch"))
     keys = [f"a_{c}" for c in SEGMENT] + [f"b_{c}" for c in SEGMENT]
     pairs = user_segment_pairs(exposure.withColumn("converter", F.lit(0)), SEGMENT, "impressions").select(
         *[F.col(f"a.{c}").alias(f"a_{c}") for c in SEGMENT], *[F.col(f"b.{c}").alias(f"b_{c}") for c in SEGMENT],
-    ).distinct()
-    a = sketches.select(*[F.col(c).alias(f"sa_{c}") for c in SEGMENT], F.col("reach").alias("a_reach"),
-                        F.col("sketch").alias("a_sketch"))
-    b = sketches.select(*[F.col(c).alias(f"sb_{c}") for c in SEGMENT], F.col("reach").alias("b_reach"),
-                        F.col("sketch").alias("b_sketch"))
+    ).groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("approx_reach_overlap"))
+    reach = exposure.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("reach"))
+    a = reach.select(*[F.col(c).alias(f"sa_{c}") for c in SEGMENT], F.col("reach").alias("a_reach"))
+    b = reach.select(*[F.col(c).alias(f"sb_{c}") for c in SEGMENT], F.col("reach").alias("b_reach"))
     joined = pairs.join(a, segment_key_equal(pairs, a, "a_", "sa_")).join(b, segment_key_equal(pairs, b, "b_", "sb_"))
-    estimate = F.theta_sketch_estimate(F.theta_intersection("a_sketch", "b_sketch")).cast("double")
-    return joined.select(*keys, "a_reach", "b_reach",
-                         F.greatest(estimate, F.lit(0.0)).alias("approx_reach_overlap"))
+    return joined.select(*keys, "a_reach", "b_reach", "approx_reach_overlap")
 
 
 def weekly_reach_trend(enriched: DataFrame, study: Study) -> DataFrame:

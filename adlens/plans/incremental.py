@@ -8,37 +8,37 @@
   row once.  Only the partitions of the delivered dates are read, merged and
   rewritten; merging the same delivery again is a no-op.
 * :func:`upsert_exposure` and :func:`refresh_journey` keep derived tables
-  current date by date.  Each merge writes a new snapshot folder and then a
-  small commit record naming it and the dates it covers; readers use the
-  latest commit, so a merge interrupted before its commit is invisible and is
-  simply redone, and dates already committed are skipped.
+  current date by date.  What a reporting date contributes is stored as that
+  date's partition, and a small commit record then lists each date with the
+  rows it was made from.  A merge stopped before its commit is redone; a date to
+  which rows were added later is made again, and all others are skipped.  No
+  merge reads the logs of another date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, MapType, StringType, StructField, StructType
 
 from adlens.config import Study
 from adlens.functions.columns import identified
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
-from adlens.plans.storage import replace_partitions
+from adlens.operators.common import dated, in_scope
+from adlens.plans.storage import read_stored, replace_partitions
 from adlens.sources import schemas
 from adlens.sources.tables import Tables, read_named
 
 COMMIT_SCHEMA = StructType([
     StructField("version", LongType()),
-    StructField("path", StringType()),
-    StructField("dates", ArrayType(StringType())),
-    StructField("batches", ArrayType(StringType())),
+    StructField("dates", MapType(StringType(), LongType())),
 ])
 
 
@@ -71,140 +71,117 @@ def merge_distinct(batch: DataFrame, target: str, partition: str = "event_date")
     """
     spark = batch.sparkSession
     dates = batch.select(partition).distinct()
-    try:
-        current = spark.read.schema(batch.schema).parquet(target)
+    current = read_stored(spark, target, batch.schema)
+    merged = batch
+    if current is not None:
         existing = current.join(dates, current[partition].eqNullSafe(dates[partition]), "left_semi")
         merged = existing.select(*batch.columns).unionByName(batch)
-    except AnalysisException:
-        merged = batch
     stable = merged.distinct().checkpoint()
     replace_partitions(stable, target, [partition])
 
 
-# --- committed snapshots ------------------------------------------------------------------
+# --- committed dates ---------------------------------------------------------------------
 
-def _commits(spark: SparkSession, root: str) -> list:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").orderBy("version").collect()
-    except AnalysisException:
-        return []
+def committed_dates(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
+    """The latest commit: its version, and each merged date with the log rows it was made from."""
+    commits = read_stored(spark, f"{root}/_log/*", COMMIT_SCHEMA, "json")
+    last = commits and commits.orderBy(F.desc("version")).first()
+    return (last["version"], last["dates"]) if last else (0, {})
 
 
-def _commit(spark: SparkSession, root: str, version: int, path: str, dates: list[str],
-            batches: list[str]) -> None:
-    row = [(version, path, sorted(set(dates)), sorted(set(batches)))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/_commits/v={version:08d}")
+def _commit(spark: SparkSession, root: str, version: int, dates: dict[str, int]) -> None:
+    """Record merged dates.  Each attempt has a folder of its own, so one left by a stop is no obstacle."""
+    spark.createDataFrame([(version, dates)], COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/_log/{uuid.uuid4().hex}")
 
 
-def latest_commit(spark: SparkSession, root: str):
-    commits = _commits(spark, root)
-    return commits[-1] if commits else None
+def _merge_dates(logs: list[DataFrame], dates: list, root: str, parts: Callable[[Column], dict[str, DataFrame]]) -> None:
+    """Store ``parts`` of those dates that are new or have other row counts than when they were merged.
 
-
-def _iso(d) -> str:
-    return d.isoformat() if isinstance(d, (dt.date, dt.datetime)) else str(d)
+    ``parts`` gets the condition that selects the dates and returns the tables to
+    store, each with an ``event_date``; a date's partition is replaced as a whole.
+    """
+    spark = logs[0].sparkSession
+    version, done = committed_dates(spark, root)
+    chosen = F.col("event_date").isin(list(dates))
+    days = reduce(DataFrame.unionByName, [log.where(chosen).select("event_date") for log in logs])
+    rows = {r["event_date"].isoformat(): r["count"] for r in days.groupBy("event_date").count().collect()}
+    changed = [day for day, n in rows.items() if done.get(day) != n]
+    if changed:
+        for name, part in parts(F.col("event_date").isin([dt.date.fromisoformat(d) for d in changed])).items():
+            replace_partitions(part, f"{root}/{name}", ["event_date"])
+        _commit(spark, root, version + 1, done | {day: rows[day] for day in changed})
+
+
+def _committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The stored part of all committed dates."""
+    full = StructType([*schema.fields, StructField("event_date", DateType())])
+    stored = read_stored(spark, f"{root}/{name}", full)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    _, done = committed_dates(spark, root)
+    return stored.where(F.col("event_date").isin([dt.date.fromisoformat(d) for d in done])).drop("event_date")
 
 
 # --- per-user exposure upsert -----------------------------------------------------------
 
 EXPOSURE_KEYS = ["user_id", *ov.SEGMENT]
+EXPOSURE = StructType([*(StructField(c, StringType()) for c in EXPOSURE_KEYS), StructField("impressions", LongType())])
 
 
 def upsert_exposure(t: Tables, study: Study, dates: list, root: str) -> None:
-    """Add the impressions of ``dates`` to the stored per-user segment counts.
+    """Merge the impressions of ``dates`` into the stored per-user segment counts."""
+    def parts(chosen: Column) -> dict[str, DataFrame]:
+        day = replace(t, impressions=t.impressions.where(chosen))
+        return {"exposure": ov.daily_exposure(ov.enriched_impressions(day, study), study)}
 
-    Dates already committed are skipped, so re-merging a date changes
-    nothing.  The new snapshot is the previous one plus the dates' counts,
-    summed per key (existing rows grow, new keys are inserted).
-    """
-    spark = t.impressions.sparkSession
-    last = latest_commit(spark, root)
-    done = set(last["dates"]) if last else set()
-    todo = sorted({_iso(d) for d in dates} - done)
-    if not todo:
-        return
-    day = t.impressions.where(F.col("event_date").isin([dt.date.fromisoformat(d) for d in todo]))
-    delta = ov.user_exposure(ov.enriched_impressions(replace(t, impressions=day), study), study)
-    if last:
-        delta = spark.read.parquet(last["path"]).select(*EXPOSURE_KEYS, "impressions").unionByName(delta)
-    merged = delta.groupBy(*EXPOSURE_KEYS).agg(F.sum("impressions").cast("long").alias("impressions"))
-    version = (last["version"] if last else 0) + 1
-    path = f"{root}/snapshots/v={version:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(path)
-    _commit(spark, root, version, path, sorted(done | set(todo)), [])
+    _merge_dates([t.impressions], dates, root, parts)
 
 
 def current_exposure(spark: SparkSession, root: str) -> DataFrame:
-    last = latest_commit(spark, root)
-    if not last:
-        empty = StructType([StructField(c, StringType()) for c in EXPOSURE_KEYS]
-                           + [StructField("impressions", LongType())])
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(last["path"]).select(*EXPOSURE_KEYS, "impressions")
+    """Impressions per user and segment over all merged dates."""
+    return _committed(spark, root, "exposure", EXPOSURE).groupBy(*EXPOSURE_KEYS).agg(
+        F.sum("impressions").alias("impressions"))
 
 
 # --- incremental journey -----------------------------------------------------------------
 
-def _exposed_through(t: Tables, study: Study, cond) -> DataFrame:
-    logs = [t.impressions, t.clicks]
-    users = [
-        log.where(F.col("advertiser_id").isin(list(study.advertiser_ids)) & cond
-                  & identified("user_id", study.anonymous_user)).select("user_id").distinct()
-        for log in logs
-    ]
-    return users[0].unionByName(users[1]).distinct()
+STEPS = StructType([StructField("user_id", StringType()), StructField("activity", StringType()),
+                    StructField("event_time", schemas.TS)])
+FLAG_PARTS = StructType([
+    StructField("user_id", StringType()), StructField("has_login", BooleanType()),
+    StructField("has_approval", BooleanType()), StructField("first_login", LongType()),
+    StructField("last_approval", LongType()), StructField("has_conversion", BooleanType()),
+])
 
 
 def refresh_journey(t: Tables, study: Study, dates: list, root: str) -> None:
-    """Append the journey rows that ``dates`` bring and refresh every user's flags.
-
-    Dates are processed in ascending order.  A batch adds its own media rows,
-    its activities of users exposed by its last date, and the earlier
-    activities of users it exposes for the first time.  The steps of a batch
-    are one partition (``load_date``), overwritten if the batch is redone; the
-    flags are recomputed from all activities up to the batch's last date and
-    stored as a snapshot.  Dates already committed are skipped.
+    """Store the journey rows, exposed users and flag parts that ``dates`` bring.
+
+    Activities of users not exposed yet are stored too: they join the journey
+    once an ad reaches the user, on whatever date that is delivered.
     """
-    spark = t.impressions.sparkSession
-    last = latest_commit(spark, root)
-    done = set(last["dates"]) if last else set()
-    todo = sorted({_iso(d) for d in dates} - done)
-    if not todo:
-        return
-    lo, hi = dt.date.fromisoformat(todo[0]), dt.date.fromisoformat(todo[-1])
-    in_batch = F.col("event_date").isin([dt.date.fromisoformat(d) for d in todo])
-    date = F.col("event_date")
-    now = _exposed_through(t, study, date <= F.lit(hi))
-    before = _exposed_through(t, study, date < F.lit(lo))
-    newly = now.join(before, "user_id", "left_anti")
-    batch_logs = replace(t, impressions=t.impressions.where(in_batch), clicks=t.clicks.where(in_batch))
-    media = reduce(DataFrame.unionByName, [
-        jr.search_click_touches(batch_logs, study),
-        jr.display_click_touches(batch_logs, study),
-        jr.display_impression_touches(batch_logs, study),
-    ])
-    acts_now = jr.site_activity_steps(replace(t, activities=t.activities.where(in_batch)), study, exposed=now)
-    acts_back = jr.site_activity_steps(replace(t, activities=t.activities.where(date < F.lit(lo))), study,
-                                       exposed=newly)
-    steps = reduce(DataFrame.unionByName, [media, acts_now, acts_back]).withColumn("load_date", F.lit(todo[0]))
-    replace_partitions(steps, f"{root}/steps", ["load_date"])
-    flags = jr.user_flags(replace(t, activities=t.activities.where(date <= F.lit(hi))), study)
-    version = (last["version"] if last else 0) + 1
-    path = f"{root}/flags/v={version:08d}-{uuid.uuid4().hex[:8]}"
-    flags.write.parquet(path)
-    batches = (list(last["batches"]) if last else []) + [todo[0]]
-    _commit(spark, root, version, path, sorted(done | set(todo)), batches)
+    def parts(chosen: Column) -> dict[str, DataFrame]:
+        day = replace(t, impressions=t.impressions.where(chosen), clicks=t.clicks.where(chosen),
+                      activities=t.activities.where(chosen))
+        keep = ("event_date",)
+        known = dated(day.activities, study).where(identified("user_id", study.anonymous_user))
+        exposed = [in_scope(log, study).where(identified("user_id", study.anonymous_user))
+                   .select("user_id", "event_date").distinct() for log in (day.impressions, day.clicks)]
+        return {
+            "media": reduce(DataFrame.unionByName, [
+                jr.search_click_touches(day, study, keep), jr.display_click_touches(day, study, keep),
+                jr.display_impression_touches(day, study, keep)]),
+            "activities": jr.labelled_activities(known, day, keep),
+            "exposed": exposed[0].unionByName(exposed[1]).distinct(),
+            "flags": jr.flag_aggregates(day, study, ("user_id", "event_date")),
+        }
+
+    _merge_dates([t.impressions, t.clicks, t.activities], dates, root, parts)
 
 
 def current_journey(spark: SparkSession, root: str) -> DataFrame:
-    """The stored journey: committed steps with the latest committed flags."""
-    last = latest_commit(spark, root)
-    if not last:
-        empty = StructType([StructField("user_id", StringType()), StructField("activity", StringType()),
-                            StructField("event_time", schemas.TS), StructField("ecm", LongType()),
-                            StructField("convertors", LongType())])
-        return spark.createDataFrame([], empty)
-    steps = spark.read.parquet(f"{root}/steps").where(F.col("load_date").cast("string").isin(list(last["batches"])))
-    flags = spark.read.parquet(last["path"])
-    return jr.with_flags(steps.select(*jr.JOURNEY_COLUMNS), flags)
+    """The journey over all merged dates, each row with its user's flags over all of them."""
+    exposed = _committed(spark, root, "exposed", StructType(STEPS.fields[:1])).distinct()
+    activities = _committed(spark, root, "activities", STEPS).join(exposed, "user_id", "left_semi")
+    flags = jr.combined_flags(_committed(spark, root, "flags", FLAG_PARTS))
+    return jr.with_flags(_committed(spark, root, "media", STEPS).unionByName(activities), flags)

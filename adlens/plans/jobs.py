@@ -73,7 +73,7 @@ def overlap_report(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY
     """Compute the overlap report and store it as a table, replacing any earlier run."""
     t = load_tables(spark, data_dir)
     report = ov.overlap_report(t, study)
-    return replace_table(report, table_location(spark, "overlap_report", out))
+    return replace_table(report, table_location(spark, f"overlap_report/{_source_key(data_dir, study)}", out))
 
 
 def partner_overlap_matrix(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
@@ -129,20 +129,20 @@ site_activity_steps = _journey_job(jr.site_activity_steps)
 existing_customer_flag = _journey_job(jr.existing_customer_flag)
 converter_flag = _journey_job(jr.converter_flag)
 channel_mix_conversion = _journey_job(jr.channel_mix_conversion)
+path_to_conversion_top = _journey_job(jr.path_to_conversion_top)
 
 
 def journey_report(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                    out: str | None = None) -> DataFrame:
     """Compute the journey and store it partitioned by reporting date, replacing earlier runs.
 
-    The stored table keeps ``event_date`` (the UTC date of the step) as its
+    The stored table keeps ``event_date``, the log's reporting date, as its
     partition column; the returned DataFrame has the report's five columns.
     """
     t = load_tables(spark, data_dir)
-    journey = jr.journey_report(t, study)
     stored = replace_table(
-        journey.withColumn("event_date", F.to_date("event_time")),
-        table_location(spark, "journey_report", out),
+        jr.journey_report(t, study, keep=("event_date",)),
+        table_location(spark, f"journey_report/{_source_key(data_dir, study)}", out),
         partition_by=["event_date"],
     )
     return stored.select(*jr.JOURNEY_COLUMNS, "ecm", "convertors")
@@ -205,7 +205,7 @@ def displaced_attribution(spark: SparkSession, data_dir: str, study: Study = BAN
     """Run the displaced-attribution audit and store it, replacing any earlier run."""
     _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
     result = at.displaced_attribution_windowed(conversions, interactions, study)
-    return replace_table(result, table_location(spark, "displaced_attribution", out))
+    return replace_table(result, table_location(spark, f"displaced_attribution/{_source_key(data_dir, study)}", out))
 
 
 def displaced_attribution_summary(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
@@ -288,9 +288,9 @@ converter_propensity_model = _stored_features_job(md.converter_propensity_model)
 
 # --- loading and incremental maintenance -----------------------------------------------
 
-def _source_key(data_dir: str) -> str:
-    """A short stable name for an input folder, so state of different inputs never mixes."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _source_key(data_dir: str, study: Study) -> str:
+    """A short stable name for an input folder and a study, so what different ones store never mixes."""
+    return hashlib.sha1(f"{data_dir.rstrip('/')} {study}".encode()).hexdigest()[:12]
 
 
 def _dates(*logs: DataFrame) -> list:
@@ -306,14 +306,14 @@ def _chunks(items: list, size: int) -> list[list]:
 def event_log_load(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                    out: str | None = None) -> DataFrame:
     """Load the three exports into date-partitioned tables; rows loaded per log and date."""
-    root = table_location(spark, f"event_logs/{_source_key(data_dir)}", out)
+    root = table_location(spark, f"event_logs/{_source_key(data_dir, study)}", out)
     return inc.load_event_logs(spark, data_dir, root)
 
 
 def impression_dedup_merge(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                            out: str | None = None, deliveries: int = 3) -> DataFrame:
     """Merge the impression export, delivered as consecutive date ranges, into a distinct-row table."""
-    root = table_location(spark, f"impressions_distinct/{_source_key(data_dir)}", out)
+    root = table_location(spark, f"impressions_distinct/{_source_key(data_dir, study)}", out)
     imps = read_named(spark, data_dir, "ad_impressions")
     dates = _dates(imps)
     size = max(1, -(-len(dates) // deliveries))
@@ -325,7 +325,7 @@ def impression_dedup_merge(spark: SparkSession, data_dir: str, study: Study = BA
 def user_exposure_upsert(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                          out: str | None = None, dates_per_merge: int = 14) -> DataFrame:
     """Merge the impressions into the stored per-user segment counts, a few dates per merge."""
-    root = table_location(spark, f"user_exposure/{_source_key(data_dir)}", out)
+    root = table_location(spark, f"user_exposure/{_source_key(data_dir, study)}", out)
     t = load_tables(spark, data_dir)
     for chunk in _chunks(_dates(t.impressions), dates_per_merge):
         inc.upsert_exposure(t, study, chunk, root)
@@ -335,7 +335,7 @@ def user_exposure_upsert(spark: SparkSession, data_dir: str, study: Study = BANK
 def journey_incremental_refresh(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                                 out: str | None = None, dates_per_batch: int = 14) -> DataFrame:
     """Build the stored journey date by date, refreshing flags as activities arrive."""
-    root = table_location(spark, f"journey/{_source_key(data_dir)}", out)
+    root = table_location(spark, f"journey/{_source_key(data_dir, study)}", out)
     t = load_tables(spark, data_dir)
     for chunk in _chunks(_dates(t.impressions, t.clicks, t.activities), dates_per_batch):
         inc.refresh_journey(t, study, chunk, root)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,3 +61,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType, format: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was stored there yet; any other failure is raised."""
+    try:
+        return spark.read.format(format).schema(schema).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

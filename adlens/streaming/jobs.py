@@ -103,7 +103,7 @@ def streaming_daily_delivery(spark: SparkSession, data_dir: str, study: Study =
     rows land in their own reporting date and the user count stays exact.
     """
     key = ["event_date", "advertiser_id", "campaign_id"]
-    home = stream_home(spark, "daily_delivery", table_path(data_dir, "ad_impressions"), out)
+    home = stream_home(spark, "daily_delivery", table_path(data_dir, "ad_impressions"), out, study)
     stream = read_log_stream(spark, data_dir, "ad_impressions")
 
     def counts(b: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def streaming_heavy_cookie_alerts(spark: SparkSession, data_dir: str, study: Stu
     campaigns (bounded by the campaign dimension) in the state store; updated
     rows of each micro-batch are stored and the latest row per key is read.
     """
-    home = stream_home(spark, "heavy_cookie_alerts", table_path(data_dir, "ad_impressions"), out)
+    home = stream_home(spark, "heavy_cookie_alerts", table_path(data_dir, "ad_impressions"), out, study)
     agg = (
         read_log_stream(spark, data_dir, "ad_impressions")
         .where(F.col("user_id").isNotNull())
@@ -154,7 +154,7 @@ def streaming_heavy_cookie_alerts(spark: SparkSession, data_dir: str, study: Stu
         .start()
     )
     run_available(q)
-    latest = _latest(spark.read.parquet(f"{home}/updates"), ["user_id", "event_date"],
+    latest = _latest(read_partials(spark, home, "updates", agg.schema), ["user_id", "event_date"],
                      ["impressions", "campaign_set"])
     return latest.where(F.col("impressions") >= F.lit(threshold)).select(
         "user_id", "event_date", "impressions", F.size("campaign_set").cast("long").alias("campaigns"))
@@ -163,7 +163,7 @@ def streaming_heavy_cookie_alerts(spark: SparkSession, data_dir: str, study: Stu
 def streaming_hourly_clicks(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                             out: str | None = None) -> DataFrame:
     """Clicks per campaign in one-hour event-time windows; late clicks still count."""
-    home = stream_home(spark, "hourly_clicks", table_path(data_dir, "ad_clicks"), out)
+    home = stream_home(spark, "hourly_clicks", table_path(data_dir, "ad_clicks"), out, study)
     agg = (
         read_log_stream(spark, data_dir, "ad_clicks")
         .groupBy(F.window("event_time", "1 hour").alias("w"), "campaign_id")
@@ -178,7 +178,7 @@ def streaming_hourly_clicks(spark: SparkSession, data_dir: str, study: Study = B
         .start()
     )
     run_available(q)
-    return _latest(spark.read.parquet(f"{home}/updates"), ["window_start", "campaign_id"],
+    return _latest(read_partials(spark, home, "updates", agg.schema), ["window_start", "campaign_id"],
                    ["clicks", "search_clicks"])
 
 
@@ -202,7 +202,7 @@ def streaming_user_flags(spark: SparkSession, data_dir: str, study: Study = BANK
     second; each micro-batch upserts the users it changed.
     """
     t = load_tables(spark, data_dir)
-    home = stream_home(spark, "user_flags", table_path(data_dir, "site_activities"), out)
+    home = stream_home(spark, "user_flags", table_path(data_dir, "site_activities"), out, study)
     acts = with_roles(read_log_stream(spark, data_dir, "site_activities"), t, study)
     sec = whole_seconds("event_time")
     agg = acts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
@@ -221,7 +221,7 @@ def streaming_user_flags(spark: SparkSession, data_dir: str, study: Study = BANK
     )
     run_available(q)
     values = ["has_login", "has_approval", "first_login", "last_approval", "has_conversion"]
-    state = _latest(spark.read.parquet(f"{home}/updates"), ["user_id"], values)
+    state = _latest(read_partials(spark, home, "updates", agg.schema), ["user_id"], values)
     first = F.coalesce(F.col("first_login") < F.col("last_approval"), F.lit(False))
     ecm = (F.col("has_login") & (~F.col("has_approval") | first)).cast("long")
     return state.select("user_id", ecm.alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"))
@@ -237,7 +237,7 @@ def streaming_post_view_converters(spark: SparkSession, data_dir: str, study: St
     so an impression arriving after its conversion still counts.
     """
     t = load_tables(spark, data_dir)
-    home = stream_home(spark, "post_view_converters", data_dir, out)
+    home = stream_home(spark, "post_view_converters", data_dir, out, study)
 
     def cells(b: DataFrame) -> DataFrame:
         return ov.exposure_cells(ov.enriched_impressions(replace(t, impressions=b), study), study)
@@ -264,7 +264,7 @@ def streaming_last_touch_attribution(spark: SparkSession, data_dir: str, study:
     been stored, so a touch that arrives after its conversion still counts.
     """
     t = load_tables(spark, data_dir)
-    home = stream_home(spark, "last_touch_attribution", data_dir, out)
+    home = stream_home(spark, "last_touch_attribution", data_dir, out, study)
     empty_imps = spark.createDataFrame([], schemas.IMPRESSIONS)
     empty_clicks = spark.createDataFrame([], schemas.CLICKS)
 

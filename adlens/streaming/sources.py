@@ -22,9 +22,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from adlens.plans.storage import work_dir
+from adlens.config import Study
+from adlens.plans.storage import read_stored, work_dir
 from adlens.sources import schemas
 
 BATCH_COLUMN = "batch_id"
@@ -56,15 +57,16 @@ def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files: in
     return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schemas.EVENT_LOGS[name], max_files)
 
 
-def stream_home(spark: SparkSession, name: str, source: str, out: str | None = None) -> str:
+def stream_home(spark: SparkSession, name: str, source: str, out: str | None = None,
+                study: Study | None = None) -> str:
     """Folder of one streaming job over one source: its checkpoints and its data.
 
-    The folder is keyed by the source, so jobs over different inputs never
-    share progress.
+    The folder is keyed by the source and the study, so jobs over different
+    inputs or with different rules never share progress.
     """
     if out:
         return out.rstrip("/")
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{source} {study}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/adlens/streams/{name}/{key}"
 
 
@@ -104,10 +106,6 @@ def write_partials(stream: DataFrame, reduce_batch, home: str, name: str) -> Str
 
 def read_partials(spark: SparkSession, home: str, name: str, schema: StructType) -> DataFrame:
     """The stored partials of ``write_partials``; empty with ``schema`` when none were written."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql.types import LongType, StructField
-
-    try:
-        return spark.read.parquet(f"{home}/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())]))
+    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    stored = read_stored(spark, f"{home}/{name}", full)
+    return spark.createDataFrame([], full) if stored is None else stored

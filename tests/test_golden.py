@@ -9,6 +9,7 @@ import pytest
 
 from adlens.config import BANK_STUDY as S
 from adlens.operators import attribution as at
+from adlens.operators import channels as ch
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from tests.tables import make_tables, ts
@@ -255,3 +256,33 @@ def test_sessions_and_transitions_across_midnight(spark):
         ("[S]Brand", "[?]"): (1, 1),
         ("(start)", "[S]Brand"): (1, 1),
     }
+
+
+def test_conversions_before_the_first_touch_do_not_end_a_path(spark):
+    def click(u, day):
+        return dict(user_id=u, advertiser_id=ADV, campaign_id="1", placement_id="X", event_time=ts(day), keyword_id=None)
+
+    def conv(u, day):
+        return dict(user_id=u, activity_id=CONV_TAG[0], advertiser_id=ADV, campaign_id="0", event_time=ts(day))
+
+    t = make_tables(
+        spark, clicks=[click("u1", 2), click("u1", 3), click("u1", 5), click("u2", 2), click("u3", 4), click("u4", 4)],
+        activities=[conv("u1", 1), conv("u1", 4), conv("u2", 1), conv("u3", 5)],
+        campaigns=[dict(campaign_id="1", campaign="ATL_Cards", advertiser_id=ADV)], placements=[_placement("X", "PX")],
+        activity_names=TAGS)
+    step = "[DClk]ATL|CARD|PX"
+    top = [tuple(r) for r in jr.path_to_conversion_top(t, S).collect()]
+    assert top == [(1, step, 1, 0, 0.5), (2, f"{step} > {step}", 1, 0, 0.5)]
+    converted = {r.user_id: r.converted for r in ch.conversion_paths(t, S).select("user_id", "converted").distinct().collect()}
+    assert converted == {"u1": True, "u2": False, "u3": True, "u4": False}
+
+
+def test_pair_overlap_is_exact_for_large_segments(spark):
+    def segment(partner, step):
+        return spark.range(0, 20_000, step).selectExpr(
+            "cast(id as string) user_id", "'1' campaign_id", "'C' campaign", f"'{partner}' partner", "'T' tactic",
+            "1L impressions")
+
+    exposure = segment("P", 1).unionByName(segment("Q", 1000))
+    found = {(r.a_partner, r.b_partner): r.approx_reach_overlap for r in ov.approx_pair_overlap(exposure).collect()}
+    assert found == {("P", "P"): 20_000, ("P", "Q"): 20, ("Q", "P"): 20, ("Q", "Q"): 20}

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from dataclasses import replace
+from uuid import uuid4
 
+from pyspark.sql import functions as F
+
+from adlens.config import BANK_STUDY
 from adlens.plans import jobs
+from adlens.sources import schemas
 
 
 def _bag(df):
@@ -29,3 +36,44 @@ def test_incremental_journey_equals_whole_journey(spark, sf0001, tmp_path):
     built = _bag(jobs.journey_incremental_refresh(spark, sf0001, out=str(tmp_path / "j"), dates_per_batch=9))
     whole = _bag(jobs.journey_report(spark, sf0001, out=str(tmp_path / "w")))
     assert built == whole
+
+
+def test_dates_delivered_late_and_in_any_order(spark, sf0001, tmp_path):
+    """A date that grows after it was merged, and one that comes last, count in full."""
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    for name in ("campaign_lookup", "placement_lookup", "keyword_lookup", "activity_lookup"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    # Rows of every third user come in the second delivery, and so does one whole date.
+    late = (F.crc32("user_id") % 3 == 0) | (F.dayofmonth("event_date") == 9)
+    late = F.coalesce(late, F.lit(True))
+    for delivery in (~late, late):
+        for name in schemas.EVENT_LOGS:
+            rows = spark.read.parquet(f"{sf0001}/{name}.parquet").where(delivery)
+            rows.write.mode("append").parquet(f"{src}/{name}.parquet")
+        journey = _bag(jobs.journey_incremental_refresh(spark, src, out=f"{state}/journey", dates_per_batch=60))
+        exposure = _bag(jobs.user_exposure_upsert(spark, src, out=f"{state}/exposure", dates_per_merge=60))
+        # Made-up rest of a merge that was stopped while it recorded its dates.
+        for name in ("journey", "exposure"):
+            os.makedirs(f"{state}/{name}/_log/stopped/_temporary/0")
+        assert journey == _bag(jobs.journey_report(spark, src, out=f"{state}/whole"))
+        assert exposure == _bag(jobs.user_exposure(spark, src))
+        for name in ("journey", "exposure"):
+            os.rename(f"{state}/{name}/_log/stopped", f"{state}/{name}/_log/stopped-{uuid4().hex}")
+
+
+def test_studies_do_not_share_what_they_store(spark, sf0001):
+    other = replace(BANK_STUDY, conversion_prefixes=("Login",), audience="OTHER")
+    first = jobs.overlap_report(spark, sf0001)
+    rows = _bag(first)
+    exposure = _bag(jobs.user_exposure_upsert(spark, sf0001))
+    jobs.overlap_report(spark, sf0001, other).count()
+    assert _bag(first) == rows
+    assert _bag(jobs.user_exposure_upsert(spark, sf0001, other)) == _bag(jobs.user_exposure(spark, sf0001, other)) != exposure
+
+
+def test_journey_is_stored_by_reporting_date(spark, sf0001, tmp_path):
+    jobs.journey_report(spark, sf0001, out=str(tmp_path / "j"))
+    stored = {r.event_date for r in spark.read.parquet(str(tmp_path / "j")).select("event_date").distinct().collect()}
+    logs = {r.event_date for name in schemas.EVENT_LOGS
+            for r in spark.read.parquet(f"{sf0001}/{name}.parquet").select("event_date").distinct().collect()}
+    assert stored <= logs
