@@ -2,8 +2,8 @@
 
 A :class:`Study` bundles everything an analyst would otherwise hard-code in a
 query: the advertiser, the audience, how placement names are parsed, which
-activity tags play which role (chosen by tag-name prefix, so that new tags of
-the same kind are picked up without editing lists of ids), how campaigns are
+activity tags play which role (by tag-name prefix, so that new tags of the same
+kind are picked up, or by id), how campaigns are
 classified, and the time windows.  Studies are frozen, so they can be shared
 between jobs and used as defaults.
 """
@@ -35,12 +35,28 @@ class Taxonomy:
         return max(self.audience, self.tactic, self.size, self.product, self.partner) + 1
 
 
+@dataclass(frozen=True)
+class Tags:
+    """Activity tags of one kind, and the reporting dates on which they count.
+
+    A tag belongs to the kind by a case-sensitive prefix of its name or by its
+    id.  Without ``dates`` (first and last, either may be None) the kind follows
+    the study's dates.
+    """
+
+    prefixes: tuple[str, ...] = ()
+    ids: tuple[str, ...] = ()
+    dates: tuple[dt.date | None, dt.date | None] | None = None
+
+
 @dataclass(frozen=True)
 class Study:
     """Scope and rules of one client's analyses."""
 
     # Advertisers whose media and conversions are analysed.
     advertiser_ids: tuple[str, ...] = ("4410021",)
+    # Campaigns whose impressions and clicks are analysed; none named means all.
+    campaign_ids: tuple[str, ...] = ()
     # The cookie id the ad server gives to users it could not identify.
     anonymous_user: str = "0"
     # Audience segment read from the placement name (token ``taxonomy.audience``).
@@ -48,12 +64,14 @@ class Study:
     taxonomy: Taxonomy = field(default_factory=Taxonomy)
     # Partner token text that means "no partner".
     missing_partner: str = "NULL"
-    # Activity-tag roles, by case-sensitive prefix of the tag name.
-    conversion_prefixes: tuple[str, ...] = ("Application Submit", "Application Approved")
-    login_prefixes: tuple[str, ...] = ("Login",)
-    approval_prefixes: tuple[str, ...] = ("Application Approved",)
-    target_prefixes: tuple[str, ...] = ("Application Submit",)
-    start_prefixes: tuple[str, ...] = ("Application Start",)
+    # The roles of activity tags.
+    conversions: Tags = Tags(("Application Submit", "Application Approved"))
+    logins: Tags = Tags(("Login",))
+    approvals: Tags = Tags(("Application Approved",))
+    targets: Tags = Tags(("Application Submit",))
+    starts: Tags = Tags(("Application Start",))
+    # Tags shown as steps of a journey; no prefix and no id means all.
+    steps: Tags = Tags()
     # A campaign is a paid-search campaign when its name contains this text.
     search_marker: str = "Search"
     # Ordered (substring, tier) rules over campaign names; first match wins.
@@ -71,7 +89,7 @@ class Study:
     unusable_sub_type: str = "null"
     # Advertiser reporting zone, hours from UTC (fixed, no daylight saving).
     zone_offset_hours: int = -5
-    # Optional inclusive reporting-date bounds applied to every event log.
+    # Optional inclusive reporting-date bounds of impressions and clicks, and of tags without their own.
     start_date: dt.date | None = None
     end_date: dt.date | None = None
 

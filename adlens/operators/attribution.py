@@ -49,7 +49,7 @@ from adlens.functions.columns import (
     order_bucket,
     whole_days,
 )
-from adlens.operators.common import in_scope, tags_with, with_campaign, with_partner
+from adlens.operators.common import in_scope, of_advertisers, with_campaign, with_partner, with_roles
 from adlens.sources.tables import Tables
 
 TOUCH_COLUMNS = [
@@ -69,10 +69,9 @@ def credited_conversions(t: Tables, study: Study) -> DataFrame:
     """Target-tag conversions of identified users with a usable sub-type, and their credit."""
     sub = F.col("event_sub_type")
     acts = (
-        in_scope(t.activities, study)
-        .where(identified("user_id", study.anonymous_user) & sub.isNotNull()
+        with_roles(t.activities.where(of_advertisers(study)), t, study)
+        .where(F.col("is_target") & identified("user_id", study.anonymous_user) & sub.isNotNull()
                & (sub != F.lit(study.unusable_sub_type)))
-        .join(tags_with(t, study, "is_target"), "activity_id", "left_semi")
     )
     out = with_partner(with_campaign(acts, t, "conversion_campaign"), t, study, "conversion_partner")
     return out.select(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.config import Study
+from adlens.config import Study, Tags
 from adlens.functions.columns import (
     contains,
     identified,
@@ -17,21 +20,28 @@ from adlens.functions.columns import (
 from adlens.sources.tables import Tables
 
 
-def in_scope(log: DataFrame, study: Study, advertiser: bool = True) -> DataFrame:
-    """Rows of the study's advertisers inside its reporting dates.
+def delivered(log: DataFrame, study: Study) -> DataFrame:
+    """Impressions or clicks of any advertiser inside the study's reporting dates and campaigns.
 
-    Both conditions reach the Parquet scan as pushed filters, and the date
+    The conditions reach the Parquet scan as pushed filters, and the date
     bounds prune ``event_date`` partitions of tables written by the loaders.
     """
-    cond = in_dates("event_date", study.start_date, study.end_date)
-    if advertiser:
-        cond = cond & F.col("advertiser_id").isin(list(study.advertiser_ids))
-    return log.where(cond)
+    rows = log.where(in_dates("event_date", study.start_date, study.end_date))
+    return rows.where(F.col("campaign_id").isin(list(study.campaign_ids))) if study.campaign_ids else rows
+
+
+def of_advertisers(study: Study) -> Column:
+    return F.col("advertiser_id").isin(list(study.advertiser_ids))
+
+
+def in_scope(log: DataFrame, study: Study) -> DataFrame:
+    """Impressions or clicks of the study's advertisers inside its reporting dates and campaigns."""
+    return delivered(log, study).where(of_advertisers(study))
 
 
-def dated(log: DataFrame, study: Study) -> DataFrame:
-    """Rows inside the study's reporting dates, of any advertiser."""
-    return in_scope(log, study, advertiser=False)
+def on_dates_of(tags: Tags, study: Study) -> Column:
+    """The activity's reporting date is one on which tags of a kind count."""
+    return in_dates("event_date", *(tags.dates or (study.start_date, study.end_date)))
 
 
 def known_users(log: DataFrame, study: Study) -> DataFrame:
@@ -70,32 +80,25 @@ def with_partner(df: DataFrame, t: Tables, study: Study, name: str = "partner")
     return df.join(pl, "placement_id", "left")
 
 
-def tag_roles(t: Tables, study: Study) -> DataFrame:
-    """Per activity tag: its name and the roles it plays in the study.
-
-    Roles come from case-sensitive prefixes of the tag name, so every tag of a
-    kind is found without listing ids.  The result has one row per tag of the
-    lookup and is broadcast like the lookup itself.
-    """
-    a = F.col("activity")
-    return t.activity_names.select(
-        "activity_id",
-        "activity",
-        starts_with_any(a, study.conversion_prefixes).alias("is_conversion"),
-        starts_with_any(a, study.login_prefixes).alias("is_login"),
-        starts_with_any(a, study.approval_prefixes).alias("is_approval"),
-        starts_with_any(a, study.target_prefixes).alias("is_target"),
-        starts_with_any(a, study.start_prefixes).alias("is_start"),
-    )
+def with_tags(activities: DataFrame, t: Tables) -> DataFrame:
+    """Activities with their tag's name in ``tag``; null when the tag is unknown."""
+    return activities.join(t.activity_names.select("activity_id", F.col("activity").alias("tag")), "activity_id", "left")
 
 
-def tags_with(t: Tables, study: Study, role: str) -> DataFrame:
-    """Ids of the tags playing one role, for semi-joins against activities."""
-    return tag_roles(t, study).where(F.col(role)).select("activity_id")
+def is_one_of(tags: Tags) -> Column:
+    """The row's ``tag`` or ``activity_id`` belongs to a kind of tags."""
+    named = starts_with_any("tag", tags.prefixes)
+    return named | F.coalesce(F.col("activity_id").isin(list(tags.ids)), F.lit(False)) if tags.ids else named
 
 
 def with_roles(activities: DataFrame, t: Tables, study: Study) -> DataFrame:
-    """Activities with their tag's role flags; unknown tags play no role."""
-    roles = tag_roles(t, study).drop("activity")
-    out = activities.join(roles, "activity_id", "left")
-    return out.fillna(False, subset=["is_conversion", "is_login", "is_approval", "is_target", "is_start"])
+    """Activities with their tag's name and, for each role, whether they play it on their date.
+
+    Activities on dates on which no role counts are left out; unknown tags play
+    no role unless the study names their ids.
+    """
+    roles = {"is_conversion": study.conversions, "is_login": study.logins, "is_approval": study.approvals,
+             "is_target": study.targets, "is_start": study.starts}
+    rows = activities.where(reduce(or_, [on_dates_of(tags, study) for tags in roles.values()]))
+    return with_tags(rows, t).withColumns({
+        name: F.coalesce(is_one_of(tags) & on_dates_of(tags, study), F.lit(False)) for name, tags in roles.items()})

@@ -40,11 +40,12 @@ from adlens.functions.columns import (
 )
 from adlens.operators.common import (
     campaign_classes,
-    dated,
     in_scope,
+    is_one_of,
+    on_dates_of,
     placement_names,
-    tag_roles,
     with_roles,
+    with_tags,
 )
 from adlens.sources.tables import Tables
 
@@ -107,10 +108,11 @@ def exposed_users(t: Tables, study: Study) -> DataFrame:
     return users[0].unionByName(users[1]).distinct()
 
 
-def labelled_activities(activities: DataFrame, t: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Activities of any users, labelled ``[A]<tag> | <custom variable>``."""
-    names = t.activity_names.select("activity_id", F.col("activity").alias("tag"))
-    out = activities.join(names, "activity_id", "left")
+def labelled_activities(activities: DataFrame, t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Activities of any users whose tags are journey steps, labelled ``[A]<tag> | <custom variable>``."""
+    out = with_tags(activities.where(on_dates_of(study.steps, study)), t)
+    if study.steps.prefixes or study.steps.ids:
+        out = out.where(is_one_of(study.steps))
     label = F.concat(F.lit("[A]"), F.col("tag"), F.lit(" | "), F.coalesce(F.col("custom_var"), F.lit("")))
     return out.select("user_id", label.alias("activity"), "event_time", *keep)
 
@@ -119,15 +121,14 @@ def site_activity_steps(t: Tables, study: Study, exposed: DataFrame | None = Non
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Activities of exposed users, labelled ``[A]<tag> | <custom variable>``."""
     exposed = exposed_users(t, study) if exposed is None else exposed
-    acts = dated(t.activities, study).join(exposed, "user_id", "left_semi")
-    return labelled_activities(acts, t, keep)
+    return labelled_activities(t.activities.join(exposed, "user_id", "left_semi"), t, study, keep)
 
 
 # --- per-user flags ---------------------------------------------------------------
 
 def flag_aggregates(t: Tables, study: Study, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """What a user's flags follow from; parts over different dates combine by :func:`combined_flags`."""
-    acts = with_roles(dated(t.activities, study), t, study).where(F.col("user_id").isNotNull())
+    acts = with_roles(t.activities, t, study).where(F.col("user_id").isNotNull())
     sec = whole_seconds("event_time")
     return acts.groupBy(*by).agg(
         F.max(F.col("is_login")).alias("has_login"),
@@ -364,9 +365,8 @@ def channel_mix_conversion(t: Tables, study: Study) -> DataFrame:
     kinds = clicks.unionByName(imps).groupBy("user_id").agg(
         F.max("s").alias("has_search"), F.max("dc").alias("has_display_click"),
         F.max("dv").alias("has_display_view"))
-    conv_tags = tag_roles(t, study).where("is_conversion").select("activity_id")
     converters = (
-        dated(t.activities, study).join(conv_tags, "activity_id", "left_semi")
+        with_roles(t.activities, t, study).where("is_conversion")
         .select("user_id").distinct().withColumn("converter", F.lit(1))
     )
     out = kinds.join(converters, "user_id", "left").groupBy(
@@ -386,7 +386,7 @@ def path_to_conversion_top(t: Tables, study: Study, k: int = 100) -> DataFrame:
     media = reduce(DataFrame.unionByName, [
         f(t, study) for f in (search_click_touches, display_click_touches, display_impression_touches)])
     first = media.groupBy("user_id").agg(F.min("event_time").alias("first_step"))
-    conversions = with_roles(dated(t.activities, study), t, study).where("is_conversion").join(first, "user_id")
+    conversions = with_roles(t.activities, t, study).where("is_conversion").join(first, "user_id")
     ends = conversions.where(F.col("event_time") > F.col("first_step")).groupBy("user_id").agg(
         F.min("event_time").alias("conversion_time"))
     steps = media.join(ends, "user_id").where(F.col("event_time") < F.col("conversion_time"))

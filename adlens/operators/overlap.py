@@ -12,10 +12,10 @@ Plan shape, chosen for very large logs:
 * everything per user is first reduced to one row per (user, segment) by a
   partially aggregated ``groupBy``, so a heavy cookie costs one row per
   segment it saw, never one row per impression, before any user-keyed join;
-* the pair matrix gathers each user's (segment, count) rows and generates the
-  ordered pairs in place (:func:`user_segment_pairs`): each user contributes
-  (its segments)^2 rows, bounded by the segment domain, not by its impression
-  count, and the pair totals are aggregated map-side first;
+* the pair matrix gathers each user's (segment, count) rows and generates half of
+  the ordered pairs, in chunks that spread over tasks (:func:`pair_totals`);
+  their number is bounded by the segment domain, not by the user's impressions,
+  and the pair totals are aggregated map-side first;
 * post-view converters are found with a time-bucketed equi-join on
   pre-aggregated (user, 14-day bucket) bounds (:func:`post_view_detections`),
   so there is no per-user band join whose cost grows with impressions times
@@ -24,6 +24,9 @@ Plan shape, chosen for very large logs:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,7 +199,10 @@ def reach_frequency(exposure: DataFrame, converters: DataFrame) -> DataFrame:
     needs no distinct aggregation.  ``overall_convertor`` counts impressions,
     not users, so it may exceed ``unique_reach``.
     """
-    per_user = _flagged(exposure, converters)
+    return _reach_report(_flagged(exposure, converters))
+
+
+def _reach_report(per_user: DataFrame) -> DataFrame:
     out = per_user.groupBy(*SEGMENT).agg(
         F.count(F.lit(1)).alias("unique_reach"),
         F.sum("impressions").alias("total_impressions"),
@@ -211,27 +217,50 @@ def reach_frequency(exposure: DataFrame, converters: DataFrame) -> DataFrame:
     )
 
 
-def user_segment_pairs(per_user: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """Every ordered pair (a, b) of one user's groups, the diagonal included.
+PAIR_CHUNK = 32
+
+
+def pair_totals(per_user: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ordered pair (a, b) of groups that share users, the diagonal included: what those users saw.
 
-    ``per_user`` has one row per (user, group) with a ``count`` and a
-    ``converter`` flag.  Rows are gathered per user into one array and the
-    pairs are generated in place, so no self-join re-reads or re-shuffles the
-    input: after the converter join the rows are already partitioned by user,
-    and the only shuffle left is the pair aggregation, which combines map-side.
-    A user's array holds one entry per group it reached; groups come from the
-    campaign and placement dimensions, so its length is bounded by them, not
-    by the user's impressions.
+    ``per_user`` has one row per (user, group) with its ``impressions`` and the
+    user's ``converter`` flag.  Returns ``a_<key>``, ``b_<key>``, ``users``,
+    ``a_impressions``, ``b_impressions`` and ``converters`` (null if none).
+
+    Groups are numbered, so a pair is two small numbers until its totals are
+    known.  Only pairs with a <= b are generated; the others have the same totals
+    with the sides exchanged.  A user's groups are gathered (the campaign and
+    placement dimensions bound them, not the user's impressions) and dealt out
+    again in chunks of ``PAIR_CHUNK`` left sides, so no task makes all pairs of a
+    user that saw very many groups.
     """
-    entry = F.struct(*[F.col(k) for k in keys], F.col(count).alias("n"))
-    # Generating pairs multiplies rows, so the per-user stage keeps the
-    # session's full shuffle width instead of the few partitions adaptive
-    # execution would coalesce its small input into.
+    per_user = per_user.select("user_id", *keys, "impressions", "converter").checkpoint()
+    # One row per group reaches the single task of this window.
+    numbers = per_user.select(*keys).distinct().withColumn("group", F.row_number().over(Window.orderBy(*keys)))
+    numbers = numbers.withColumnsRenamed({k: f"group_{k}" for k in keys}).checkpoint()
+    same = reduce(and_, [per_user[k].eqNullSafe(numbers[f"group_{k}"]) for k in keys])
+    entry = F.struct("group", F.col("impressions").alias("n"))
+    users = per_user.join(numbers, same).groupBy("user_id").agg(
+        F.max("converter").alias("converter"), F.sort_array(F.collect_list(entry)).alias("groups"))
+    last = F.floor((F.size("groups") - 1) / PAIR_CHUNK).cast("int")
     width = int(per_user.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per = per_user.repartition(width, "user_id").groupBy("user_id").agg(
-        F.max("converter").alias("converter"), F.collect_list(entry).alias("groups"))
-    left = per.select("user_id", "converter", F.explode("groups").alias("a"), "groups")
-    return left.select("user_id", "converter", "a", F.explode("groups").alias("b"))
+    chunks = users.withColumn("chunk", F.explode(F.sequence(F.lit(0), last))).repartition(width, "user_id", "chunk")
+    left = chunks.select("converter", "groups", F.col("chunk") * PAIR_CHUNK + 1, F.posexplode(
+        F.slice("groups", F.col("chunk") * PAIR_CHUNK + 1, PAIR_CHUNK))).toDF("converter", "groups", "from", "at", "a")
+    pairs = left.select("converter", "a", F.explode(
+        F.slice("groups", F.col("from") + F.col("at"), F.size("groups"))).alias("b"))
+    half = pairs.groupBy(F.col("a.group").alias("a"), F.col("b.group").alias("b")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("a.n").alias("a_impressions"), F.sum("b.n").alias("b_impressions"),
+        F.sum(F.when(F.col("converter") == 1, F.lit(1))).cast("long").alias("converters"))
+    one = F.struct("a", "b", "a_impressions", "b_impressions")
+    other = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("b_impressions").alias("a_impressions"),
+                     F.col("a_impressions").alias("b_impressions"))
+    sides = F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, other))
+    out = half.select("users", "converters", F.explode(sides).alias("p")).select("p.*", "users", "converters")
+    for side in ("a", "b"):
+        names = numbers.select(F.col("group").alias(side), *[F.col(f"group_{k}").alias(f"{side}_{k}") for k in keys])
+        out = out.join(names, side)
+    return out.drop("a", "b")
 
 
 def segment_pair_overlap(exposure: DataFrame, converters: DataFrame) -> DataFrame:
@@ -240,25 +269,19 @@ def segment_pair_overlap(exposure: DataFrame, converters: DataFrame) -> DataFram
     The diagonal (A, A) is included and its combined impressions are doubled.
     ``overlap_conversions`` is null, not 0, when no shared user converted.
     """
-    pairs = user_segment_pairs(_flagged(exposure, converters), SEGMENT, "impressions")
-    keys = [f"a_{c}" for c in SEGMENT] + [f"b_{c}" for c in SEGMENT]
-    agg = pairs.select("converter", *[F.col(f"a.{c}").alias(f"a_{c}") for c in SEGMENT],
-                       *[F.col(f"b.{c}").alias(f"b_{c}") for c in SEGMENT],
-                       F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("reach_overlap"),
-        F.sum("a_n").alias("sum_a_impressions"),
-        F.sum("b_n").alias("sum_b_impressions"),
-        F.sum(F.when(F.col("converter") == 1, F.lit(1))).cast("long").alias("overlap_conversions"),
-    )
-    total = (F.col("sum_a_impressions") + F.col("sum_b_impressions")).cast("double")
-    return agg.select(
-        *keys,
-        "reach_overlap",
+    return _pair_report(_flagged(exposure, converters))
+
+
+def _pair_report(per_user: DataFrame) -> DataFrame:
+    total = (F.col("a_impressions") + F.col("b_impressions")).cast("double")
+    return pair_totals(per_user, SEGMENT).select(
+        *[f"{side}_{c}" for side in "ab" for c in SEGMENT],
+        F.col("users").alias("reach_overlap"),
         total.alias("sum_impression_overlap"),
-        "sum_a_impressions",
-        "sum_b_impressions",
-        (total / F.col("reach_overlap")).alias("overlap_frequency"),
-        "overlap_conversions",
+        F.col("a_impressions").alias("sum_a_impressions"),
+        F.col("b_impressions").alias("sum_b_impressions"),
+        (total / F.col("users")).alias("overlap_frequency"),
+        F.col("converters").alias("overlap_conversions"),
     )
 
 
@@ -290,8 +313,9 @@ def overlap_report(t: Tables, study: Study) -> DataFrame:
     is known.
     """
     _, cells, exposure, converters = audience_inputs(t, study)
-    pairs = segment_pair_overlap(exposure, converters)
-    totals = reach_frequency(exposure, converters)
+    per_user = _flagged(exposure, converters).checkpoint()
+    pairs = _pair_report(per_user)
+    totals = _reach_report(per_user)
     joined = pairs.join(totals, segment_key_equal(pairs, totals, "a_", ""), "left")
     return joined.select(*OVERLAP_REPORT_COLUMNS)
 
@@ -300,16 +324,8 @@ def overlap_report(t: Tables, study: Study) -> DataFrame:
 
 def partner_overlap_matrix(exposure: DataFrame) -> DataFrame:
     """Shared users between partners regardless of campaign and tactic."""
-    per_user = exposure.groupBy("user_id", "partner").agg(F.sum("impressions").alias("n"))
-    flagged = per_user.withColumn("converter", F.lit(0))
-    pairs = user_segment_pairs(flagged, ["partner"], "n").select(
-        F.col("a.partner").alias("a_partner"), F.col("b.partner").alias("b_partner"),
-        F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n"),
-    ).groupBy("a_partner", "b_partner").agg(
-        F.count(F.lit(1)).alias("shared_users"),
-        F.sum("a_n").alias("a_impressions"),
-        F.sum("b_n").alias("b_impressions"),
-    )
+    per_user = exposure.groupBy("user_id", "partner").agg(F.sum("impressions").alias("impressions"))
+    pairs = pair_totals(per_user.withColumn("converter", F.lit(0)), ["partner"]).withColumnRenamed("users", "shared_users")
     reach = per_user.groupBy(F.col("partner").alias("a_partner")).agg(F.count(F.lit(1)).alias("a_reach"))
     out = pairs.join(reach, pairs["a_partner"].eqNullSafe(reach["a_partner"]), "left").drop(reach["a_partner"])
     return out.select(
@@ -366,10 +382,9 @@ def approx_pair_overlap(exposure: DataFrame) -> DataFrame:
     Finding those pairs already passes every shared user, so they are counted
     there: the value is exact, whatever the size of the segments.
     """
-    keys = [f"a_{c}" for c in SEGMENT] + [f"b_{c}" for c in SEGMENT]
-    pairs = user_segment_pairs(exposure.withColumn("converter", F.lit(0)), SEGMENT, "impressions").select(
-        *[F.col(f"a.{c}").alias(f"a_{c}") for c in SEGMENT], *[F.col(f"b.{c}").alias(f"b_{c}") for c in SEGMENT],
-    ).groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("approx_reach_overlap"))
+    keys = [f"{side}_{c}" for side in "ab" for c in SEGMENT]
+    pairs = pair_totals(exposure.withColumn("converter", F.lit(0)), SEGMENT).select(
+        *keys, F.col("users").cast("double").alias("approx_reach_overlap"))
     reach = exposure.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("reach"))
     a = reach.select(*[F.col(c).alias(f"sa_{c}") for c in SEGMENT], F.col("reach").alias("a_reach"))
     b = reach.select(*[F.col(c).alias(f"sb_{c}") for c in SEGMENT], F.col("reach").alias("b_reach"))

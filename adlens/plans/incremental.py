@@ -31,7 +31,7 @@ from adlens.config import Study
 from adlens.functions.columns import identified
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
-from adlens.operators.common import dated, in_scope
+from adlens.operators.common import in_scope
 from adlens.plans.storage import read_stored, replace_partitions
 from adlens.sources import schemas
 from adlens.sources.tables import Tables, read_named
@@ -94,7 +94,8 @@ def _commit(spark: SparkSession, root: str, version: int, dates: dict[str, int])
     spark.createDataFrame([(version, dates)], COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/_log/{uuid.uuid4().hex}")
 
 
-def _merge_dates(logs: list[DataFrame], dates: list, root: str, parts: Callable[[Column], dict[str, DataFrame]]) -> None:
+def _merge_dates(logs: list[DataFrame], dates: list, root: str,
+                 parts: Callable[[Column], dict[str, DataFrame]]) -> None:
     """Store ``parts`` of those dates that are new or have other row counts than when they were merged.
 
     ``parts`` gets the condition that selects the dates and returns the tables to
@@ -164,14 +165,14 @@ def refresh_journey(t: Tables, study: Study, dates: list, root: str) -> None:
         day = replace(t, impressions=t.impressions.where(chosen), clicks=t.clicks.where(chosen),
                       activities=t.activities.where(chosen))
         keep = ("event_date",)
-        known = dated(day.activities, study).where(identified("user_id", study.anonymous_user))
+        known = day.activities.where(identified("user_id", study.anonymous_user))
         exposed = [in_scope(log, study).where(identified("user_id", study.anonymous_user))
                    .select("user_id", "event_date").distinct() for log in (day.impressions, day.clicks)]
         return {
             "media": reduce(DataFrame.unionByName, [
                 jr.search_click_touches(day, study, keep), jr.display_click_touches(day, study, keep),
                 jr.display_impression_touches(day, study, keep)]),
-            "activities": jr.labelled_activities(known, day, keep),
+            "activities": jr.labelled_activities(known, day, study, keep),
             "exposed": exposed[0].unionByName(exposed[1]).distinct(),
             "flags": jr.flag_aggregates(day, study, ("user_id", "event_date")),
         }

@@ -42,6 +42,7 @@ def user_exposure(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY)
 
 
 def _overlap_inputs(spark: SparkSession, data_dir: str, study: Study):
+    work_dir(spark)  # pair reports keep the exposure there
     t = load_tables(spark, data_dir)
     enriched, _, exposure, converters = ov.audience_inputs(t, study)
     return t, enriched, exposure, converters
@@ -71,6 +72,7 @@ def reach_frequency(spark: SparkSession, data_dir: str, study: Study = BANK_STUD
 def overlap_report(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                    out: str | None = None) -> DataFrame:
     """Compute the overlap report and store it as a table, replacing any earlier run."""
+    work_dir(spark)
     t = load_tables(spark, data_dir)
     report = ov.overlap_report(t, study)
     return replace_table(report, table_location(spark, f"overlap_report/{_source_key(data_dir, study)}", out))
@@ -247,7 +249,7 @@ def _tables_job(fn, with_study: bool = True):
 
 campaign_daily_delivery = _tables_job(dl.campaign_daily_delivery)
 viewability_by_partner_tactic = _tables_job(dl.viewability_by_partner_tactic)
-click_through_by_placement = _tables_job(dl.click_through_by_placement, with_study=False)
+click_through_by_placement = _tables_job(dl.click_through_by_placement)
 cumulative_reach_curve = _tables_job(dl.cumulative_reach_curve)
 unidentified_traffic_share = _tables_job(dl.unidentified_traffic_share)
 heavy_cookies = _tables_job(dl.heavy_cookies)

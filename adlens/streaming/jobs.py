@@ -243,7 +243,8 @@ def streaming_post_view_converters(spark: SparkSession, data_dir: str, study: St
         return ov.exposure_cells(ov.enriched_impressions(replace(t, impressions=b), study), study)
 
     def conversions(b: DataFrame) -> DataFrame:
-        return with_roles(b, t, study).where("is_conversion").select("user_id", "activity_id", "event_time")
+        return with_roles(b, t, study).where("is_conversion").select(
+            "user_id", "activity_id", "event_time", "event_date")
 
     run_available(write_partials(read_log_stream(spark, data_dir, "ad_impressions"), cells, home, "cells"))
     run_available(write_partials(read_log_stream(spark, data_dir, "site_activities"), conversions, home,

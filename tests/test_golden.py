@@ -5,9 +5,13 @@ All rows below are made up for these tests.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
 from adlens.config import BANK_STUDY as S
+from adlens.config import Tags
 from adlens.operators import attribution as at
 from adlens.operators import channels as ch
 from adlens.operators import journey as jr
@@ -286,3 +290,48 @@ def test_pair_overlap_is_exact_for_large_segments(spark):
     exposure = segment("P", 1).unionByName(segment("Q", 1000))
     found = {(r.a_partner, r.b_partner): r.approx_reach_overlap for r in ov.approx_pair_overlap(exposure).collect()}
     assert found == {("P", "P"): 20_000, ("P", "Q"): 20, ("Q", "P"): 20, ("Q", "Q"): 20}
+
+
+def test_pairs_of_a_user_with_very_many_segments_spread_over_tasks(spark):
+    """Every ordered pair appears once, with each side's own impressions, however many segments a user saw."""
+    n = 3 * ov.PAIR_CHUNK + 5
+    rows = [("heavy", f"p{i:03}", i + 1, 1) for i in range(n)] + [("light", "p000", 7, 0), ("light", None, 2, 0)]
+    per_user = spark.createDataFrame(rows, "user_id string, partner string, impressions long, converter int")
+    got = {(r.a_partner, r.b_partner): (r.users, r.a_impressions, r.b_impressions, r.converters)
+           for r in ov.pair_totals(per_user, ["partner"]).collect()}
+    want = {(f"p{i:03}", f"p{j:03}"): (1, i + 1, j + 1, 1) for i in range(n) for j in range(n)}
+    want |= {("p000", "p000"): (2, 8, 8, 1), (None, None): (1, 2, 2, None), ("p000", None): (1, 7, 2, None),
+             (None, "p000"): (1, 2, 7, None)}
+    assert got == want
+
+
+def test_campaigns_dates_and_tags_of_a_study(spark):
+    """Media and each kind of tag follow dates of their own; tags may be named by id, even without a name."""
+    def imp(user, campaign, day):
+        return dict(user_id=user, advertiser_id=ADV, campaign_id=campaign, placement_id="X", event_time=ts(day))
+
+    def act(user, tag, day):
+        return dict(user_id=user, activity_id=tag, advertiser_id=ADV, event_time=ts(day), event_sub_type="POSTVIEW")
+
+    t = make_tables(
+        spark,
+        impressions=[imp("u1", "1", 9), imp("u2", "2", 9), imp("u3", "1", 1), imp("u4", "1", 10)],
+        activities=[act("u1", CONV_TAG[0], 15), act("u2", CONV_TAG[0], 15), act("u3", CONV_TAG[0], 9),
+                    act("u4", "77", 12), act("u4", LOGIN_TAG[0], 12), act("u1", PAGE_TAG[0], 6)],
+        placements=[_placement("X", "PX")], activity_names=TAGS)
+    tenth = dt.date(2024, 1, 10)
+    study = replace(S.with_dates(dt.date(2024, 1, 5), tenth), campaign_ids=("1",))
+    converters = lambda s: {r.user_id for r in ov.post_view_converters(
+        ov.enriched_impressions(t, s), t.activities, t, s).collect()}
+    assert converters(study) == set()
+    later = replace(study, conversions=Tags(("Application Submit",), dates=(tenth, None)))
+    assert converters(later) == {"u1"}
+    assert converters(replace(later, conversions=replace(later.conversions, ids=("77",)))) == {"u1", "u4"}
+    assert at.credited_conversions(t, study).count() == 1
+    assert at.credited_conversions(t, replace(study, targets=later.conversions)).count() == 2
+    assert {r.user_id for r in jr.existing_customer_flag(t, study).collect()} == set()
+    logins = replace(study, logins=Tags(("Login",), dates=(None, None)))
+    assert {r.user_id: r.ecm for r in jr.existing_customer_flag(t, logins).collect()} == {"u4": 1}
+    pages = replace(study, steps=Tags(ids=(PAGE_TAG[0],)))
+    assert [r.user_id for r in jr.site_activity_steps(t, pages).collect()] == ["u1"]
+    assert jr.site_activity_steps(t, replace(pages, steps=Tags(("Login",)))).count() == 0

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
-from adlens.config import BANK_STUDY
+from adlens.config import BANK_STUDY, Tags
 from adlens.plans import jobs
 from adlens.sources import schemas
 
@@ -62,7 +62,7 @@ def test_dates_delivered_late_and_in_any_order(spark, sf0001, tmp_path):
 
 
 def test_studies_do_not_share_what_they_store(spark, sf0001):
-    other = replace(BANK_STUDY, conversion_prefixes=("Login",), audience="OTHER")
+    other = replace(BANK_STUDY, conversions=Tags(("Login",)), audience="OTHER")
     first = jobs.overlap_report(spark, sf0001)
     rows = _bag(first)
     exposure = _bag(jobs.user_exposure_upsert(spark, sf0001))
