@@ -33,6 +33,7 @@ only ever meets the touches inside its window.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -602,3 +603,34 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
         whole_days("conversion_time", "t.interaction_time").alias("attribution_window"),
         rank.alias("last_int"),
     )
+
+
+# --- check of recorded credit ---------------------------------------------------------
+
+def credit_reconciliation(t: Tables, study: Study) -> DataFrame:
+    """Conversions by the campaign the ad server credited and the campaign of the last eligible touch.
+
+    Every target-tag conversion of an identified user counts, credited or not;
+    rows equal in every column count once.  The last touch is the latest click of
+    the attribution window, else its latest impression; ``touch_type`` is 'none'
+    without one.  Ids are compared, so campaigns missing from the lookup stay apart.
+    """
+    known = identified("user_id", study.anonymous_user)
+    rows = t.activities.where(of_advertisers(study) & known).distinct()
+    conversions = with_roles(rows, t, study).where("is_target").select(
+        "user_id", F.col("event_time").alias("conversion_time"), F.col("campaign_id").alias("credited_campaign_id"))
+    instants = conversions.select("user_id", "conversion_time").distinct()
+    users = instants.select("user_id").distinct()
+    touches = reduce(DataFrame.unionByName, [
+        in_scope(log, study).join(users, "user_id", "left_semi").select(
+            "user_id", F.col("event_time").alias("interaction_time"), "campaign_id", F.lit(kind).alias("kind"))
+        for log, kind in ((t.clicks, "click"), (t.impressions, "impression"))])
+    # 'click' sorts before 'impression'.
+    key = F.struct("kind", (-micros("interaction_time")).alias("recency"), _first_null("campaign_id").alias("campaign"),
+                   "interaction_time")
+    last = best_touch_per_class(instants, touches, F.col("kind"), key, study.window_days).groupBy(
+        "user_id", "conversion_time").agg(F.min("k").alias("last"))
+    return conversions.join(last, ["user_id", "conversion_time"], "left").groupBy(
+        "credited_campaign_id", F.coalesce("last.kind", F.lit("none")).alias("touch_type"),
+        F.col("last.campaign.value").alias("touch_campaign_id"),
+    ).agg(F.count(F.lit(1)).alias("conversions"), F.countDistinct("user_id").alias("users"))

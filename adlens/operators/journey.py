@@ -24,6 +24,8 @@ their size is checked.
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -40,6 +42,7 @@ from adlens.functions.columns import (
 )
 from adlens.operators.common import (
     campaign_classes,
+    campaign_names,
     in_scope,
     is_one_of,
     on_dates_of,
@@ -396,3 +399,64 @@ def path_to_conversion_top(t: Tables, study: Study, k: int = 100) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.desc("users"), "path")).cast("long")  # over k rows
     return top.select(rank.alias("rank"), "path", "users", "existing_customers",
                       (F.col("users") / F.lit(ends.count())).alias("share"))
+
+
+# --- audiences by customer status ---------------------------------------------------------
+
+DAYS_TO_CONVERT = 15
+
+
+def existing_customer_media(t: Tables, study: Study) -> DataFrame:
+    """Per month and campaign: media, the part that went to existing customers, and new converters.
+
+    A user is an existing customer of a month by that month's activities alone.
+    New converters are the others with a conversion between the month's first day
+    and ``DAYS_TO_CONVERT`` days after its last.
+    """
+    month = F.trunc("event_date", "month").alias("month")
+    zero, one = (F.lit(n).cast("long") for n in (0, 1))
+    media = reduce(DataFrame.unionByName, [
+        _media(log, study).where(F.col("campaign_id").isNotNull()).select(
+            month, "campaign_id", "user_id", i.alias("impressions"), c.alias("clicks"))
+        for log, i, c in ((t.impressions, one, zero), (t.clicks, zero, one))])
+    media = media.groupBy("month", "campaign_id", "user_id").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    dated = replace(t, activities=t.activities.withColumn("month", month))
+    existing = flag_aggregates(dated, study, ("user_id", "month")).where(_ecm() == 1).select(
+        "user_id", "month", F.lit(True).alias("existing"))
+    # A conversion early in a month counts for the month before, too.
+    months = F.array_distinct(F.array(month, F.trunc(F.date_sub("event_date", DAYS_TO_CONVERT), "month")))
+    converted = with_roles(t.activities, t, study).where("is_conversion").select(
+        "user_id", F.explode(months).alias("month")).distinct().withColumn("converted", F.lit(True))
+    rows = media.join(existing, ["user_id", "month"], "left").join(converted, ["user_id", "month"], "left")
+    old = F.col("existing").isNotNull()
+    out = rows.groupBy("month", "campaign_id").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"),
+        F.count_if(old).alias("existing_users"),
+        F.sum(F.when(old, F.col("impressions")).otherwise(0)).alias("existing_impressions"),
+        F.sum(F.when(old, F.col("clicks")).otherwise(0)).alias("existing_clicks"),
+        F.count_if(~old & F.col("converted").isNotNull()).alias("new_converters"))
+    return out.join(campaign_names(t), "campaign_id", "left").select(
+        "month", "campaign_id", "campaign", "impressions", "clicks", "users", "existing_users", "existing_impressions",
+        "existing_clicks", "new_converters")
+
+
+def abandoned_application_audience(t: Tables, study: Study) -> DataFrame:
+    """Users who started an application for a product and neither submitted it nor were approved since.
+
+    The product is the word after ``<role> - `` in the tag name.  ``reachable``
+    tells whether any ad reached the user.
+    """
+    roles = "|".join(re.escape(p) for tags in (study.starts, study.targets, study.approvals) for p in tags.prefixes)
+    pattern = f"^(?:{roles}) - ([^ ]*)"
+    known = t.activities.where(identified("user_id", study.anonymous_user))
+    steps = with_roles(known, t, study).where(F.col("tag").rlike(pattern))
+    start = F.when(F.col("is_start"), F.col("event_time"))
+    done = F.when(F.col("is_target") | F.col("is_approval"), F.col("event_time"))
+    users = steps.groupBy("user_id", F.regexp_extract("tag", pattern, 1).alias("product")).agg(
+        F.min(start).alias("first_start"), F.max(start).alias("last_start"), F.max(done).alias("last_done"))
+    open_ones = users.where(F.col("last_start").isNotNull()
+                            & (F.col("last_done").isNull() | (F.col("last_done") < F.col("last_start"))))
+    reached = exposed_users(t, study).withColumn("reached", F.lit(True))
+    return open_ones.join(reached, "user_id", "left").select(
+        "user_id", "product", "first_start", "last_start", F.col("reached").isNotNull().alias("reachable"))

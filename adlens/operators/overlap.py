@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from adlens.config import Study
 from adlens.functions.columns import identified, name_token, whole_seconds
-from adlens.operators.common import campaign_names, in_scope, placement_names, with_roles
+from adlens.operators.common import campaign_classes, campaign_names, in_scope, placement_names, with_roles
 from adlens.sources.tables import Tables
 
 SEGMENT = ["campaign_id", "campaign", "partner", "tactic"]
@@ -120,8 +120,9 @@ def exposure_from_cells(cells: DataFrame, study: Study, partner_required: bool =
     return rows.groupBy("user_id", *SEGMENT).agg(F.sum("n").cast("long").alias("impressions"))
 
 
-def detections_from_cells(cells: DataFrame, activities: DataFrame, t: Tables, study: Study) -> DataFrame:
-    """Per audience user, the earliest conversion 0..``post_view_seconds`` after an exposure.
+def detections_from_cells(cells: DataFrame, activities: DataFrame, t: Tables, study: Study,
+                          by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Per audience user (or ``by`` more columns of ``cells``), the earliest conversion 0..``post_view_seconds`` after an exposure.
 
     Both times are cut to whole seconds.  With ``W = post_view_seconds`` and
     bucket ``b = floor(second / W)``, a conversion in bucket ``k`` follows an
@@ -136,11 +137,11 @@ def detections_from_cells(cells: DataFrame, activities: DataFrame, t: Tables, st
     impressions a cookie has.  Columns: ``user_id``, ``detected_time``.
     """
     w = study.post_view_seconds
-    exp = cells.groupBy("user_id", "bucket").agg(
+    exp = cells.groupBy(*by, "bucket").agg(
         F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec"))
     # Each (user, bucket) row serves conversions of its own bucket and of the next.
-    bounds = exp.select("user_id", "bucket", "first_sec", "last_sec", F.lit(True).alias("same")).unionByName(
-        exp.select("user_id", (F.col("bucket") + 1).alias("bucket"), "first_sec", "last_sec",
+    bounds = exp.select(*by, "bucket", "first_sec", "last_sec", F.lit(True).alias("same")).unionByName(
+        exp.select(*by, (F.col("bucket") + 1).alias("bucket"), "first_sec", "last_sec",
                    F.lit(False).alias("same"))
     )
     conv = (
@@ -153,7 +154,7 @@ def detections_from_cells(cells: DataFrame, activities: DataFrame, t: Tables, st
         F.when(F.col("same"), F.col("first_sec") <= F.col("sec"))
         .otherwise(F.col("sec") - F.col("last_sec") <= F.lit(w))
     )
-    return hit.groupBy("user_id").agg(F.min("event_time").alias("detected_time"))
+    return hit.groupBy(*by).agg(F.min("event_time").alias("detected_time"))
 
 
 def post_view_detections(enriched: DataFrame, activities: DataFrame, t: Tables,
@@ -433,3 +434,46 @@ def frequency_cap_outcomes(exposure: DataFrame, converters: DataFrame) -> DataFr
     out = per_user.groupBy(*SEGMENT, band.alias("frequency_band")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("converter").cast("long").alias("converters"))
     return out.withColumn("conversion_rate", F.col("converters") / F.col("users"))
+
+
+# --- added conversions ---------------------------------------------------------------------
+
+def partner_incrementality(t: Tables, study: Study) -> DataFrame:
+    """Whether a partner adds conversions: its users against others with as many ads in the campaign tier.
+
+    Per tier and partner, exposed users are matched with users of the tier that
+    the partner never reached and that saw equally many of its display
+    impressions.  ``expected_converters`` is what the matched users would be at
+    their controls' rates.  Controls are never listed: they are what remains of a
+    tier's users with some number of impressions without the exposed ones.
+    """
+    tax, w, sec = study.taxonomy, study.post_view_seconds, whole_seconds("event_time")
+    classes = campaign_classes(t, study).select("campaign_id", "is_search", "tier")
+    rows = in_scope(t.impressions, study).where(
+        identified("user_id", study.anonymous_user) & F.col("campaign_id").isNotNull()
+    ).join(classes, "campaign_id", "left").where(~F.coalesce("is_search", F.lit(False))).join(
+        placement_names(t), "placement_id", "left")
+    cells = rows.groupBy(
+        "user_id", F.coalesce("tier", F.lit(study.default_tier)).alias("tier"),
+        name_token("placement", tax.partner, tax.delimiter).alias("partner"), F.floor(sec / F.lit(w)).alias("bucket"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"))
+    converters = detections_from_cells(cells, t.activities, t, study, ("user_id", "tier"))
+    users = cells.groupBy("user_id", "tier").agg(
+        F.sum("n").alias("ads"), F.collect_set(F.when(has_partner(study), F.col("partner"))).alias("partners"),
+    ).join(converters, ["user_id", "tier"], "left").withColumn(
+        "converter", F.col("detected_time").isNotNull().cast("long"))
+    size = [F.count(F.lit(1)), F.sum("converter")]
+    alike = users.groupBy("tier", "ads").agg(size[0].alias("users"), size[1].alias("converters"))
+    exposed = users.withColumn("partner", F.explode("partners")).groupBy("tier", "partner", "ads").agg(
+        size[0].alias("exposed"), size[1].alias("converted"))
+    controls = F.col("users") - F.col("exposed")
+    matched = controls > 0
+    out = exposed.join(alike, ["tier", "ads"]).groupBy("tier", "partner").agg(
+        F.sum("exposed").alias("exposed_users"),
+        F.sum(F.when(matched, F.col("exposed")).otherwise(0)).alias("matched_users"),
+        F.sum(controls).alias("control_users"),
+        F.sum(F.when(matched, F.col("converted")).otherwise(0)).alias("matched_converters"),
+        F.sum(F.when(matched, F.col("exposed") * (F.col("converters") - F.col("converted")) / controls).otherwise(0.0))
+        .alias("expected_converters"))
+    return out.withColumn("lift", F.when(F.col("expected_converters") > 0,
+                                         F.col("matched_converters") / F.col("expected_converters")))

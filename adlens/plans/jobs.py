@@ -83,6 +83,11 @@ def partner_overlap_matrix(spark: SparkSession, data_dir: str, study: Study = BA
     return ov.partner_overlap_matrix(exposure)
 
 
+def partner_incrementality(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    """Converters among each partner's users against equally exposed users it never reached."""
+    return ov.partner_incrementality(load_tables(spark, data_dir), study)
+
+
 def frequency_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, exposure, converters = _overlap_inputs(spark, data_dir, study)
     return ov.frequency_distribution(exposure, converters)
@@ -132,6 +137,14 @@ existing_customer_flag = _journey_job(jr.existing_customer_flag)
 converter_flag = _journey_job(jr.converter_flag)
 channel_mix_conversion = _journey_job(jr.channel_mix_conversion)
 path_to_conversion_top = _journey_job(jr.path_to_conversion_top)
+existing_customer_media = _journey_job(jr.existing_customer_media)
+
+
+def abandoned_application_audience(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
+                                   out: str | None = None) -> DataFrame:
+    """Store the list of users with an unfinished application, replacing any earlier list."""
+    audience = jr.abandoned_application_audience(load_tables(spark, data_dir), study)
+    return replace_table(audience, table_location(spark, f"abandoned_applications/{_source_key(data_dir, study)}", out))
 
 
 def journey_report(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
@@ -236,6 +249,11 @@ def conversion_lag_distribution(spark: SparkSession, data_dir: str, study: Study
     return at.conversion_lag_distribution(conversions, interactions)
 
 
+def credit_reconciliation(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    """Conversions by credited campaign and by campaign of the last eligible touch."""
+    return at.credit_reconciliation(load_tables(spark, data_dir), study)
+
+
 # --- delivery and performance -----------------------------------------------------
 
 def _tables_job(fn, with_study: bool = True):

@@ -11,7 +11,7 @@ from adlens.plans import jobs
 
 # Jobs that store tables or fit models run actions while they are built, so
 # their plans are checked through the operators they call.
-SKIP = {"overlap_report", "journey_report", "displaced_attribution", "event_log_load", "impression_dedup_merge",
+SKIP = {"abandoned_application_audience", "overlap_report", "journey_report", "displaced_attribution", "event_log_load", "impression_dedup_merge",
         "user_exposure_upsert", "journey_incremental_refresh", "user_segment_clustering",
         "converter_propensity_model"}
 NAMES = sorted(n for n, f in vars(jobs).items()
