@@ -49,6 +49,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Every row of ``df`` as ``doc``, with a number of its own, ``row``.
+
+    The numbers are stored with the rows, so they stay the same however often they are read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused folder below the session's shared folder."""
     return f"{work_dir(spark)}/adlens/llm/{name}-{uuid4().hex}"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from adlens.llm.common import id_and_text, stored
+from adlens.llm.common import id_and_text, numbered, stored
 from adlens.llm.components import components
 
 WORD = re.compile(r"\w+")
@@ -233,6 +233,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
 
 
+def copy_groups(docs: DataFrame, *kept: str, text_col: str = "text", **options) -> DataFrame:
+    """For every row its columns ``kept``, ``n_chars``, the length of the text, and ``copy_group``.
+
+    That is a number which all near duplicates of a text share, and equal texts
+    without words too; an empty or missing text has none.  Rows are told apart
+    by numbers of their own, so row ids may repeat or be missing.
+    """
+    rows = numbered(docs.select(F.struct(*kept).alias("kept"), F.col(text_col).alias("text")))
+    text = F.col("doc.text")
+    found = near_duplicates(rows.select("row", text.alias("text")), "row", "text", **options)
+    # Texts are measured before the join, so that it does not shuffle them.
+    sizes = rows.select("row", "doc.kept", F.char_length(text).alias("n_chars"), F.xxhash64(text).alias("equal"))
+    group = F.when(F.col("n_chars") > 0, F.when(F.col("n_links") > 0, F.col("class_id")).otherwise(F.col("equal")))
+    return stored(sizes.join(found, "row").select("kept.*", "n_chars", group.alias("copy_group")), "copy-groups")
+
+
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` without those that have a near duplicate with a smaller id."""
     found = near_duplicates(docs, id_col, text_col, **options)

@@ -72,7 +72,8 @@ def bits(keys: Iterable) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   group_col: str | None = None, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS) -> DataFrame:
+                   group_col: str | None = None, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS,
+                   size_col: str | None = None) -> DataFrame:
     """Assign every document to sequences of ``capacity`` characters.
 
     Returns ``sequence``, ``start`` (where in the sequence the piece starts),
@@ -82,9 +83,10 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one duplicate group (``group_col``; equal texts without one).  A missing
     source or group conflicts with nothing.  A missing or empty text takes a
     place of length 0, so every row is in the result; repeated rows are packed
-    separately.  Texts are not shuffled, only their lengths.
+    separately.  Texts are not shuffled, only their lengths; with ``size_col``, which
+    holds them, and ``group_col`` the texts themselves are not needed.
     """
-    size = F.coalesce(F.char_length(text_col), F.lit(0))
+    size = F.coalesce(F.col(size_col) if size_col else F.char_length(text_col), F.lit(0))
     group = F.col(group_col) if group_col else F.when(size > 0, F.xxhash64(text_col))
     rows = docs.select(F.col(id_col).alias("id"), size.alias("size"), F.col(source_col).cast("string").alias("source"),
                        group.alias("group"))

@@ -30,8 +30,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document goes in training sequences that mix sources and hold no copies."""
-    return packing.pack_documents(table(spark, data_dir, "documents"))
+    """Where each document goes in training sequences that mix sources and hold no near copies."""
+    documents = ngram_join.copy_groups(table(spark, data_dir, "documents"), "doc_id", "source")
+    return packing.pack_documents(documents, size_col="n_chars", group_col="copy_group")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

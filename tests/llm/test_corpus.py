@@ -13,7 +13,7 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import functions as F
 
-from adlens.llm import archives, components, grading, hamming_search, ngram_join, outliers, packing
+from adlens.llm import archives, components, grading, hamming_search, ngram_join, outliers, packing, queries
 
 
 def closed(nodes, links) -> dict:
@@ -103,6 +103,19 @@ def test_packing_keeps_its_constraints(spark):
     assert sum(r.length for held in found.values() for r in held) == sum(map(len, texts))
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + ["?!", "?!", None, ""]
+    # Ids repeat and are missing; every text has a source of its own.
+    rows = [((7, 7, None)[i % 3], text, f"s{i}") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.withColumn("n_chars", F.lit("x")).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    for size, copies in ((len(texts[0]), 6), (2, 2)):
+        assert len({r.sequence for r in found if r.length == size}) == copies
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     sequences = packing.Sequences(10)
     assert sequences.put(7, 1, 0) == (0, 0)  # 3 left
