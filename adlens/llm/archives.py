@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 RECORD_ID = "urn:page:"
+NO_ID = "none"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_BYTES = 100
 
@@ -32,16 +33,17 @@ def payload_headers(pages: DataFrame, id_col: str = "page_id", html_col: str = "
 
 
 def revisits(headers: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """Pages whose payload another page with a smaller id has too, with that page: ``page_id``, ``refers_to``.
+    """Pages whose payload another page with a smaller id has too: ``page_id``, ``payload_digest`` and that page, ``refers_to``.
 
-    Payloads under ``least_bytes`` are not worth a reference.  The originals are
+    A page without an id comes after all others.  Payloads under ``least_bytes`` are not worth a reference.  The originals are
     aggregated before the shuffle, so a payload that very many pages share
     costs one row per task there, and the join may split its pages.
     """
     large = headers.where(F.col("payload_bytes") >= least_bytes)
     originals = (large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                  .where("n > 1").drop("n"))
-    return large.join(originals, "payload_digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    later = large.join(originals, "payload_digest").where("refers_to is not null and coalesce(page_id > refers_to, true)")
+    return later.select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def lines(*fields: tuple[str, Column | str]) -> Column:
@@ -61,19 +63,19 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     repeated = revisits(payload_headers(pages, id_col, html_col), least_bytes).withColumnRenamed("page_id", "id")
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.regexp_replace(url_col, r"[\r\n]", "").alias("url"),
-                        html.alias("html"))
-    rows = rows.join(repeated, rows.page_id == repeated.id, "left")
+                        html.alias("html"), F.sha2(F.encode(html, "UTF-8"), 256).alias("digest"))
+    rows = rows.join(repeated, rows.page_id.eqNullSafe(repeated.id) & (rows.digest == repeated.payload_digest), "left")
     size = F.octet_length("html")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), lines(("Content-Type", "text/html; charset=utf-8"),
                                                        ("Content-Length", size.cast("string"))), F.lit("\r\n"))
     block = F.when(F.col("refers_to").isNull(), F.concat(http, "html")).otherwise(http)
-    name = lambda column: F.concat(F.lit(f"<{RECORD_ID}"), F.col(column).cast("string"), F.lit(">"))
+    name = lambda column: F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col(column).cast("string"), F.lit(NO_ID)), F.lit(">"))
     again = F.col("refers_to").isNotNull()
     record = F.concat(
         F.lit(VERSION),
         lines(("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", name("page_id")),
               ("WARC-Target-URI", F.col("url")), ("WARC-Date", date),
-              ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2(F.encode("html", "UTF-8"), 256))),
+              ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
               ("WARC-Profile", F.when(again, PROFILE)), ("WARC-Refers-To", F.when(again, name("refers_to"))),
               ("Content-Type", "application/http; msgtype=response"),
               ("Content-Length", F.octet_length(block).cast("string"))),
@@ -91,7 +93,8 @@ def parsed(record: bytes, body: int) -> tuple:
     """Page, size, digest, type and original of a record without its version line."""
     fields = fields_of(record[:body])
     http_end = record.index(b"\r\n\r\n", body) + 4
-    page = int(fields["warc-record-id"].strip("<>").removeprefix(RECORD_ID))
+    name = fields["warc-record-id"].strip("<>").removeprefix(RECORD_ID)
+    page = None if name == NO_ID else int(name)
     if fields["warc-type"] == "revisit":
         size = int(fields_of(record[body:http_end])["content-length"])
         original = int(fields["warc-refers-to"].strip("<>").removeprefix(RECORD_ID))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,15 +75,27 @@ def test_packing_places_every_character(docs):
 
 
 def test_archives_of_odd_pages(spark, docs, tmp_path):
-    pages = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumnsRenamed({"doc_id": "page_id"})
+    pages = docs.withColumnsRenamed({"doc_id": "page_id"})
     archives.write_archives(pages, str(tmp_path / "w"), url_col="source", html_col="text")
-    found = {r.page_id: r for r in archives.read_archives(spark, str(tmp_path / "w")).collect()}
-    assert len(found) == pages.count()
+    records = archives.read_archives(spark, str(tmp_path / "w")).collect()
+    assert Counter(r.page_id for r in records) == Counter(r.page_id for r in pages.collect())
+    found = {r.page_id: r for r in records}
     if found:
         assert (found[5].record_type, found[5].refers_to, found[5].payload_bytes) == ("revisit", 4, len(LONG))
         assert found[1].payload_bytes == found[2].payload_bytes == 0
 
 
+def test_archives_keep_every_payload_of_a_repeated_page_id(spark, tmp_path):
+    a, b = "a" * 200, "b" * 300
+    pages = spark.createDataFrame([(1, a, "u"), (2, a, "u"), (2, b, "u"), (None, a, "u"), (None, b, "u")],
+                                  "page_id long, html string, url string")
+    archives.write_archives(pages, str(tmp_path / "w"))
+    found = archives.read_archives(spark, str(tmp_path / "w")).collect()
+    assert {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found} == {
+        (1, 200, "response", None), (2, 200, "revisit", 1), (2, 300, "response", None),
+        (None, 200, "revisit", 1), (None, 300, "revisit", 2)}
+
+
 def test_vectors_without_a_direction_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (100, None), (200, [0.0, 0.0]), (300, [nan, 1.0]), (400, [inf, 1.0]), (500, [None, 1.0]),
