@@ -332,13 +332,16 @@ def event_log_load(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY
 
 def impression_dedup_merge(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                            out: str | None = None, deliveries: int = 3) -> DataFrame:
-    """Merge the impression export, delivered as consecutive date ranges, into a distinct-row table."""
+    """Merge the impression export, delivered as consecutive date ranges and rows without a date, into a distinct-row table."""
     root = table_location(spark, f"impressions_distinct/{_source_key(data_dir, study)}", out)
     imps = read_named(spark, data_dir, "ad_impressions")
     dates = _dates(imps)
     size = max(1, -(-len(dates) // deliveries))
     for chunk in _chunks(dates, size):
         inc.merge_distinct(imps.where(F.col("event_date").isin(chunk)), root)
+    undated = imps.where(F.col("event_date").isNull())
+    if not undated.isEmpty():
+        inc.merge_distinct(undated, root)
     return spark.read.schema(schemas.IMPRESSIONS).parquet(root).select(*schemas.IMPRESSIONS.fieldNames())
 
 

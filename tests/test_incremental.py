@@ -27,6 +27,16 @@ def test_reruns_change_nothing(spark, sf0001, tmp_path):
         assert first == second, name
 
 
+def test_impressions_without_a_date_are_merged_once(spark, sf0001, tmp_path):
+    path = str(tmp_path / "ad_impressions.parquet")
+    rows = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").limit(50)
+    undated = rows.withColumn("event_date", F.lit(None).cast("date"))
+    rows.union(undated).union(undated).write.parquet(path)
+    found = _bag(jobs.impression_dedup_merge(spark, str(tmp_path), out=str(tmp_path / "merged")))
+    assert found == _bag(spark.read.schema(schemas.IMPRESSIONS).parquet(path).distinct())
+    assert any(row[schemas.IMPRESSIONS.fieldNames().index("event_date")] is None for row in found)
+
+
 def test_upsert_equals_whole_input_exposure(spark, sf0001, tmp_path):
     stored = _bag(jobs.user_exposure_upsert(spark, sf0001, out=str(tmp_path / "x"), dates_per_merge=5))
     assert stored == _bag(jobs.user_exposure(spark, sf0001))
