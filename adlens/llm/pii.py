@@ -23,6 +23,12 @@ IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# The length of an account number in each country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
+    for country in countries.split(",")}
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -57,6 +63,26 @@ def mod97(account: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits, each as long as its country has them.
+
+    The pattern may take in words that follow a number, so the search goes on
+    right after it.  Where a country's length is not known, the whole match counts.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        start, end = m.span()
+        ends = [i for i, c in enumerate(m[0], start + 1) if c != " "]
+        length = IBAN_LENGTHS.get(m[0][:2], len(ends))
+        if length <= len(ends):
+            end = ends[length - 1]
+        if length <= len(ends) and not text[end:end + 1].isalnum() and mod97(text[start:end]):
+            yield start, end
+            at = end
+        else:
+            at = start + 1
+
+
 def small(part: str) -> bool:
     """Whether a run of digits is a number up to 255."""
     digits = part.lstrip("0")
@@ -91,7 +117,7 @@ def score(text: str, kind: str, start: int, end: int) -> float:
 def all_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Base spans, then further ones that are sure enough and overlap none found before."""
     found = [(kind, a, b, score(text, kind, a, b)) for kind, a, b in base_spans(text)]
-    further = [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0])]
+    further = [("iban", *span) for span in accounts(text)]
     further += [("identity", *m.span()) for m in IDENTITY.finditer(text)]
     if further:
         taken = [(a, b) for _, a, b, _ in found if b - a]

@@ -77,6 +77,15 @@ def test_check_digits_and_context_decide():
     assert pii.masked("Mail a@b.org or +44 20 7946 0958.") == "Mail <email> or <phone>."
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up account numbers.
+    for number in ("AT61 1904 3002 3457 3201", "BE68539007547034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"):
+        for after in ("", " now", " BIC", " EUR", " BANK 2024", " AT61 1904 3002 3457 3201"):
+            want = after.replace("AT61 1904 3002 3457 3201", "<iban>")
+            assert pii.masked(number + after) == "<iban>" + want, number + after
+    assert pii.all_spans("BE68539007547034EUR") == []
+
+
 # --- byte-level BPE -------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
