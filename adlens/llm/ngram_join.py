@@ -250,6 +250,16 @@ def copy_groups(docs: DataFrame, *kept: str, text_col: str = "text", **options)
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller id."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    return docs.join(found.where(F.col(id_col) != F.col("class_id")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    """One row of each class of near duplicates: the one with the smallest id.
+
+    Of repeated rows one stays, also if their text has no words.  Row ids may
+    repeat or be missing.
+    """
+    rows = numbered(docs)
+    name, text = F.col("doc").getField(id_col), F.col("doc").getField(text_col)
+    found = near_duplicates(rows.select("row", text.alias("text")), "row", "text", **options)
+    marked = rows.select("row", name.alias("id"), F.xxhash64(text).alias("equal")).join(found, "row")
+    alone = F.col("n_links") == 0
+    kept = marked.groupBy(F.when(~alone, F.col("class_id")), F.when(alone, F.col("id")), F.when(alone, F.col("equal"))).agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row")).getField("row").alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")

@@ -113,11 +113,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pack, f"sequence string, start long, {id_col} {kind}, piece_start long, length long")
 
 
-def packed_texts(docs: DataFrame, places: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def packed_texts(docs: DataFrame, places: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 name_col: str | None = None) -> DataFrame:
     """The places of ``pack_documents`` with the piece of text that goes there, in ``text``.
 
-    Row ids must be unique.  Reading a sequence's pieces by ``start`` gives its text.
+    Row ids must be unique and present; ``name_col`` is a column of ``docs`` to return
+    in their place, which need not be.  Reading a sequence's pieces by ``start`` gives its text.
     """
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("whole"))
+    name = name_col or id_col
+    texts = docs.select(F.col(id_col), F.col(name).alias("name"), F.coalesce(F.col(text_col), F.lit("")).alias("whole"))
     piece = F.substring("whole", F.col("piece_start").cast("int") + 1, F.col("length").cast("int"))
-    return places.join(texts, id_col).select(*places.columns, piece.alias("text"))
+    columns = [F.col("name").alias(name) if column == id_col else F.col(column) for column in places.columns]
+    return places.join(texts, id_col).select(*columns, piece.alias("text"))

@@ -35,7 +35,9 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of text with their places in training sequences."""
-    return packing.packed_texts(docs, packing.pack_documents(docs))
+    # Document ids may repeat or be missing, so numbers of the rows lead from places to texts.
+    rows = common.numbered(docs).select("row", "doc.doc_id", "doc.text", "doc.source")
+    return packing.packed_texts(rows, packing.pack_documents(rows, "row"), "row", name_col="doc_id")
 
 
 STAGES = [
