@@ -185,11 +185,12 @@ def selected(page: Page) -> tuple[int, int]:
     for node in path:
         if page.tags[node] in WHOLE:
             return node, ends[node]
-    # Other elements with a core of their own belong to the article if they are as dense as
+    # Other elements, plain paragraphs too, belong to the article if they are as dense as
     # the thinnest element between the core and the body: take what holds them all.
     threshold = min(density[node] for node in path)
+    around = set(path)
     strong = [core, *(node for node in range(n)
-                      if sums[node] >= sums[core] / 2 and density[node] >= threshold and node not in path)]
+                      if density[node] >= threshold and density[node] and node not in around)]
     top = next(node for node in path if node <= min(strong) and max(strong) < ends[node])
     # Headings right before the article are its titles.
     start = top

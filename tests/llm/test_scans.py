@@ -128,6 +128,13 @@ def test_article_without_its_surroundings(page):
     assert main_text.main_text(page.format(BODY))[0] == f"Title\n{body}\n{body}"
 
 
+def test_uneven_parts_of_an_article_all_stay():
+    body = BODY.replace("&amp;", "&").strip()
+    part = lambda n: "<div>" + f"<p>{BODY}</p>" * n + "</div>"
+    assert main_text.main_text(part(10) + part(2))[0].split("\n") == [body] * 12
+    assert main_text.main_text(f"<p>{BODY}</p>" + part(10))[0].split("\n") == [body] * 11
+
+
 def test_any_markup_is_read():
     draw = random.Random(4)
     parts = ["<", "!", "[", "<!--", "-->", "<![", "<?", "</", "<p>", "</div>", "<div>", "<td>", "<tr>", "<script>",
