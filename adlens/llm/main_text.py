@@ -1,7 +1,8 @@
 """The main text of web pages, found by composite text density.
 
 An article has many characters for each tag and few of them in links.  Parts
-that mark themselves as menus, adverts and the like are left out first.  The
+that mark themselves as menus, adverts and the like are left out first, unless
+they hold an article or most of the text.  The
 density of every other element then says where the article is: the element whose
 children have the largest sum of densities is its core.
 """
@@ -9,8 +10,10 @@ children have the largest sum of densities is its core.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import e, log
 
 from pyspark.sql import DataFrame
@@ -34,9 +37,11 @@ HINTS = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
                   "comments disqus sidebar nav navbar navigation menu breadcrumb breadcrumbs footer cookie cookies "
                   "consent gdpr notice popup modal overlay newsletter subscribe signup login share sharing social "
                   "related recommended widget masthead toolbar pagination skip".split())
+COMMENTS = frozenset("comment comments disqus".split())
 WRAPPER = re.compile(r"(?:has|with|no|is)[-_]")
 HEADINGS = frozenset("h1 h2 h3".split())
 WHOLE = frozenset(("article", "main"))
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 
 
@@ -54,9 +59,12 @@ class Page(HTMLParser):
         self.open = [0]
         self.open_tags: Counter[str] = Counter()
         self.dropping = 0  # depth of ``open`` at which a part left out began
+        self.hinted: dict[int, bool] = {}  # elements named like parts to leave out; whether like comments
         self.feed(html)
         self.close()
         self.leave(1)
+        if self.hinted:
+            self.drop_hinted()
 
     def leave(self, depth: int) -> None:
         """Close the elements at and beyond a depth."""
@@ -82,14 +90,46 @@ class Page(HTMLParser):
             value = (value or "").lower()
             if key == "hidden" or key == "role" and value in LEFT_OUT_ROLES:
                 return True
-            if key in ("class", "id"):
-                for name in value.split():
-                    if not WRAPPER.match(name):
-                        words = re.split(r"[^a-z]+", name)
-                        if not HINTS.isdisjoint(words) or "header" in words and not inside:
-                            return True
         return False
 
+    def note_hints(self, node: int, attrs: list[tuple[str, str | None]]) -> None:
+        """Remember an element whose class or id has a word of ``HINTS``."""
+        inside = any(self.open_tags[whole] for whole in WHOLE)
+        words = {word for key, value in attrs if key in ("class", "id") for name in (value or "").lower().split()
+                 if not WRAPPER.match(name) for word in re.split(r"[^a-z]+", name)}
+        if not HINTS.isdisjoint(words) or "header" in words and not inside:
+            self.hinted[node] = not COMMENTS.isdisjoint(words)
+
+    def drop_hinted(self) -> None:
+        """Leave out hinted elements, but none that hold an article or most of the unlinked text around them.
+
+        Headings and sections inside an article are often named after their
+        titles, so their names say nothing.  Comments may be longer than the article.
+        """
+        n = len(self.tags)
+        wholes = [i for i in range(n) if self.tags[i] == "article" and i not in self.hinted]
+        wholes = wholes or [i for i in range(n) if self.tags[i] == "main"]
+        known, around, linked = set(wholes), [0] * n, [False] * n
+        for i in range(1, n):
+            parent = self.parents[i]
+            around[i] = around[parent] or (parent if parent in known else 0)
+            linked[i] = linked[parent] or self.tags[i] == "a"
+        sums = [0] * (n + 1)
+        for node, piece in self.pieces:
+            if piece and not linked[node]:
+                sums[node + 1] += len("".join(piece.split()))
+        sums = list(accumulate(sums))
+        size = lambda node: sums[self.ends[node]] - sums[node]
+        gone = bytearray(n)
+        for node, comments in self.hinted.items():
+            next_whole = bisect_right(wholes, node)
+            if (gone[node] or self.tags[node] in WHOLE or next_whole < len(wholes) and wholes[next_whole] < self.ends[node]
+                    or around[node] and self.tags[node] in TITLED
+                    or 2 * size(node) > size(around[node]) and not (comments and wholes)):
+                continue
+            gone[node:self.ends[node]] = b"\1" * (self.ends[node] - node)
+        self.pieces = [(node, piece) for node, piece in self.pieces if piece is None or not gone[node]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
@@ -110,6 +150,8 @@ class Page(HTMLParser):
             self.open_tags[tag] += 1
             if not self.dropping and self.unwanted(tag, attrs):
                 self.dropping = len(self.open) - 1
+            if not self.dropping and attrs:
+                self.note_hints(node, attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes no HTML element

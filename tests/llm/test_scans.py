@@ -135,6 +135,19 @@ def test_uneven_parts_of_an_article_all_stay():
     assert main_text.main_text(f"<p>{BODY}</p>" + part(10))[0].split("\n") == [body] * 11
 
 
+@pytest.mark.parametrize("page", [
+    "<div class=content-sidebar-wrap><article><p>{0}<p>{0}</article></div><div class=sidebar><p>{0}</div>",
+    "<div class=content-sidebar-wrap><main><p>{0}<p>{0}</main></div>",
+    "<div class=content-sidebar-wrap><p>{0}<p>{0}</div><div class=sidebar><p>{0}</div>",
+    "<article><p>{0}<section id=related-work><p>{0}</section><div class=ad>{0}</div></article>",
+    "<article><p>{0}<p>{0}</article><div id=comments><article class=comment><p>{0}<p>{0}<p>{0}<p>{0}</article></div>",
+])
+def test_names_alone_drop_no_article(page):
+    body = BODY.replace("&amp;", "&").strip()
+    assert main_text.main_text(page.format(BODY))[0] == f"{body}\n{body}"
+    assert main_text.main_text(f"<article><h2 id=login>Login</h2><p>{BODY}</article>")[0] == f"Login\n{body}"
+
+
 def test_any_markup_is_read():
     draw = random.Random(4)
     parts = ["<", "!", "[", "<!--", "-->", "<![", "<?", "</", "<p>", "</div>", "<div>", "<td>", "<tr>", "<script>",
