@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (archives, bpe, common, grading, hamming_search, licenses, main_text, ngram_join, outliers,
-                        packing, pii)
+from adlens.llm import (archives, bpe, common, forest, grading, hamming_search, licenses, main_text, ngram_join,
+                        outliers, packing, pii)
 
 # Grades of a rated text: 0 for a toxic one, 1 for other poor ones, 2 for good ones.
 GRADE = "CASE WHEN toxic = 1 THEN 0 ELSE 1 + quality END"
@@ -82,3 +82,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     return hamming_search.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it stands for the group."""
+    return forest.near_copies(table(spark, data_dir, "documents"))

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import (archives, bpe, grading, hamming_search, licenses, main_text, ngram_join, outliers, packing,
-                        pii)
+from adlens.llm import (archives, bpe, conversations, forest, grading, hamming_search, licenses, main_text, ngram_join,
+                        outliers, packing, pii, spelling)
 
 LONG = " ".join(f"word{i % 5000}" for i in range(60_000))
 # Made up for these tests.
@@ -40,6 +40,7 @@ SCANS = {
         [grading.features("good"), grading.features("bad")], grading.np.array([1, 0]), steps=5)),
     "quality": outliers.judged_texts,
     "near duplicates": ngram_join.near_duplicates,
+    "near copies": forest.near_copies,
     "main text": lambda docs: main_text.page_texts(docs, "doc_id", "source", "text"),
 }
 
@@ -67,6 +68,23 @@ def test_columns_stay(docs, name):
     assert found.count() <= docs.count()
 
 
+def test_spelling_of_odd_rows(spark, docs):
+    found = {r.word: (r.n, r.form, r.root) for r in spelling.spelling_variants(docs).collect()}
+    if not docs.isEmpty():
+        assert "word" not in found
+    long = spark.createDataFrame([("a" * 30_000 + " " + "a" * 30_001,)] * 5, "text string")
+    assert {(len(r.word), r.n_near) for r in spelling.spelling_variants(long).collect()} == {(30_000, 1), (30_001, 1)}
+
+
+def test_conversations_of_odd_rows(docs):
+    turns = docs.withColumns({"conv_id": F.col("doc_id"), "turn": F.col("doc_id"), "role": F.col("source")})
+    found = {r.conv_id: r for r in conversations.audited_conversations(turns).collect()}
+    assert set(found) == {r.doc_id for r in docs.collect()}
+    if found:
+        assert (found[1].blank, found[1].audit, found[3].duplicate, found[3].audit) == (1, "D", 1, "DD")
+    assert conversations.repaired_turns(turns).columns == ["conv_id", "place", "role", "text"]
+
+
 def test_packing_places_every_character(docs):
     total = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     places = packing.pack_documents(docs)
