@@ -24,6 +24,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 LEAST_LETTERS = 6
 LEAST_COUNT = 5
 TIMES_AS_FREQUENT = 5
+LETTERS_AT_ONCE = 1 << 16
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS,
@@ -50,21 +51,32 @@ def cut_words(words: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = mixed(np.arange(1, CODE_POINTS + 1, dtype=np.uint64))
 
-        def nodes(codes: np.ndarray) -> np.ndarray:
-            ahead, _ = powers(1 << max(len(codes), 64).bit_length())
-            return mixed(np.append(np.uint64(0), np.cumsum(letters.take(codes) * ahead[:len(codes)]))).view(np.int64)
+        def nodes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            """The node that the letters from each start to each end lead to."""
+            ahead, back = powers(1 << max(len(codes), LETTERS_AT_ONCE).bit_length())
+            sums = np.append(np.uint64(0), np.cumsum(letters.take(codes) * ahead[:len(codes)]))
+            return mixed((sums[ends] - sums[starts]) * back[starts]).view(np.int64)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                found = []
-                for number, word, n in zip(*(column.to_pylist() for column in batch.slice(start, 1000).columns)):
-                    codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
-                    heads, tails, size = nodes(codes), nodes(codes[::-1])[::-1], len(codes)
-                    found.append((
-                        np.full(2 * size + 1, number), np.full(2 * size + 1, n), np.append(heads[:-1], heads),
-                        np.append(tails[1:], tails), np.arange(2 * size + 1) < size,
-                        np.concatenate([[True], codes[1:] != codes[:-1], np.ones(size + 1, bool)])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
+            words = batch.column("word").to_pylist()
+            sizes = np.array(list(map(len, words)), np.int64)
+            for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(np.cumsum(sizes) // LETTERS_AT_ONCE)) + 1):
+                codes = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le"), np.uint32)
+                places = sizes[part] + 1
+                word = np.repeat(np.arange(len(part)), places)
+                ends = np.cumsum(sizes[part])[word]
+                starts = ends - sizes[part][word]
+                cuts = np.arange(len(word)) - word  # every place before, between and after the letters
+                heads, tails = nodes(codes, starts, cuts), nodes(codes[::-1], len(codes) - ends, len(codes) - cuts)
+                left_out = np.flatnonzero(cuts < ends)
+                at = cuts[left_out]
+                repeats = (at > starts[left_out]) & (codes[at] == codes[at - 1])
+                rows = np.append(left_out, np.arange(len(word)))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("number").take(pa.array(part[word[rows]])), batch.column("n").take(pa.array(part[word[rows]])),
+                    pa.array(heads[rows]), pa.array(np.append(tails[left_out + 1], tails)),
+                    pa.array(np.arange(len(rows)) < len(left_out)), pa.array(np.append(~repeats, np.ones(len(word), bool))),
+                ], names=names)
 
     return words.select("number", "word", "n").mapInArrow(
         cut, "number long, n long, head long, tail long, skips boolean, first boolean")
@@ -73,15 +85,15 @@ def cut_words(words: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """Every two words that differ by one letter, both ways: ``number``, ``other`` and ``other_n``.
 
-    No more words share a pair of nodes than there are letters.
+    No more words share a pair of nodes than there are letters, so all of them are brought together.
     """
-    cuts = stored(cut_words(words), "cuts")
-    others = cuts.select("head", "tail", F.col("number").alias("other"), F.col("n").alias("other_n"),
-                         F.col("skips").alias("other_skips"), F.col("first").alias("other_first"))
-    replaced = F.col("skips") & F.col("other_skips")
-    inserted = (F.col("skips") != F.col("other_skips")) & F.col("first") & F.col("other_first")
-    return cuts.join(others, ["head", "tail"]).where("number <> other").where(replaced | inserted).select(
-        "number", "other", "other_n")
+    word = F.struct("number", "n", "skips", "first")
+    groups = cut_words(words).groupBy("head", "tail").agg(F.collect_list(word).alias("words")).where(F.size("words") > 1)
+    pairs = groups.select("words", F.explode("words").alias("a")).select("a", F.explode("words").alias("b"))
+    replaced = F.col("a.skips") & F.col("b.skips")
+    inserted = (F.col("a.skips") != F.col("b.skips")) & F.col("a.first") & F.col("b.first")
+    return pairs.where("a.number <> b.number").where(replaced | inserted).select(
+        "a.number", F.col("b.number").alias("other"), F.col("b.n").alias("other_n"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
