@@ -8,7 +8,6 @@ large group of copies never becomes a table of pairs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import md5
 from math import ceil, log
@@ -17,18 +16,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from adlens.llm.common import id_and_text, numbered, stored
 from adlens.llm.components import components
+from adlens.llm.shingles import Index, Shingles, Sketch, band_hashes
 
-WORD = re.compile(r"\w+")
 NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 MOST_HASHES = 200
 BLOCK_ROWS = 4096
-KNOWN_WORDS = 500_000
 
 
 def bands_and_rows(similarity: float, recall: float = RECALL, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -45,54 +42,14 @@ def bands_and_rows(similarity: float, recall: float = RECALL, most_hashes: int =
     return found
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (the finishing step of splitmix64)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-class Ngrams:
-    """Hashes the n-grams of texts; a text of fewer words has one n-gram, all of them."""
+class Ngrams(Shingles):
+    """Hashes the n-grams of texts, in lower case."""
 
     def __init__(self, n: int = NGRAM):
-        self.n = n
-        self.known: dict[str, int] = {}
-        self.factors = mixed(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
+        super().__init__(r"\w", n)
 
     def __call__(self, text: str) -> np.ndarray:
-        words = WORD.findall(text.lower())
-        known = self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxh3_64_intdigest(word.encode("utf-8", "replace"))
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        size = len(words) - min(self.n, len(words)) + 1 if words else 0
-        total = np.zeros(size, np.uint64)
-        for i, factor in zip(range(len(words) - size + 1), self.factors):
-            total += codes[i:i + size] * factor
-        return np.unique(mixed(total))
-
-
-class MinHash:
-    """Band hashes of n-gram sets."""
-
-    def __init__(self, bands: int, rows: int):
-        self.bands, self.rows = bands, rows
-        seeds = np.arange(1, bands * rows + 1, dtype=np.uint64)
-        self.factors = (mixed(seeds) | np.uint64(1))[:, None]
-        self.numbers = mixed(np.arange(1, bands + 1, dtype=np.uint64))
-
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
-        least = np.full(self.bands * self.rows, np.iinfo(np.uint64).max)
-        for i in range(0, len(grams), 2048):  # a long text must not need a large table
-            product = grams[i:i + 2048] * self.factors
-            least = np.minimum(least, (product ^ (product >> np.uint64(32))).min(axis=1))
-        found = self.numbers.copy()
-        for row in least.reshape(self.bands, self.rows).T:
-            found = mixed(found ^ row)
-        return found.view(np.int64)
+        return super().__call__(text.lower())
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, n: int, bands: int, rows: int) -> DataFrame:
@@ -101,37 +58,16 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, n: int, bands: int,
     kind = texts.schema[id_col].dataType.simpleString()
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ngrams, minhash = Ngrams(n), MinHash(bands, rows)
+        ngrams, sketch = Ngrams(n), Sketch(bands * rows)
         for batch in batches:
             sets = list(map(ngrams, batch[text_col]))
             yield pd.DataFrame({"id": batch[id_col],
                                 "grams": [md5(s.tobytes()).digest() if len(s) else None for s in sets],
-                                "bands": [minhash(s) if len(s) else None for s in sets]})
+                                "bands": [band_hashes(sketch(s), bands) if len(s) else None for s in sets]})
 
     return texts.mapInPandas(sign, f"id {kind}, grams binary, bands array<long>")
 
 
-class Block:
-    """N-gram sets with an index from every n-gram to the sets that hold it."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array(list(map(len, sets)))
-        owners = np.repeat(np.arange(len(sets)), self.sizes)
-        flat = np.concatenate(sets)
-        order = np.argsort(flat, kind="stable")
-        self.grams, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
-        self.owners = owners[order]
-
-    def linked(self, grams: np.ndarray, similarity: float) -> np.ndarray:
-        """The sets at least so similar to the given one."""
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        at = at[self.grams[at] == grams]
-        count = self.count[at]
-        places = np.repeat(self.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        shared = np.bincount(self.owners[places], minlength=len(self.sizes))
-        return np.flatnonzero(shared >= similarity * (self.sizes + len(grams) - shared) - 1e-9)
-
-
 def linked_rows(left: pd.DataFrame, right: pd.DataFrame | None, similarity: float) -> pd.DataFrame:
     """Links within one block of texts, or between two: ``id``, ``links`` and ``root``.
 
@@ -140,7 +76,7 @@ def linked_rows(left: pd.DataFrame, right: pd.DataFrame | None, similarity: floa
     """
     rows = left if right is None else pd.concat([left, right], ignore_index=True)
     shift = 0 if right is None else len(left)
-    block = Block(list(rows["sets"][shift:]))
+    block = Index(list(rows["sets"][shift:]))
     copies, links, root = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
     for i, grams in enumerate(left["sets"]):
         others = block.linked(grams, similarity) + shift

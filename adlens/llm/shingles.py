@@ -29,6 +29,21 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(ahead), np.multiply.accumulate(back)
 
 
+@cache
+def letter_hashes() -> np.ndarray:
+    """A hash of every code point."""
+    return mixed(np.arange(1, CODE_POINTS + 1, dtype=np.uint64))
+
+
+@cache
+def matching(character: str) -> np.ndarray:
+    """For every code point, 1 if it matches a pattern."""
+    found = np.zeros(CODE_POINTS, np.int8)
+    for run in re.finditer(f"(?:{character})+", "".join(map(chr, range(CODE_POINTS)))):
+        found[run.start():run.end()] = 1
+    return found
+
+
 class Shingles:
     """Hashes the distinct n-grams of a text's words, sorted; a text of fewer words has one, all of them.
 
@@ -37,12 +52,9 @@ class Shingles:
     """
 
     def __init__(self, word_char: str, n: int, upper: str = "", lower: str = ""):
-        everything = "".join(map(chr, range(CODE_POINTS)))
-        self.inside = np.zeros(CODE_POINTS, np.int8)
-        for run in re.finditer(f"(?:{word_char})+", everything):
-            self.inside[run.start():run.end()] = 1
+        self.inside = matching(word_char)
         self.outside = re.compile(f"(?!{word_char})", re.DOTALL)
-        self.letters = mixed(np.arange(1, CODE_POINTS + 1, dtype=np.uint64))
+        self.letters = letter_hashes().copy() if upper else letter_hashes()
         for a, b in zip(upper, lower):
             self.letters[ord(a)] = self.letters[ord(b)]
         self.factors = mixed(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import stored
-from adlens.llm.shingles import CODE_POINTS, mixed, powers
+from adlens.llm.shingles import letter_hashes, mixed, powers
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 LEAST_LETTERS = 6
@@ -49,7 +49,7 @@ def cut_words(words: DataFrame) -> DataFrame:
     names = ["number", "n", "head", "tail", "skips", "first"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = mixed(np.arange(1, CODE_POINTS + 1, dtype=np.uint64))
+        letters = letter_hashes()
 
         def nodes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             """The node that the letters from each start to each end lead to."""
