@@ -1,126 +1,95 @@
 """Loading and incremental maintenance of stored tables.
 
-* :func:`load_event_logs` lands the raw exports, checked against their
-  declared schemas, as tables partitioned by reporting date.  Reloading a
-  date overwrites that partition only (dynamic partition overwrite), so a
-  rerun or a restart after a failure neither loses nor doubles rows.
+All tables are kept by reporting date with :mod:`adlens.plans.versions`: each
+merge writes new files and then commits them, so a stopped merge is redone and
+never harms what was stored before.
+
+* :func:`load_event_logs` lands the raw exports, checked against their declared
+  schemas; loading a corrected export again replaces the changed dates only.
 * :func:`merge_distinct` merges a delivery into a table holding each distinct
-  row once.  Only the partitions of the delivered dates are read, merged and
-  rewritten; merging the same delivery again is a no-op.
-* :func:`upsert_exposure` and :func:`refresh_journey` keep derived tables
-  current date by date.  What a reporting date contributes is stored as that
-  date's partition, and a small commit record then lists each date with the
-  rows it was made from.  A merge stopped before its commit is redone; a date to
-  which rows were added later is made again, and all others are skipped.  No
-  merge reads the logs of another date.
+  row once.  Only the delivered dates are read, merged and rewritten.
+* :func:`upsert_exposure` and :func:`refresh_journey` keep derived tables current
+  date by date.  A date whose log rows changed is made again, all others are skipped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from adlens.config import Study
 from adlens.functions.columns import identified
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.operators.common import in_scope
-from adlens.plans.storage import read_stored, replace_partitions
+from adlens.plans.versions import UNDATED, day_name, digests, latest, merge_delivery, on, replace_dates, stored_rows
 from adlens.sources import schemas
 from adlens.sources.tables import Tables, read_named
 
-COMMIT_SCHEMA = StructType([
-    StructField("version", LongType()),
-    StructField("dates", MapType(StringType(), LongType())),
-])
-
 
 # --- loading ------------------------------------------------------------------------
 
+def merge_logs(logs: dict[str, DataFrame], root: str) -> DataFrame:
+    """Make the stored logs equal to a new delivery; what changed per ``log`` and date.
+
+    See :func:`adlens.plans.versions.merge_delivery`.
+    """
+    return reduce(DataFrame.unionByName, [
+        merge_delivery(rows, f"{root}/{name}", "rows").select(F.lit(name).alias("log"), "*") for name, rows in logs.items()])
+
+
+def stored_log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return stored_rows(spark, f"{root}/{name}", "rows", schemas.EVENT_LOGS[name])
+
+
 def load_event_logs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Land the three exports under ``out/<log>`` partitioned by ``event_date``; rows per log and date.
+    """Land the three exports below ``out`` by reporting date; rows stored per log and date.
 
     Each export is checked against its declared schema first, so a missing or
     mistyped column fails the load.  The returned counts are read back from
     the stored tables.
     """
-    parts = []
-    for name in schemas.EVENT_LOGS:
-        df = read_named(spark, data_dir, name, validate=True)
-        replace_partitions(df, f"{out}/{name}", ["event_date"])
-        stored = spark.read.schema(schemas.EVENT_LOGS[name]).parquet(f"{out}/{name}")
-        parts.append(stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("log"), "event_date", "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    merge_logs({name: read_named(spark, data_dir, name, validate=True) for name in schemas.EVENT_LOGS}, out)
+    return reduce(DataFrame.unionByName, [
+        stored_log(spark, out, name).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("log"), "event_date", "rows") for name in schemas.EVENT_LOGS])
 
 
-def merge_distinct(batch: DataFrame, target: str, partition: str = "event_date") -> None:
+def merge_distinct(batch: DataFrame, target: str) -> None:
     """Merge ``batch`` into the table at ``target`` so that it holds each distinct row once.
 
-    Rows are equal when every column is equal, nulls included.  Only the
-    partitions of the batch's dates take part: they are read, unioned with
-    the batch, de-duplicated, checkpointed (which cuts the read of the target
-    out of the lineage) and written back over those partitions.
+    Rows are equal when every column is equal, nulls included.  Only the dates of
+    the batch take part: their stored rows are read, united with the batch and
+    written anew.
     """
     spark = batch.sparkSession
-    dates = batch.select(partition).distinct()
-    current = read_stored(spark, target, batch.schema)
-    merged = batch
-    if current is not None:
-        existing = current.join(dates, current[partition].eqNullSafe(dates[partition]), "left_semi")
-        merged = existing.select(*batch.columns).unionByName(batch)
-    stable = merged.distinct().checkpoint()
-    replace_partitions(stable, target, [partition])
-
-
-# --- committed dates ---------------------------------------------------------------------
-
-def committed_dates(spark: SparkSession, root: str) -> tuple[int, dict[str, int]]:
-    """The latest commit: its version, and each merged date with the log rows it was made from."""
-    commits = read_stored(spark, f"{root}/_log/*", COMMIT_SCHEMA, "json")
-    last = commits and commits.orderBy(F.desc("version")).first()
-    return (last["version"], last["dates"]) if last else (0, {})
-
-
-def _commit(spark: SparkSession, root: str, version: int, dates: dict[str, int]) -> None:
-    """Record merged dates.  Each attempt has a folder of its own, so one left by a stop is no obstacle."""
-    spark.createDataFrame([(version, dates)], COMMIT_SCHEMA).coalesce(1).write.json(f"{root}/_log/{uuid.uuid4().hex}")
+    _, done = latest(spark, target)
+    days = {r["day"] for r in batch.select(day_name().alias("day")).distinct().collect()}
+    current = stored_rows(spark, target, "rows", batch.schema, {day: part for day, part in done.items() if day in days})
+    if days:
+        replace_dates({"rows": current.unionByName(batch).distinct()}, target, dict.fromkeys(days, ""))
 
 
 def _merge_dates(logs: list[DataFrame], dates: list, root: str,
                  parts: Callable[[Column], dict[str, DataFrame]]) -> None:
-    """Store ``parts`` of those dates that are new or have other row counts than when they were merged.
+    """Store ``parts`` of those dates that are new or have other rows than when they were merged.
 
     ``parts`` gets the condition that selects the dates and returns the tables to
-    store, each with an ``event_date``; a date's partition is replaced as a whole.
+    store, each with an ``event_date``; a date is replaced as a whole, and one
+    that lost all its rows is forgotten.
     """
-    spark = logs[0].sparkSession
-    version, done = committed_dates(spark, root)
-    chosen = F.col("event_date").isin(list(dates))
-    days = reduce(DataFrame.unionByName, [log.where(chosen).select("event_date") for log in logs])
-    rows = {r["event_date"].isoformat(): r["count"] for r in days.groupBy("event_date").count().collect()}
-    changed = [day for day, n in rows.items() if done.get(day) != n]
-    if changed:
-        for name, part in parts(F.col("event_date").isin([dt.date.fromisoformat(d) for d in changed])).items():
-            replace_partitions(part, f"{root}/{name}", ["event_date"])
-        _commit(spark, root, version + 1, done | {day: rows[day] for day in changed})
-
-
-def _committed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """The stored part of all committed dates."""
-    full = StructType([*schema.fields, StructField("event_date", DateType())])
-    stored = read_stored(spark, f"{root}/{name}", full)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    _, done = committed_dates(spark, root)
-    return stored.where(F.col("event_date").isin([dt.date.fromisoformat(d) for d in done])).drop("event_date")
+    _, done = latest(logs[0].sparkSession, root)
+    days = {day.isoformat() if day else UNDATED for day in dates}
+    now = digests(*[log.where(on(days)) for log in logs])
+    changed = {day: digest for day, digest in now.items() if day not in done or done[day].digest != digest}
+    gone = (days - now.keys()) & done.keys()
+    if changed or gone:
+        replace_dates(parts(on(changed)), root, changed, gone)
 
 
 # --- per-user exposure upsert -----------------------------------------------------------
@@ -140,7 +109,7 @@ def upsert_exposure(t: Tables, study: Study, dates: list, root: str) -> None:
 
 def current_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Impressions per user and segment over all merged dates."""
-    return _committed(spark, root, "exposure", EXPOSURE).groupBy(*EXPOSURE_KEYS).agg(
+    return stored_rows(spark, root, "exposure", EXPOSURE).groupBy(*EXPOSURE_KEYS).agg(
         F.sum("impressions").alias("impressions"))
 
 
@@ -182,7 +151,7 @@ def refresh_journey(t: Tables, study: Study, dates: list, root: str) -> None:
 
 def current_journey(spark: SparkSession, root: str) -> DataFrame:
     """The journey over all merged dates, each row with its user's flags over all of them."""
-    exposed = _committed(spark, root, "exposed", StructType(STEPS.fields[:1])).distinct()
-    activities = _committed(spark, root, "activities", STEPS).join(exposed, "user_id", "left_semi")
-    flags = jr.combined_flags(_committed(spark, root, "flags", FLAG_PARTS))
-    return jr.with_flags(_committed(spark, root, "media", STEPS).unionByName(activities), flags)
+    exposed = stored_rows(spark, root, "exposed", StructType(STEPS.fields[:1])).distinct()
+    activities = stored_rows(spark, root, "activities", STEPS).join(exposed, "user_id", "left_semi")
+    flags = jr.combined_flags(stored_rows(spark, root, "flags", FLAG_PARTS))
+    return jr.with_flags(stored_rows(spark, root, "media", STEPS).unionByName(activities), flags)

@@ -9,6 +9,7 @@ table.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from functools import reduce
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from adlens.config import BANK_STUDY, Study
 from adlens.operators import attribution as at
 from adlens.operators import channels as ch
+from adlens.operators import combinations as cb
 from adlens.operators import delivery as dl
 from adlens.operators import journey as jr
 from adlens.operators import modeling as md
@@ -25,6 +27,7 @@ from adlens.operators import overlap as ov
 from adlens.operators import quality as qa
 from adlens.plans import incremental as inc
 from adlens.plans.storage import replace_table, table_location, work_dir
+from adlens.plans.versions import latest, stored_rows
 from adlens.sources import schemas
 from adlens.sources.tables import load_tables, read_named
 
@@ -275,9 +278,21 @@ application_funnel = _tables_job(dl.application_funnel)
 search_keyword_performance = _tables_job(dl.search_keyword_performance)
 site_performance = _tables_job(dl.site_performance)
 time_to_first_conversion = _tables_job(dl.time_to_first_conversion)
+conversion_time_curves = _tables_job(dl.conversion_time_curves)
 approx_daily_unique_users = _tables_job(dl.approx_daily_unique_users)
 
 
+# --- partners side by side -----------------------------------------------------------
+
+partner_reach_order = _tables_job(cb.partner_reach_order)
+
+
+def partner_combination_reach(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    """Reach of every combination of partners; the combinations are checkpointed in the working folder."""
+    work_dir(spark)
+    return cb.partner_combination_reach(load_tables(spark, data_dir), study)
+
+
 # --- data quality and lookups --------------------------------------------------------
 
 redelivered_rows_report = _tables_job(qa.redelivered_rows_report, with_study=False)
@@ -319,6 +334,12 @@ def _dates(*logs: DataFrame) -> list:
     return sorted(r["event_date"] for r in days.where(F.col("event_date").isNotNull()).collect())
 
 
+def _dates_to_merge(root: str, *logs: DataFrame) -> list:
+    """Reporting dates in the logs or in the stored table, ascending: a date may have lost all its rows."""
+    stored = {dt.date.fromisoformat(day) for day in latest(logs[0].sparkSession, root)[1] if day}
+    return sorted(stored.union(_dates(*logs)))
+
+
 def _chunks(items: list, size: int) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
@@ -342,7 +363,7 @@ def impression_dedup_merge(spark: SparkSession, data_dir: str, study: Study = BA
     undated = imps.where(F.col("event_date").isNull())
     if not undated.isEmpty():
         inc.merge_distinct(undated, root)
-    return spark.read.schema(schemas.IMPRESSIONS).parquet(root).select(*schemas.IMPRESSIONS.fieldNames())
+    return stored_rows(spark, root, "rows", schemas.IMPRESSIONS)
 
 
 def user_exposure_upsert(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
@@ -350,7 +371,7 @@ def user_exposure_upsert(spark: SparkSession, data_dir: str, study: Study = BANK
     """Merge the impressions into the stored per-user segment counts, a few dates per merge."""
     root = table_location(spark, f"user_exposure/{_source_key(data_dir, study)}", out)
     t = load_tables(spark, data_dir)
-    for chunk in _chunks(_dates(t.impressions), dates_per_merge):
+    for chunk in _chunks(_dates_to_merge(root, t.impressions), dates_per_merge):
         inc.upsert_exposure(t, study, chunk, root)
     return inc.current_exposure(spark, root)
 
@@ -360,6 +381,6 @@ def journey_incremental_refresh(spark: SparkSession, data_dir: str, study: Study
     """Build the stored journey date by date, refreshing flags as activities arrive."""
     root = table_location(spark, f"journey/{_source_key(data_dir, study)}", out)
     t = load_tables(spark, data_dir)
-    for chunk in _chunks(_dates(t.impressions, t.clicks, t.activities), dates_per_batch):
+    for chunk in _chunks(_dates_to_merge(root, t.impressions, t.clicks, t.activities), dates_per_batch):
         inc.refresh_journey(t, study, chunk, root)
     return inc.current_journey(spark, root)

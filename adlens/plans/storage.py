@@ -39,6 +39,18 @@ def table_location(spark: SparkSession, name: str, out: str | None = None) -> st
     return (out or f"{work_dir(spark)}/adlens/{name}").rstrip("/")
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the whole content of the table at ``path``.
+
+    Partitioned rows are brought together first, so that each partition has a few
+    files of a good size, not one from every task; large partitions are split again.
+    """
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the whole content of the table at ``path`` and read it back.
 
@@ -46,23 +58,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     written files back gives callers a DataFrame whose lineage starts at the
     stored table.
     """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType, format: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None if nothing was stored there yet; any other failure is raised."""
     try:

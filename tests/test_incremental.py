@@ -7,10 +7,11 @@ from collections import Counter
 from dataclasses import replace
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Tags
-from adlens.plans import jobs
+from adlens.plans import incremental, jobs, versions
 from adlens.sources import schemas
 
 
@@ -87,3 +88,67 @@ def test_journey_is_stored_by_reporting_date(spark, sf0001, tmp_path):
     logs = {r.event_date for name in schemas.EVENT_LOGS
             for r in spark.read.parquet(f"{sf0001}/{name}.parquet").select("event_date").distinct().collect()}
     assert stored <= logs
+
+
+def test_a_corrected_delivery_replaces_changed_dates_only(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    clicks = spark.read.parquet(f"{sf0001}/ad_clicks.parquet").select(*schemas.CLICKS.fieldNames())
+    merge = lambda rows: {r.event_date.isoformat(): tuple(r)[2:] for r in incremental.merge_logs({"ad_clicks": rows}, root).collect()}
+    stored = lambda: _bag(incremental.stored_log(spark, root, "ad_clicks"))
+    first = merge(clicks)
+    assert all(n == (0, rows, 0, rows, True) for n in first.values() for rows in [n[1]])
+    assert stored() == _bag(clicks)
+    before = versions.latest(spark, f"{root}/ad_clicks")
+    # Made-up corrections: one date loses all its rows, one has another row in place of one, one repeats a row.
+    gone, changed, longer = sorted(first)[5:8]
+    on = lambda day: F.col("event_date") == F.lit(day).cast("date")
+    one = lambda day: clicks.where(on(day)).limit(1)
+    rest = clicks.where(~on(gone) & ~on(changed)).union(one(longer))
+    second = rest.union(clicks.where(on(changed)).exceptAll(one(changed))).union(
+        one(changed).withColumn("site_id", F.lit("made up")))
+    expected = _bag(second)
+    found = merge(second)
+    n = lambda day: first[day][1]
+    assert {day: row for day, row in found.items() if row[4]} == {
+        gone: (n(gone), 0, n(gone), 0, True), changed: (n(changed), n(changed), 1, 1, True),
+        longer: (n(longer), n(longer) + 1, 0, 1, True)}
+    assert stored() == expected
+    version, now = versions.latest(spark, f"{root}/ad_clicks")
+    assert {day for day in before[1] if now.get(day) != before[1][day]} == {gone, changed, longer}
+    assert not any(row[4] for row in merge(second.repartition(3)).values())
+    assert versions.latest(spark, f"{root}/ad_clicks")[0] == version
+
+
+def test_a_stopped_write_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    clicks = spark.read.parquet(f"{sf0001}/ad_clicks.parquet").select(*schemas.CLICKS.fieldNames())
+    incremental.merge_logs({"ad_clicks": clicks}, root)
+    late = clicks.withColumn("event_date", F.date_add("event_date", 1))
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise KeyboardInterrupt
+        stopped.setattr(versions, "latest", lambda *a, real=versions.latest, calls=[]: stop() if calls else calls.append(1) or real(*a))
+        with pytest.raises(KeyboardInterrupt):  # all rows are written, but not committed
+            incremental.merge_logs({"ad_clicks": late}, root)
+    assert _bag(incremental.stored_log(spark, root, "ad_clicks")) == _bag(clicks)
+    incremental.merge_logs({"ad_clicks": late}, root)
+    assert _bag(incremental.stored_log(spark, root, "ad_clicks")) == _bag(late)
+
+
+def test_a_date_without_audience_rows_leaves_the_exposure(spark, sf0001, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for name in schemas.ALL_TABLES:
+        if name != "ad_impressions":
+            spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf0001}/ad_impressions.parquet")
+    emptied = F.dayofmonth("event_date") == 9
+    for delivery in (rows, rows.withColumn("placement_id", F.when(~emptied, F.col("placement_id"))),
+                     rows.where(~emptied)):
+        delivery.write.mode("overwrite").parquet(f"{src}/ad_impressions.parquet")
+        assert _bag(jobs.user_exposure_upsert(spark, src, out=out)) == _bag(jobs.user_exposure(spark, src))
+
+
+def test_few_files_for_each_date(spark, sf0001, tmp_path):
+    jobs.journey_report(spark, sf0001, out=str(tmp_path / "j"))
+    files = Counter(os.path.dirname(path) for path in spark.read.parquet(str(tmp_path / "j")).inputFiles())
+    assert set(files.values()) == {1}
