@@ -120,7 +120,7 @@ def grade_texts(docs: DataFrame, grader: Grader | None, id_col: str = "doc_id",
         return docs.select(id_col, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("array<double>").alias("tails"), F.lit(True).alias("selected"))
     graded = scan_texts(docs, id_col, text_col, grader, "expected_grade double, tails array<double>")
-    return graded.withColumn("selected", F.coalesce(F.element_at("tails", -1) >= least, F.lit(True)))
+    return graded.withColumn("selected", F.coalesce(F.try_element_at("tails", F.lit(-1)) >= least, F.lit(True)))
 
 
 def select_texts(docs: DataFrame, grader: Grader | None, text_col: str = "text", least: float = 0.5) -> DataFrame:

@@ -23,7 +23,7 @@ from adlens.llm.common import scan_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup td th time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr".split())
 # Start tags that end an open element of the named kinds, up to the element that holds them.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -37,10 +37,14 @@ HINTS = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
                   "comments disqus sidebar nav navbar navigation menu breadcrumb breadcrumbs footer cookie cookies "
                   "consent gdpr notice popup modal overlay newsletter subscribe signup login share sharing social "
                   "related recommended widget masthead toolbar pagination skip".split())
+# Words that may stand beside them in such names; with others the name tells of something else.
+PLAIN_WORDS = frozenset("area bar block body bottom box button buttons container content group header icons inline inner "
+                        "item items left link links list message panel right section slot top unit wrap wrapper".split())
 COMMENTS = frozenset("comment comments disqus".split())
 WRAPPER = re.compile(r"(?:has|with|no|is)[-_]")
 HEADINGS = frozenset("h1 h2 h3".split())
 WHOLE = frozenset(("article", "main"))
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 
@@ -95,8 +99,9 @@ class Page(HTMLParser):
     def note_hints(self, node: int, attrs: list[tuple[str, str | None]]) -> None:
         """Remember an element whose class or id has a word of ``HINTS``."""
         inside = any(self.open_tags[whole] for whole in WHOLE)
-        words = {word for key, value in attrs if key in ("class", "id") for name in (value or "").lower().split()
-                 if not WRAPPER.match(name) for word in re.split(r"[^a-z]+", name)}
+        names = [set(filter(None, re.split(r"[^a-z]+", name))) for key, value in attrs if key in ("class", "id")
+                 for name in (value or "").lower().split() if not WRAPPER.match(name)]
+        words = {word for name in names if not inside or name <= HINTS | PLAIN_WORDS for word in name}
         if not HINTS.isdisjoint(words) or "header" in words and not inside:
             self.hinted[node] = not COMMENTS.isdisjoint(words)
 
@@ -213,48 +218,74 @@ def densities(page: Page) -> list[float]:
     return found
 
 
-def selected(page: Page) -> tuple[int, int]:
-    """First element of the article and the one after its last."""
-    density, parents, ends = densities(page), page.parents, page.ends
+def selected(page: Page) -> bytearray:
+    """For every element, whether its text belongs to the article."""
+    density, tags, parents, ends = densities(page), page.tags, page.parents, page.ends
     n = len(density)
-    sums = [0.0] * n
+    taken, sums = bytearray(n), [0.0] * n
     for node in range(1, n):
         sums[parents[node]] += density[node]
     core = max(range(n), key=sums.__getitem__)
     path = [core]
     while path[-1]:
         path.append(parents[path[-1]])
-    for node in path:
-        if page.tags[node] in WHOLE:
-            return node, ends[node]
-    # Other elements, plain paragraphs too, belong to the article if they are as dense as
-    # the thinnest element between the core and the body: take what holds them all.
-    threshold = min(density[node] for node in path)
-    around = set(path)
-    strong = [core, *(node for node in range(n)
-                      if density[node] >= threshold and density[node] and node not in around)]
-    top = next(node for node in path if node <= min(strong) and max(strong) < ends[node])
+    whole = next((node for node in path if tags[node] in WHOLE), None)
+    if whole is not None:
+        parts = [whole]
+    else:
+        # Other blocks, plain paragraphs too, belong to the article if they are as dense as
+        # the thinnest element between the core and the body.  A block of no kind that
+        # is much thinner than those in the core is a line at the page's edge.
+        threshold, around = min(density[node] for node in path), set(path)
+        inner = sorted(density[node] for node in range(core + 1, ends[core]) if parents[node] == core and density[node])
+        usual = inner[len(inner) // 2] / 2 if inner else 0.0
+        parts, node = [], 1
+        while node < n:
+            least = threshold if tags[node] in PARAGRAPHS else max(threshold, usual)
+            if node == core or density[node] >= least and density[node] and node not in around and tags[node] not in INLINE:
+                parts.append(node)
+                node = ends[node]
+            else:
+                node += 1
+        if not core:
+            parts = parts or [0]
+            taken[0] = 1  # text of the page itself
+        # What stands between two parts goes with them if it is a paragraph, a heading or the like.
+        first, last = parts[0], parts[-1]
+        for node in range(first, last):
+            if parents[node] in around and tags[node] in PARAGRAPHS:
+                parts.append(node)
+        node = ends[last]
+        while node < n and parents[node] == parents[last] and tags[node] in PARAGRAPHS:
+            parts.append(node)
+            node = ends[node]
     # Headings right before the article are its titles.
-    start = top
-    for node in range(top - 1, parents[top], -1):
-        if parents[node] == parents[top]:
-            if page.tags[node] not in HEADINGS:
+    first = min(parts)
+    for node in range(first - 1, parents[first], -1):
+        if parents[node] == parents[first]:
+            if tags[node] not in HEADINGS:
                 break
-            start = node
-    return start, ends[top]
+            parts.append(node)
+    for node in parts:
+        taken[node:ends[node]] = b"\1" * (ends[node] - node)
+    if whole is None:
+        for node in range(core + 1, ends[core]):  # a block of links alone is a menu
+            if parents[node] == core and not density[node] and tags[node] not in INLINE | PARAGRAPHS:
+                taken[node:ends[node]] = bytes(ends[node] - node)
+    return taken
 
 
 def main_text(html: str) -> tuple[str, int]:
     """The article's text, a line for each block, and its length."""
     page = Page(html)
-    start, end = selected(page)
+    taken = selected(page)
     blocks, block = [], []
     for node, piece in [*page.pieces, (0, None)]:
         if piece is None:
             if line := " ".join("".join(block).split()):
                 blocks.append(line)
             block = []
-        elif start <= node < end:
+        elif taken[node]:
             block.append(piece)
     text = "\n".join(blocks)
     return text, len(text)

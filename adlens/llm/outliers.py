@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.common import stored
+from adlens.llm.common import numbered, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -178,7 +178,10 @@ def judged_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          "distance", kept.alias("kept"))
 
 
-def usual_texts(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that ``judged_texts`` keeps; a row without an id stays."""
-    rejected = judged_texts(docs, id_col, **options).where(~F.col("kept")).select(id_col)
-    return docs.join(rejected, id_col, "left_anti").select(*docs.columns)
+def usual_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
+                **options) -> DataFrame:
+    """The rows of ``docs`` that ``judged_texts`` keeps.  Each is judged alone, so ids may repeat or be missing."""
+    rows = numbered(docs)
+    texts = rows.select("row", *[F.col("doc").getField(name).alias(name) for name in (text_col, lang_col, source_col)])
+    judged = judged_texts(texts, "row", text_col, lang_col, source_col, **options)
+    return rows.join(judged.where("kept").select("row"), "row", "left_semi").select("doc.*")

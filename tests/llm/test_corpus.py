@@ -178,3 +178,17 @@ def test_quality_statistics_and_outliers(spark):
         assert not (judged[i].base_failed and judged[i].kept)
     assert all(judged[1000 + i].kept for i in range(300))
     assert not any(judged[2000 + i].kept for i in range(5))
+
+
+def test_ratings_of_one_grade_select_everything(spark):
+    docs = spark.createDataFrame([(1, "good words"), (2, None)], "doc_id long, text string")
+    grader = grading.train_grader(docs, docs.selectExpr("doc_id", "0 as rating"), "rating")
+    assert [r.selected for r in grading.grade_texts(docs, grader).collect()] == [True, True]
+    assert grading.select_texts(docs, grader).count() == 2
+
+
+def test_usual_texts_are_judged_one_by_one(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, good), (1, "short"), (None, good), (None, "short"), (2, None)]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], "doc_id long, text string, lang string, source string")
+    assert [(r.doc_id, r.text) for r in outliers.usual_texts(docs).orderBy("doc_id").collect()] == [(None, good), (1, good)]

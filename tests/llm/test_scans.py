@@ -148,6 +148,25 @@ def test_names_alone_drop_no_article(page):
     assert main_text.main_text(f"<article><h2 id=login>Login</h2><p>{BODY}</article>")[0] == f"Login\n{body}"
 
 
+@pytest.mark.parametrize("page", [
+    "<div><a href=/>Home</a> <a href=/n>News</a></div><div>{0}</div><div>{0}</div><div>Copyright 2020 Foo Inc.</div>",
+    "<div><a href=/>Home</a> <a href=/n>News</a></div><div><p>{0}<p>{0}</div><div>Copyright 2020 Foo Inc.</div>",
+    "<div><a href=/>Home</a></div><div><div><p>{0}</div><div><a href=/n>More</a></div><div><p>{0}</div></div><div>Foo Inc.</div>",
+])
+def test_plain_pages_give_the_article_alone(page):
+    body = BODY.replace("&amp;", "&").strip()
+    assert main_text.main_text(page.format(BODY))[0] == f"{body}\n{body}"
+
+
+def test_titles_prices_and_cells_stay():
+    body = BODY.replace("&amp;", "&").strip()
+    assert main_text.main_text(f"<main><h1>Title</h1><article><p>{BODY}</article></main>")[0] == f"Title\n{body}"
+    assert main_text.main_text(f"<article><p>{BODY}<div class=share-price>12.30</div></article>")[0] == f"{body}\n12.30"
+    assert main_text.main_text(f"<article><p>{BODY}<div class=share-buttons>Tell all</div></article>")[0] == body
+    table = "<table><tr><td>alpha</td><td>beta</td></tr></table>"
+    assert main_text.main_text(f"<article><p>{BODY}{table}</article>")[0] == f"{body}\nalpha\nbeta"
+
+
 def test_any_markup_is_read():
     draw = random.Random(4)
     parts = ["<", "!", "[", "<!--", "-->", "<![", "<?", "</", "<p>", "</div>", "<div>", "<td>", "<tr>", "<script>",
