@@ -438,15 +438,8 @@ def frequency_cap_outcomes(exposure: DataFrame, converters: DataFrame) -> DataFr
 
 # --- added conversions ---------------------------------------------------------------------
 
-def partner_incrementality(t: Tables, study: Study) -> DataFrame:
-    """Whether a partner adds conversions: its users against others with as many ads in the campaign tier.
-
-    Per tier and partner, exposed users are matched with users of the tier that
-    the partner never reached and that saw equally many of its display
-    impressions.  ``expected_converters`` is what the matched users would be at
-    their controls' rates.  Controls are never listed: they are what remains of a
-    tier's users with some number of impressions without the exposed ones.
-    """
+def tier_audience(t: Tables, study: Study) -> DataFrame:
+    """Per user and campaign tier: display ``ads`` seen, the set of ``partners`` that served them, ``converter`` 1 or 0."""
     tax, w, sec = study.taxonomy, study.post_view_seconds, whole_seconds("event_time")
     classes = campaign_classes(t, study).select("campaign_id", "is_search", "tier")
     rows = in_scope(t.impressions, study).where(
@@ -458,10 +451,26 @@ def partner_incrementality(t: Tables, study: Study) -> DataFrame:
         name_token("placement", tax.partner, tax.delimiter).alias("partner"), F.floor(sec / F.lit(w)).alias("bucket"),
     ).agg(F.count(F.lit(1)).alias("n"), F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"))
     converters = detections_from_cells(cells, t.activities, t, study, ("user_id", "tier"))
-    users = cells.groupBy("user_id", "tier").agg(
+    return cells.groupBy("user_id", "tier").agg(
         F.sum("n").alias("ads"), F.collect_set(F.when(has_partner(study), F.col("partner"))).alias("partners"),
     ).join(converters, ["user_id", "tier"], "left").withColumn(
         "converter", F.col("detected_time").isNotNull().cast("long"))
+
+
+def partner_incrementality(t: Tables, study: Study) -> DataFrame:
+    """Whether a partner adds conversions: its users against others with as many ads in the campaign tier.
+
+    Per tier and partner, exposed users are matched with users of the tier that
+    the partner never reached and that saw equally many of its display
+    impressions.  ``expected_converters`` is what the matched users would be at
+    their controls' rates.  Controls are never listed: they are what remains of a
+    tier's users with some number of impressions without the exposed ones.
+    """
+    return partner_lift(tier_audience(t, study))
+
+
+def partner_lift(users: DataFrame) -> DataFrame:
+    """:func:`partner_incrementality` of a :func:`tier_audience`."""
     size = [F.count(F.lit(1)), F.sum("converter")]
     alike = users.groupBy("tier", "ads").agg(size[0].alias("users"), size[1].alias("converters"))
     exposed = users.withColumn("partner", F.explode("partners")).groupBy("tier", "partner", "ads").agg(

@@ -21,6 +21,7 @@ from adlens.operators import attribution as at
 from adlens.operators import channels as ch
 from adlens.operators import combinations as cb
 from adlens.operators import delivery as dl
+from adlens.operators import intervals as iv
 from adlens.operators import journey as jr
 from adlens.operators import modeling as md
 from adlens.operators import overlap as ov
@@ -91,6 +92,12 @@ def partner_incrementality(spark: SparkSession, data_dir: str, study: Study = BA
     return ov.partner_incrementality(load_tables(spark, data_dir), study)
 
 
+def partner_lift_intervals(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    """Each partner's lift with the interval that chance leaves open."""
+    work_dir(spark)
+    return iv.partner_lift_intervals(load_tables(spark, data_dir), study)
+
+
 def frequency_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
     _, _, exposure, converters = _overlap_inputs(spark, data_dir, study)
     return ov.frequency_distribution(exposure, converters)
