@@ -193,21 +193,23 @@ def segment_converter_volume_from_cells(cells: DataFrame, converters: DataFrame,
     )
 
 
-def reach_frequency(exposure: DataFrame, converters: DataFrame) -> DataFrame:
+def reach_frequency(exposure: DataFrame, converters: DataFrame, unique_converters: bool = False) -> DataFrame:
     """Per segment: unique reach, impressions, mean frequency, impressions to converters.
 
     ``exposure`` has one row per (user, segment), so reach is a row count and
     needs no distinct aggregation.  ``overall_convertor`` counts impressions,
-    not users, so it may exceed ``unique_reach``.
+    not users, so it may exceed ``unique_reach``.  With ``unique_converters`` a
+    column of that name tells how many of the users converted.
     """
-    return _reach_report(_flagged(exposure, converters))
+    return _reach_report(_flagged(exposure, converters), unique_converters)
 
 
-def _reach_report(per_user: DataFrame) -> DataFrame:
+def _reach_report(per_user: DataFrame, unique_converters: bool = False) -> DataFrame:
     out = per_user.groupBy(*SEGMENT).agg(
         F.count(F.lit(1)).alias("unique_reach"),
         F.sum("impressions").alias("total_impressions"),
         F.sum(F.col("impressions") * F.col("converter")).cast("double").alias("overall_convertor"),
+        F.sum("converter").cast("long").alias("unique_converters"),
     )
     return out.select(
         *SEGMENT,
@@ -215,6 +217,7 @@ def _reach_report(per_user: DataFrame) -> DataFrame:
         "total_impressions",
         (F.col("total_impressions") / F.col("unique_reach")).alias("frequency"),
         "overall_convertor",
+        *(["unique_converters"] if unique_converters else []),
     )
 
 
@@ -306,9 +309,11 @@ def audience_inputs(t: Tables, study: Study):
     return enriched, cells, exposure, converters
 
 
-def overlap_report(t: Tables, study: Study) -> DataFrame:
+def overlap_report(t: Tables, study: Study, unique_converters: bool = False) -> DataFrame:
     """The whole overlap job: the pair matrix with the first segment's totals.
 
+    With ``unique_converters`` these include how many users of the first segment converted.
+
     The per-segment totals are joined on the full segment, nulls matching
     nulls; the segment table is small and AQE broadcasts it once its real size
     is known.
@@ -316,9 +321,9 @@ def overlap_report(t: Tables, study: Study) -> DataFrame:
     _, cells, exposure, converters = audience_inputs(t, study)
     per_user = _flagged(exposure, converters).checkpoint()
     pairs = _pair_report(per_user)
-    totals = _reach_report(per_user)
+    totals = _reach_report(per_user, unique_converters)
     joined = pairs.join(totals, segment_key_equal(pairs, totals, "a_", ""), "left")
-    return joined.select(*OVERLAP_REPORT_COLUMNS)
+    return joined.select(*OVERLAP_REPORT_COLUMNS, *(["unique_converters"] if unique_converters else []))
 
 
 # --- further overlap views ---------------------------------------------------------
@@ -423,14 +428,19 @@ def weekly_reach_trend(enriched: DataFrame, study: Study) -> DataFrame:
 FREQUENCY_BANDS = ((1, 1, "1"), (2, 3, "2-3"), (4, 7, "4-7"), (8, None, "8+"))
 
 
-def frequency_cap_outcomes(exposure: DataFrame, converters: DataFrame) -> DataFrame:
-    """Per segment and impression-frequency band: users, post-view converters and conversion rate."""
+def frequency_cap_outcomes(enriched: DataFrame, detections: DataFrame, study: Study) -> DataFrame:
+    """Per segment and impression-frequency band: users, post-view converters and conversion rate.
+
+    Impressions after a user's conversion could not bring it about and do not count.
+    """
     n = F.col("impressions")
     band = None
     for lo, hi, label in FREQUENCY_BANDS:
         cond = (n >= lo) if hi is None else ((n >= lo) & (n <= hi))
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
-    per_user = _flagged(exposure, converters)
+    before = F.coalesce(F.col("event_time") <= F.col("detected_time"), F.lit(True))
+    per_user = enriched.where(has_partner(study)).join(detections, "user_id", "left").where(before).groupBy(
+        "user_id", *SEGMENT).agg(F.count("*").alias("impressions"), F.max(F.col("detected_time").isNotNull().cast("long")).alias("converter"))
     out = per_user.groupBy(*SEGMENT, band.alias("frequency_band")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("converter").cast("long").alias("converters"))
     return out.withColumn("conversion_rate", F.col("converters") / F.col("users"))

@@ -114,8 +114,9 @@ def weekly_reach_trend(spark: SparkSession, data_dir: str, study: Study = BANK_S
 
 
 def frequency_cap_outcomes(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
-    _, _, exposure, converters = _overlap_inputs(spark, data_dir, study)
-    return ov.frequency_cap_outcomes(exposure, converters)
+    t = load_tables(spark, data_dir)
+    enriched = ov.enriched_impressions(t, study)
+    return ov.frequency_cap_outcomes(enriched, ov.post_view_detections(enriched, t.activities, t, study), study)
 
 
 def approx_pair_overlap(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:

@@ -81,7 +81,10 @@ def test_pair_matrix_laws(overlap_tables):
     conv = ov.post_view_converters(ov.enriched_impressions(overlap_tables, S), overlap_tables.activities,
                                    overlap_tables, S)
     pairs = {(r.a_partner, r.b_partner): r for r in ov.segment_pair_overlap(exposure, conv).collect()}
-    reach = {r.partner: r.unique_reach for r in ov.reach_frequency(exposure, conv).collect()}
+    totals = ov.reach_frequency(exposure, conv, unique_converters=True)
+    converters = exposure.join(conv, "user_id").groupBy("partner").count()
+    assert {r.partner: r.unique_converters for r in totals.where("unique_converters > 0").collect()} == dict(converters.collect())
+    reach = {r.partner: r.unique_reach for r in totals.collect()}
     for (a, b), r in pairs.items():
         mirror = pairs[(b, a)]
         assert (r.reach_overlap, r.sum_a_impressions, r.sum_b_impressions) == (
