@@ -110,11 +110,6 @@ def whole_days(end: str | Column, start: str | Column) -> Column:
     return floor_div(micros(end) - micros(start), MICROS_PER_DAY)
 
 
-def exact_days(end: str | Column, start: str | Column) -> Column:
-    """Elapsed days as a fraction."""
-    return (micros(end) - micros(start)) / F.lit(float(MICROS_PER_DAY))
-
-
 def zone_date(ts: str | Column, offset_hours: int) -> Column:
     """Calendar date of an instant in a fixed-offset zone, independent of the session zone."""
     shifted = micros(ts) + F.lit(offset_hours * 3600 * MICROS_PER_SECOND)

@@ -19,15 +19,10 @@ only look back ``window_days``.  Touches and conversions are merged into one
 time-ordered sequence per user, ordered within one-minute buckets and linked
 across buckets, and scanned (:func:`_scan_to_probes`): last and first touch
 take the latest touch before the conversion or the earliest after the
-window's start; linear and position-based credit need only each campaign's
-touch count inside the window (a difference of two running counts) and the
-window's first and last touch.  No conversion meets the other touches of its
-window, so a heavy cookie costs one row per (conversion, campaign).
-Time-decay weights every touch by its own age, so it pairs conversions with
-touches through a *bucketed band join* (:func:`eligible_touches`): time is
-cut into buckets one window long, each conversion looks up its own and the
-previous bucket, and the exact band is then tested per pair; a conversion
-only ever meets the touches inside its window.
+window's start; the others, and the comparison of all models by partner, need
+only totals of each campaign's or partner's touches inside the window
+(:func:`window_totals`).  No conversion meets the other touches of its window,
+so a heavy cookie costs one row per (conversion, campaign).
 """
 
 from __future__ import annotations
@@ -43,7 +38,6 @@ from adlens.functions.columns import (
     MICROS_PER_DAY,
     contains,
     contains_none,
-    exact_days,
     floor_div,
     identified,
     micros,
@@ -62,6 +56,7 @@ CONVERSION_COLUMNS = [
     "conversion_site", "conversion_partner",
 ]
 PAIR_COLUMNS = TOUCH_COLUMNS + CONVERSION_COLUMNS[1:]
+HALF_LIFE_DAYS = 7.0
 
 
 # --- inputs ---------------------------------------------------------------------
@@ -186,29 +181,6 @@ def distinct_conversions(conversions: DataFrame) -> DataFrame:
     return conversions.select("user_id", "conversion_time").distinct()
 
 
-def eligible_touches(conversions: DataFrame, touches: DataFrame, window_days: int) -> DataFrame:
-    """Pairs of a conversion and a strictly earlier touch at most ``window_days`` whole days before.
-
-    ``conversions`` has (user_id, conversion_time); ``touches`` has the
-    touch columns.  Buckets are ``window_days + 1`` days long, so every
-    eligible touch lies in the conversion's bucket or the one before.  Each
-    pair appears once: a touch has one bucket, and a conversion asks for two
-    different ones.
-    """
-    span = (window_days + 1) * MICROS_PER_DAY
-    conv = conversions.select(
-        "user_id", "conversion_time",
-        F.explode(F.array(floor_div(micros("conversion_time"), span),
-                          floor_div(micros("conversion_time"), span) - 1)).alias("bucket"),
-    )
-    tch = touches.withColumn("bucket", floor_div(micros("interaction_time"), span))
-    pairs = conv.join(tch, ["user_id", "bucket"], "inner").where(
-        (F.col("interaction_time") < F.col("conversion_time"))
-        & (whole_days("conversion_time", "interaction_time") <= F.lit(window_days))
-    )
-    return pairs.drop("bucket")
-
-
 def _first_null(c: str) -> Column:
     """Sort key putting nulls before every value when compared ascending."""
     return F.struct(F.col(c).isNotNull().alias("present"), F.col(c).alias("value"))
@@ -275,37 +247,54 @@ def _class_value(c: str) -> Column:
     return F.when(F.col(c) == "0", F.lit(None).cast("string")).otherwise(F.expr(f"substring({c}, 2)"))
 
 
-def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
-    """Each conversion shared equally among its eligible touches, totalled per campaign.
-
-    A conversion with ``k`` eligible touches, ``n_c`` of them from campaign
-    ``c``, gives ``c`` a credit of ``n_c / k``.  ``n_c`` is the number of the
-    campaign's touches strictly before the conversion minus those at or
-    before the window's start; both counts come from one as-of scan
-    (:func:`_scan_to_probes`), so conversions are never paired with touches
-    and a heavy cookie costs one row per (conversion, campaign it saw).
+def window_totals(conversions: DataFrame, touches: DataFrame, cls: str, values: dict[str, tuple[Column, str]],
+                  window_days: int, half_life_days: float | None = None) -> DataFrame:
+    """Per conversion and value of the text column ``cls``, totals of the touches inside the window.
+
+    ``values`` maps an output column to an expression over touches and ``"sum"``,
+    ``"min"`` or ``"max"``.  ``n`` counts the touches and, with ``half_life_days``,
+    ``weight`` adds up ``2^(-age / half life)``.
+
+    Time is cut into periods as long as the window.  A window then is the part of
+    the conversion's own period before it and the part of the previous period after
+    the window's start; both are running totals from the period's edge
+    (:func:`_scan_to_probes`), so nothing pairs conversions with touches and nothing
+    is subtracted.  Ages count from the start of the touch's period, so weights stay
+    small over any span of years.  Columns: user_id, conversion_time, cls, n, and
+    the values; ``cls`` is encoded (see :func:`_class_value`).
     """
-    span = F.lit((study.window_days + 1) * MICROS_PER_DAY)
-    conv = distinct_conversions(conversions)
-    events = interactions.select("user_id", _null_first_class("interaction_campaign").alias("cls"),
-                                 F.col("interaction_time").alias("event_time"), F.lit(1).cast("long").alias("n"))
-    probes = conv.select("user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
-    probes = probes.unionByName(conv.select(
-        "user_id", F.timestamp_micros(micros("conversion_time") - span).alias("probe_time"),
-        F.lit(True).alias("inclusive")))
-    scan = _scan_to_probes(events, probes, {"n": "sum"})
-    before = scan.where(~F.col("inclusive")).select(
-        "user_id", F.col("probe_time").alias("conversion_time"), "cls", F.col("n").alias("upto"))
-    expired = scan.where(F.col("inclusive")).select(
-        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
-        F.col("n").alias("old"))
-    per_campaign = (
-        before.join(expired, ["user_id", "conversion_time", "cls"])
-        .select("user_id", "conversion_time", "cls", (F.col("upto") - F.col("old")).alias("n"))
-        .where(F.col("n") > 0)
-    )
-    shares = per_campaign.withColumn("k", F.sum("n").over(_per_conversion()))
-    return shares.groupBy(_class_value("cls").alias("campaign")).agg(
+    span = (window_days + 1) * MICROS_PER_DAY
+
+    def in_period(time: str) -> Column:
+        return F.struct("user_id", floor_div(micros(time), span).alias("period")).alias("user_id")
+
+    totals = {"n": (F.lit(1).cast("long"), "sum"), **values}
+    if half_life_days:
+        half_life = F.lit(half_life_days * MICROS_PER_DAY)
+        totals["weight"] = (F.pow(F.lit(2.0), F.pmod(micros("interaction_time"), F.lit(span)) / half_life), "sum")
+    how = {name: h for name, (_, h) in totals.items()}
+    events = touches.select(in_period("interaction_time"), _null_first_class(cls).alias("cls"),
+                            F.col("interaction_time").alias("event_time"), *[c.alias(v) for v, (c, _) in totals.items()])
+    parts = []
+    for back, after in ((0, False), (span, True)):
+        probes = conversions.select("user_id", F.timestamp_micros(micros("conversion_time") - F.lit(back)).alias(
+            "probe_time")).select(in_period("probe_time"), "probe_time", F.lit(False).alias("inclusive"))
+        part = _scan_to_probes(events, probes, how, after=after).where(F.col("n") > 0)
+        end = micros("probe_time") + F.lit(back)
+        if half_life_days:
+            age = end - F.col("user_id.period") * F.lit(span)
+            part = part.withColumn("weight", F.col("weight") * F.pow(F.lit(2.0), -age / half_life))
+        parts.append(part.select(F.col("user_id.user_id").alias("user_id"),
+                                 F.timestamp_micros(end).alias("conversion_time"), "cls", *how))
+    merge = {"sum": F.sum, "min": F.min, "max": F.max}
+    return parts[0].unionByName(parts[1]).groupBy("user_id", "conversion_time", "cls").agg(
+        *[merge[h](v).alias(v) for v, h in how.items()])
+
+
+def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
+    """Each conversion shared equally among its eligible touches, totalled per campaign."""
+    rows = window_totals(distinct_conversions(conversions), interactions, "interaction_campaign", {}, study.window_days)
+    return rows.withColumn("k", F.sum("n").over(_per_conversion())).groupBy(_class_value("cls").alias("campaign")).agg(
         F.sum(F.col("n") / F.col("k")).alias("credit"),
         F.sum("n").alias("touches"),
         F.count(F.lit(1)).alias("conversions"),
@@ -313,13 +302,38 @@ def linear_attribution(conversions: DataFrame, interactions: DataFrame, study: S
 
 
 def time_decay_attribution(conversions: DataFrame, interactions: DataFrame, study: Study,
-                           half_life_days: float = 7.0) -> DataFrame:
+                           half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Credit by weight ``2^(-gap / half_life)``, normalised per conversion, totalled per campaign."""
-    pairs = eligible_touches(distinct_conversions(conversions), interactions, study.window_days)
-    weight = F.pow(F.lit(2.0), -exact_days("conversion_time", "interaction_time") / F.lit(half_life_days))
-    weighted = pairs.withColumn("w", weight)
-    credited = weighted.withColumn("credit", F.col("w") / F.sum("w").over(_per_conversion()))
-    return credited.groupBy(F.col("interaction_campaign").alias("campaign")).agg(F.sum("credit").alias("credit"))
+    rows = window_totals(distinct_conversions(conversions), interactions, "interaction_campaign", {},
+                         study.window_days, half_life_days)
+    shares = rows.withColumn("credit", F.col("weight") / F.sum("weight").over(_per_conversion()))
+    return shares.groupBy(_class_value("cls").alias("campaign")).agg(F.sum("credit").alias("credit"))
+
+
+def _touch_order(*names: str) -> Column:
+    """Touches by time, then by the named columns, nulls first."""
+    return F.struct(micros("interaction_time").alias("t"), *[_first_null(c).alias(c) for c in names])
+
+
+def _position_credit(first_share: float, last_share: float) -> Column:
+    """A class's part of a conversion, from its touches ``n`` of ``k`` and whether it has the first or last one."""
+    ends = F.col("is_first") + F.col("is_last")
+    middle = 1.0 - first_share - last_share
+    return (
+        F.when(F.col("k") <= 2, F.col("n") / F.col("k"))
+        .otherwise(F.col("is_first") * F.lit(first_share) + F.col("is_last") * F.lit(last_share)
+                   + (F.col("n") - ends) * F.lit(middle) / (F.col("k") - 2))
+    )
+
+
+def _with_ends(rows: DataFrame) -> DataFrame:
+    """Adds the conversion's touches ``k`` and, as 1/0, whether the row's class has its first and last touch."""
+    per_conv = _per_conversion()
+    return rows.withColumns({
+        "k": F.sum("n").over(per_conv),
+        "is_first": (F.col("first_k") == F.min("first_k").over(per_conv)).cast("long"),
+        "is_last": (F.col("last_k") == F.max("last_k").over(per_conv)).cast("long"),
+    })
 
 
 def position_based_attribution(conversions: DataFrame, interactions: DataFrame, study: Study,
@@ -328,55 +342,51 @@ def position_based_attribution(conversions: DataFrame, interactions: DataFrame,
 
     Touches of a window are ordered by (time, type, campaign), nulls first.
     A conversion with one eligible touch gives it all the credit, with two
-    half each.  Per (conversion, campaign) only three things are needed: its
-    eligible touch count (touches strictly before the conversion minus those
-    at or before the window's start), its latest touch before the conversion
-    and its earliest touch after the window's start (each inside the window
-    when the count is positive).  They come from two as-of scans
-    (:func:`_scan_to_probes`), so conversions are never paired with touches.
+    half each.
     """
-    span = F.lit((study.window_days + 1) * MICROS_PER_DAY)
-    conv = distinct_conversions(conversions)
-    order_key = F.struct(micros("interaction_time").alias("t"), _first_null("interaction_type").alias("type"),
-                         _first_null("interaction_campaign").alias("campaign"))
-    events = interactions.select("user_id", _null_first_class("interaction_campaign").alias("cls"),
-                                 F.col("interaction_time").alias("event_time"),
-                                 F.lit(1).cast("long").alias("n"), order_key.alias("k"))
-    at_conversion = conv.select("user_id", F.col("conversion_time").alias("probe_time"),
-                                F.lit(False).alias("inclusive"))
-    window_start = conv.select("user_id", F.timestamp_micros(micros("conversion_time") - span).alias("probe_time"))
-    back = _scan_to_probes(events, at_conversion.unionByName(window_start.withColumn("inclusive", F.lit(True))),
-                           {"n": "sum", "k": "max"})
-    upto = back.where(~F.col("inclusive")).select(
-        "user_id", F.col("probe_time").alias("conversion_time"), "cls", F.col("n").alias("upto"),
-        F.col("k").alias("last_k"))
-    old = back.where(F.col("inclusive")).select(
-        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
-        F.col("n").alias("old"))
-    ahead = _scan_to_probes(events.drop("n"), window_start.withColumn("inclusive", F.lit(False)),
-                            {"k": "min"}, after=True).select(
-        "user_id", F.timestamp_micros(micros("probe_time") + span).alias("conversion_time"), "cls",
-        F.col("k").alias("first_k"))
-    rows = (
-        upto.join(old, ["user_id", "conversion_time", "cls"]).join(ahead, ["user_id", "conversion_time", "cls"])
-        .withColumn("n", F.col("upto") - F.col("old")).where(F.col("n") > 0)
-    )
+    order = _touch_order("interaction_type", "interaction_campaign")
+    rows = window_totals(distinct_conversions(conversions), interactions, "interaction_campaign",
+                         {"first_k": (order, "min"), "last_k": (order, "max")}, study.window_days)
+    return _with_ends(rows).groupBy(_class_value("cls").alias("campaign")).agg(
+        F.sum(_position_credit(first_share, last_share)).alias("credit"))
+
+
+def partner_credit_models(conversions: DataFrame, interactions: DataFrame, study: Study,
+                          half_life_days: float = HALF_LIFE_DAYS, first_share: float = 0.4,
+                          last_share: float = 0.4) -> DataFrame:
+    """Conversions per partner as the ad server credited them and under five rules, side by side.
+
+    Only conversions with an eligible touch count, and each gives one credit in every
+    column, so the columns have equal sums.  The server's credit for a conversion
+    logged in several rows is split among them.  Touches that a rule treats alike are
+    ordered by partner, nulls first.  All rules share one set of totals per
+    (conversion, partner).
+    """
+    order = _touch_order("interaction_type", "interaction_campaign", "interaction_partner")
+    recent_click = F.struct(
+        (~F.col("is_click")).alias("view"), (-micros("interaction_time")).alias("recency"),
+        _first_null("interaction_campaign").alias("campaign"), _first_null("interaction_partner").alias("partner"))
+    rows = window_totals(
+        distinct_conversions(conversions), interactions, "interaction_partner",
+        {"first_k": (order, "min"), "last_k": (order, "max"), "best_k": (recent_click, "min")},
+        study.window_days, half_life_days)
     per_conv = _per_conversion()
-    marked = rows.select(
-        "cls", "n",
-        F.sum("n").over(per_conv).alias("k"),
-        (F.col("first_k") == F.min("first_k").over(per_conv)).cast("long").alias("is_first"),
-        (F.col("last_k") == F.max("last_k").over(per_conv)).cast("long").alias("is_last"),
-    )
-    middle = 1.0 - first_share - last_share
-    credit = (
-        F.when(F.col("k") == 1, F.col("n").cast("double"))
-        .when(F.col("k") == 2, F.col("n") * F.lit(0.5))
-        .otherwise(
-            F.col("is_first") * F.lit(first_share) + F.col("is_last") * F.lit(last_share)
-            + (F.col("n") - F.col("is_first") - F.col("is_last")) * F.lit(middle) / (F.col("k") - 2))
-    )
-    return marked.groupBy(_class_value("cls").alias("campaign")).agg(F.sum(credit).alias("credit"))
+    touched = _with_ends(rows).select(
+        "user_id", "conversion_time", "cls",
+        F.lit(0.0).alias("server_credit"),
+        (F.col("best_k") == F.min("best_k").over(per_conv)).cast("double").alias("last_touch"),
+        F.col("is_first").cast("double").alias("first_touch"),
+        (F.col("n") / F.col("k")).alias("linear"),
+        (F.col("weight") / F.sum("weight").over(per_conv)).alias("time_decay"),
+        _position_credit(first_share, last_share).alias("position_based"))
+    models = touched.columns[3:]
+    served = conversions.groupBy("user_id", "conversion_time", _null_first_class("conversion_partner").alias("cls")).agg(
+        F.count(F.lit(1)).alias("n"))
+    served = served.withColumn("server_credit", F.col("n") / F.sum("n").over(per_conv)).join(
+        rows.select("user_id", "conversion_time"), ["user_id", "conversion_time"], "left_semi")
+    served = served.select("cls", "server_credit", *[F.lit(0.0).alias(m) for m in models[1:]])
+    return touched.select("cls", *models).unionByName(served).groupBy(_class_value("cls").alias("partner")).agg(
+        *[F.sum(m).alias(m) for m in models])
 
 
 # --- lag to conversion ---------------------------------------------------------------------

@@ -240,9 +240,11 @@ def displaced_attribution_summary(spark: SparkSession, data_dir: str, study: Stu
 
 
 def _model_job(model):
+    """A model of credit.  Converters' touches are checkpointed, so each log is read once, not for every scan."""
     def job(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+        work_dir(spark)
         _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
-        return model(conversions, interactions, study)
+        return model(conversions.checkpoint(), interactions.checkpoint(), study)
     job.__name__ = model.__name__
     job.__doc__ = model.__doc__
     return job
@@ -253,6 +255,7 @@ first_touch_attribution = _model_job(at.first_touch_attribution)
 linear_attribution = _model_job(at.linear_attribution)
 time_decay_attribution = _model_job(at.time_decay_attribution)
 position_based_attribution = _model_job(at.position_based_attribution)
+partner_credit_models = _model_job(at.partner_credit_models)
 
 
 def conversion_lag_distribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
