@@ -378,6 +378,20 @@ def channel_mix_conversion(t: Tables, study: Study) -> DataFrame:
     return out.withColumn("rate", F.col("converters") / F.col("users"))
 
 
+def media_steps(t: Tables, study: Study) -> DataFrame:
+    """Every labelled media touch, without site activities."""
+    return reduce(DataFrame.unionByName, [
+        f(t, study) for f in (search_click_touches, display_click_touches, display_impression_touches)])
+
+
+def first_conversions(media: DataFrame, t: Tables, study: Study) -> DataFrame:
+    """Per user, the time of their first conversion after the first of their ``media`` steps."""
+    first = media.groupBy("user_id").agg(F.min("event_time").alias("first_step"))
+    conversions = with_roles(t.activities, t, study).where("is_conversion").join(first, "user_id")
+    return conversions.where(F.col("event_time") > F.col("first_step")).groupBy("user_id").agg(
+        F.min("event_time").alias("conversion_time"))
+
+
 def path_to_conversion_top(t: Tables, study: Study, k: int = 100) -> DataFrame:
     """The ``k`` most common media paths that end in an on-site conversion.
 
@@ -386,12 +400,8 @@ def path_to_conversion_top(t: Tables, study: Study, k: int = 100) -> DataFrame:
     the user.  ``share`` is the path's part of all users with a path; ties go to
     the path that sorts first.
     """
-    media = reduce(DataFrame.unionByName, [
-        f(t, study) for f in (search_click_touches, display_click_touches, display_impression_touches)])
-    first = media.groupBy("user_id").agg(F.min("event_time").alias("first_step"))
-    conversions = with_roles(t.activities, t, study).where("is_conversion").join(first, "user_id")
-    ends = conversions.where(F.col("event_time") > F.col("first_step")).groupBy("user_id").agg(
-        F.min("event_time").alias("conversion_time"))
+    media = media_steps(t, study)
+    ends = first_conversions(media, t, study)
     steps = media.join(ends, "user_id").where(F.col("event_time") < F.col("conversion_time"))
     paths = user_paths(with_flags(steps.select(*JOURNEY_COLUMNS), user_flags(t, study)))
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("users"), F.sum("ecm").alias("existing_customers"))

@@ -26,6 +26,7 @@ from adlens.operators import journey as jr
 from adlens.operators import modeling as md
 from adlens.operators import overlap as ov
 from adlens.operators import quality as qa
+from adlens.operators import sequences as sq
 from adlens.plans import incremental as inc
 from adlens.plans.storage import replace_table, table_location, work_dir
 from adlens.plans.versions import latest, stored_rows
@@ -151,6 +152,12 @@ path_to_conversion_top = _journey_job(jr.path_to_conversion_top)
 existing_customer_media = _journey_job(jr.existing_customer_media)
 
 
+def frequent_conversion_sequences(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY) -> DataFrame:
+    """Short step sequences many converters share; steps and counts are checkpointed in the working folder."""
+    work_dir(spark)
+    return sq.frequent_conversion_sequences(load_tables(spark, data_dir), study)
+
+
 def abandoned_application_audience(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                                    out: str | None = None) -> DataFrame:
     """Store the list of users with an unfinished application, replacing any earlier list."""
