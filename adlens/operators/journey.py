@@ -28,7 +28,7 @@ import re
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.config import Study
@@ -129,38 +129,47 @@ def site_activity_steps(t: Tables, study: Study, exposed: DataFrame | None = Non
 
 # --- per-user flags ---------------------------------------------------------------
 
+FACTS = {"has_login": F.max, "has_approval": F.max, "first_login": F.min, "last_approval": F.max, "has_conversion": F.max}
+
+
+def flag_facts(acts: DataFrame, *by: str | Column) -> DataFrame:
+    """What each activity says about its user's flags; ``acts`` has the roles of the tags."""
+    sec = whole_seconds("event_time")
+    return acts.select(
+        *by, F.col("is_login").alias("has_login"), F.col("is_approval").alias("has_approval"),
+        F.when(F.col("is_login"), sec).alias("first_login"), F.when(F.col("is_approval"), sec).alias("last_approval"),
+        F.col("is_conversion").alias("has_conversion"))
+
+
+def merged_facts(facts: DataFrame, *by: str) -> DataFrame:
+    """One row of facts per key; merged facts may be merged again."""
+    return facts.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in FACTS.items()])
+
+
 def flag_aggregates(t: Tables, study: Study, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """What a user's flags follow from; parts over different dates combine by :func:`combined_flags`."""
     acts = with_roles(t.activities, t, study).where(F.col("user_id").isNotNull())
-    sec = whole_seconds("event_time")
-    return acts.groupBy(*by).agg(
-        F.max(F.col("is_login")).alias("has_login"),
-        F.max(F.col("is_approval")).alias("has_approval"),
-        F.min(F.when(F.col("is_login"), sec)).alias("first_login"),
-        F.max(F.when(F.col("is_approval"), sec)).alias("last_approval"),
-        F.max(F.col("is_conversion")).alias("has_conversion"),
-    )
+    return merged_facts(flag_facts(acts, *by), *by)
 
 
-def _ecm() -> F.Column:
+def _ecm() -> Column:
     logged_in_first = F.coalesce(F.col("first_login") < F.col("last_approval"), F.lit(False))
     return (F.col("has_login") & (~F.col("has_approval") | logged_in_first)).cast("long")
 
 
+def flags_of(facts: DataFrame, *keep: str) -> DataFrame:
+    """``ecm`` and ``convertors`` as 1/0 from merged facts."""
+    return facts.select("user_id", _ecm().alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"), *keep)
+
+
 def combined_flags(parts: DataFrame) -> DataFrame:
-    """Per user, ``ecm`` and ``convertors`` as 1/0 from the parts of ``flag_aggregates``."""
-    ends = {"first_login": F.min}
-    names = ("has_login", "has_approval", "first_login", "last_approval", "has_conversion")
-    return _flags(parts.groupBy("user_id").agg(*[ends.get(c, F.max)(c).alias(c) for c in names]))
+    """Per user, the flags from the parts of ``flag_aggregates``."""
+    return flags_of(merged_facts(parts, "user_id"))
 
 
 def user_flags(t: Tables, study: Study) -> DataFrame:
     """Per user with any activity: ``ecm`` and ``convertors`` as 1/0."""
-    return _flags(flag_aggregates(t, study))
-
-
-def _flags(agg: DataFrame) -> DataFrame:
-    return agg.select("user_id", _ecm().alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"))
+    return flags_of(flag_aggregates(t, study))
 
 
 def existing_customer_flag(t: Tables, study: Study) -> DataFrame:

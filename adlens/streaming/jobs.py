@@ -6,31 +6,33 @@ it watches the exports of ``data_dir``, processes every file that has arrived
 result.  Starting it again later processes only new files; stopping it at any
 point and restarting neither loses nor repeats input.
 
-Where Structured Streaming keeps the state itself (de-duplication, per-key
-aggregation) the job uses it, with no watermark, because no row may be dropped
-for arriving late.  Where a result needs exact distinct counts or has to
-combine two streams in any arrival order, each micro-batch is reduced and
-stored idempotently (see :func:`adlens.streaming.sources.write_partials`),
-and the result is evaluated over the stored partials with the batch
-operators.
+Counts and flags are stored tables with one current row per key, into which each
+micro-batch is merged (see :func:`adlens.streaming.sources.keep_current`).
+De-duplication keeps its state in Structured Streaming, with no watermark, because
+no row may be dropped for arriving late.  Where a result has to combine two streams
+in any arrival order, each micro-batch is reduced and stored idempotently (see
+:func:`adlens.streaming.sources.write_partials`), and the result is evaluated over
+the stored partials with the batch operators.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Study
-from adlens.functions.columns import whole_seconds
+from adlens.functions.columns import zone_date
 from adlens.operators import attribution as at
+from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.operators.common import with_roles
 from adlens.sources import schemas
 from adlens.sources.tables import load_tables, table_path
 from adlens.streaming.sources import (
     BATCH_COLUMN,
+    keep_current,
     read_log_stream,
     read_partials,
     run_available,
@@ -39,10 +41,9 @@ from adlens.streaming.sources import (
 )
 
 
-def _latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the row written by the latest batch."""
-    row = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-    return df.groupBy(*keys).agg(row).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def _sums(keys: list[str], values: list[str]):
+    """Combines rows into one per key, adding up the values."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def _schema_of(df: DataFrame):
@@ -94,137 +95,72 @@ def streaming_redelivery_dedup(spark: SparkSession, data_dir: str, study: Study
 
 # --- running aggregates ---------------------------------------------------------------------
 
+def _one(name: str) -> Column:
+    return F.lit(1).cast("long").alias(name)
+
+
 def streaming_daily_delivery(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                              out: str | None = None) -> DataFrame:
     """Per reporting date, advertiser and campaign: impressions, viewability and distinct users.
 
-    Every micro-batch stores its partial counts and its distinct (key, user)
-    pairs; the result sums the counts and counts the distinct pairs, so late
-    rows land in their own reporting date and the user count stays exact.
+    Stored are the counts per user, which keep the number of users exact, and the
+    result itself.  Late rows change their own reporting date only.
     """
     key = ["event_date", "advertiser_id", "campaign_id"]
-    home = stream_home(spark, "daily_delivery", table_path(data_dir, "ad_impressions"), out, study)
-    stream = read_log_stream(spark, data_dir, "ad_impressions")
+    home = stream_home(spark, "current_daily_delivery", table_path(data_dir, "ad_impressions"), out, study)
+    rows = read_log_stream(spark, data_dir, "ad_impressions").select(
+        *key, "user_id", _one("impressions"), F.col("measurable_imps").alias("measurable"),
+        F.col("viewable_imps").alias("viewable"))
 
-    def counts(b: DataFrame) -> DataFrame:
-        return b.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("impressions"),
-            F.sum("measurable_imps").alias("measurable"),
-            F.sum("viewable_imps").alias("viewable"),
-        )
-
-    def users(b: DataFrame) -> DataFrame:
-        return b.where(F.col("user_id").isNotNull()).select(*key, "user_id").distinct()
-
-    run_available(write_partials(stream, {"counts": counts, "users": users}, home, "delivery"))
-    c = read_partials(spark, home, "delivery/counts", counts(spark.createDataFrame([], schemas.IMPRESSIONS)).schema)
-    u = read_partials(spark, home, "delivery/users", users(spark.createDataFrame([], schemas.IMPRESSIONS)).schema)
-    totals = c.groupBy(*key).agg(
-        F.sum("impressions").cast("long").alias("impressions"),
-        F.coalesce(F.sum("measurable"), F.lit(0)).cast("long").alias("measurable"),
-        F.coalesce(F.sum("viewable"), F.lit(0)).cast("long").alias("viewable"),
-    )
-    distinct_users = u.select(*key, "user_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("users"))
-    cond = [totals[k].eqNullSafe(distinct_users[k]) for k in key]
-    joined = totals.join(distinct_users, cond, "left")
-    return joined.select(*[totals[k] for k in key], "impressions", "measurable", "viewable",
-                         F.coalesce(F.col("users"), F.lit(0)).alias("users"))
+    def delivery(users: DataFrame) -> DataFrame:
+        return users.groupBy(*key).agg(
+            F.sum("impressions").alias("impressions"),
+            *[F.coalesce(F.sum(v), F.lit(0).cast("long")).alias(v) for v in ("measurable", "viewable")],
+            F.count("user_id").alias("users"))
+
+    return keep_current(rows, home, _sums([*key, "user_id"], ["impressions", "measurable", "viewable"]), delivery)
 
 
 def streaming_heavy_cookie_alerts(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                                   out: str | None = None, threshold: int = 200) -> DataFrame:
-    """Cookies whose impressions on one reporting date reach ``threshold``.
-
-    A streaming aggregation per (cookie, date) keeps the count and the set of
-    campaigns (bounded by the campaign dimension) in the state store; updated
-    rows of each micro-batch are stored and the latest row per key is read.
-    """
-    home = stream_home(spark, "heavy_cookie_alerts", table_path(data_dir, "ad_impressions"), out, study)
-    agg = (
-        read_log_stream(spark, data_dir, "ad_impressions")
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "event_date")
-        .agg(F.count(F.lit(1)).alias("impressions"), F.collect_set("campaign_id").alias("campaign_set"))
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_store_batch(f"{home}/updates"))
-        .option("checkpointLocation", f"{home}/_checkpoints/alerts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    latest = _latest(read_partials(spark, home, "updates", agg.schema), ["user_id", "event_date"],
-                     ["impressions", "campaign_set"])
-    return latest.where(F.col("impressions") >= F.lit(threshold)).select(
-        "user_id", "event_date", "impressions", F.size("campaign_set").cast("long").alias("campaigns"))
+    """Cookies whose impressions on one reporting date reach ``threshold``, and in how many campaigns."""
+    key = ["user_id", "event_date"]
+    home = stream_home(spark, "current_heavy_cookies", table_path(data_dir, "ad_impressions"), out, study)
+    rows = read_log_stream(spark, data_dir, "ad_impressions").where(F.col("user_id").isNotNull()).select(
+        *key, "campaign_id", _one("impressions"))
+    cookies = keep_current(
+        rows, home, _sums([*key, "campaign_id"], ["impressions"]),
+        lambda r: r.groupBy(*key).agg(F.sum("impressions").alias("impressions"), F.count("campaign_id").alias("campaigns")))
+    return cookies.where(F.col("impressions") >= threshold)
 
 
 def streaming_hourly_clicks(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                             out: str | None = None) -> DataFrame:
     """Clicks per campaign in one-hour event-time windows; late clicks still count."""
-    home = stream_home(spark, "hourly_clicks", table_path(data_dir, "ad_clicks"), out, study)
-    agg = (
-        read_log_stream(spark, data_dir, "ad_clicks")
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "campaign_id")
-        .agg(F.count(F.lit(1)).alias("clicks"), F.count("keyword_id").alias("search_clicks"))
-        .select(F.col("w.start").alias("window_start"), "campaign_id", "clicks", "search_clicks")
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_store_batch(f"{home}/updates"))
-        .option("checkpointLocation", f"{home}/_checkpoints/hourly")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    return _latest(read_partials(spark, home, "updates", agg.schema), ["window_start", "campaign_id"],
-                   ["clicks", "search_clicks"])
-
-
-def _store_batch(path: str):
-    """A ``foreachBatch`` sink storing each batch's rows under ``batch_id=<n>``, replay-safe."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(path))
-    return sink
+    home = stream_home(spark, "current_hourly_clicks", table_path(data_dir, "ad_clicks"), out, study)
+    rows = read_log_stream(spark, data_dir, "ad_clicks").select(
+        zone_date("event_time", 0).alias("event_date"), F.window("event_time", "1 hour")["start"].alias("window_start"),
+        "campaign_id", _one("clicks"), F.col("keyword_id").isNotNull().cast("long").alias("search_clicks"))
+    return keep_current(rows, home, _sums(["event_date", "window_start", "campaign_id"], ["clicks", "search_clicks"])).drop(
+        "event_date")
 
 
 # --- flags and conversions ----------------------------------------------------------------
 
 def streaming_user_flags(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                          out: str | None = None) -> DataFrame:
-    """Existing-customer and converter flags per user, kept current from the activity stream.
+    """Existing-customer and converter flags, one current row per user after each delivery.
 
-    The state store keeps, per user, whether a login, an approval and a
-    converter tag were seen, the earliest login second and the latest approval
-    second; each micro-batch upserts the users it changed.
+    Kept per user are the kinds of tags seen, the earliest login and the latest
+    approval, so activities may arrive in any order.
     """
     t = load_tables(spark, data_dir)
-    home = stream_home(spark, "user_flags", table_path(data_dir, "site_activities"), out, study)
-    acts = with_roles(read_log_stream(spark, data_dir, "site_activities"), t, study)
-    sec = whole_seconds("event_time")
-    agg = acts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.max("is_login").alias("has_login"),
-        F.max("is_approval").alias("has_approval"),
-        F.min(F.when(F.col("is_login"), sec)).alias("first_login"),
-        F.max(F.when(F.col("is_approval"), sec)).alias("last_approval"),
-        F.max("is_conversion").alias("has_conversion"),
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_store_batch(f"{home}/updates"))
-        .option("checkpointLocation", f"{home}/_checkpoints/flags")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    values = ["has_login", "has_approval", "first_login", "last_approval", "has_conversion"]
-    state = _latest(read_partials(spark, home, "updates", agg.schema), ["user_id"], values)
-    first = F.coalesce(F.col("first_login") < F.col("last_approval"), F.lit(False))
-    ecm = (F.col("has_login") & (~F.col("has_approval") | first)).cast("long")
-    return state.select("user_id", ecm.alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"))
+    home = stream_home(spark, "current_user_flags", table_path(data_dir, "site_activities"), out, study)
+    acts = with_roles(read_log_stream(spark, data_dir, "site_activities"), t, study).where(F.col("user_id").isNotNull())
+    undated = F.lit(None).cast("date").alias("event_date")  # a user's row belongs to no single date
+    return keep_current(
+        jr.flag_facts(acts, "user_id", undated), home, lambda rows: jr.merged_facts(rows, "user_id", "event_date"),
+        lambda users: jr.flags_of(users, "event_date")).drop("event_date")
 
 
 def streaming_post_view_converters(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,

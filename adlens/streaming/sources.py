@@ -6,26 +6,32 @@ with ``availableNow``: each start processes every file that has arrived and
 stops, which gives scheduled incremental runs with the same exactly-once
 bookkeeping as a continuously running query.
 
-Two sink patterns are used:
+Three sink patterns are used:
 
 * the file sink, whose commit log makes appends exactly-once across restarts;
 * ``foreachBatch`` writing each micro-batch's (reduced) rows into a partition
   named after the batch id with dynamic overwrite, so a batch replayed after a
   failure replaces its own partition rather than adding to it.  Results are
-  read from those partitions.
+  read from those partitions;
+* ``foreachBatch`` merging each micro-batch into a stored table with one current
+  row per key, of which only the dates in the batch are written anew
+  (:func:`keep_current`).
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adlens.config import Study
 from adlens.plans.storage import read_stored, work_dir
+from adlens.plans.versions import day_name, latest, replace_dates, stored_rows
 from adlens.sources import schemas
 
 BATCH_COLUMN = "batch_id"
@@ -77,24 +83,18 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_partials(stream: DataFrame, reduce_batch, home: str, name: str) -> StreamingQuery:
+def write_partials(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], home: str,
+                   name: str) -> StreamingQuery:
     """Start a query that stores ``reduce_batch(batch)`` of each micro-batch under ``home/name``.
 
-    ``reduce_batch`` is one function, or a dict of output name to function
-    when one pass over the stream feeds several outputs (``home/name/<key>``).
     The output of batch ``n`` is the partition ``batch_id=n``; replaying a
     batch overwrites just that partition, so the stored partials hold every
     batch exactly once.
     """
-    outputs = reduce_batch if isinstance(reduce_batch, dict) else {None: reduce_batch}
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import functions as F
-        for key, fn in outputs.items():
-            target = f"{home}/{name}" if key is None else f"{home}/{name}/{key}"
-            part = fn(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BATCH_COLUMN).parquet(target))
+        part = reduce_batch(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(f"{home}/{name}"))
 
     return (
         stream.writeStream.foreachBatch(sink)
@@ -109,3 +109,33 @@ def read_partials(spark: SparkSession, home: str, name: str, schema: StructType)
     full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
     stored = read_stored(spark, f"{home}/{name}", full)
     return spark.createDataFrame([], full) if stored is None else stored
+
+
+def keep_current(stream: DataFrame, home: str, combine: Callable[[DataFrame], DataFrame],
+                 result: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Merge all that has arrived into the table at ``home`` and return its current rows.
+
+    ``combine`` makes one row per key of many, and may be applied again to its own
+    output; ``result`` turns the combined rows of whole dates into the rows to read.
+    Both keep an ``event_date``, by which the tables are stored; rows without one are
+    a part of their own.  The tables and the batch's number are committed together,
+    so a batch replayed after a stop is not merged twice.
+    """
+    spark = stream.sparkSession
+    schema = combine(spark.createDataFrame([], stream.schema)).schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _, done = latest(spark, home)
+        if any(part.digest == str(batch_id) for part in done.values()):
+            return
+        new = combine(batch).persist()
+        days = {r["day"] for r in new.select(day_name().alias("day")).distinct().collect()}
+        before = stored_rows(spark, home, "state", schema, {day: part for day, part in done.items() if day in days})
+        state = combine(before.unionByName(new)).persist()
+        replace_dates({"state": state, "result": result(state)}, home, dict.fromkeys(days, str(batch_id)))
+        state.unpersist()
+        new.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{home}/_checkpoints/current")
+                  .trigger(availableNow=True).start())
+    return stored_rows(spark, home, "result", result(spark.createDataFrame([], schema)).schema)
