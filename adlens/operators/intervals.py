@@ -1,9 +1,10 @@
 """How far a measured lift could be due to chance: a Poisson bootstrap of users.
 
 In a resample every user counts a random number of times, drawn from the Poisson
-distribution with mean 1.  Users with equally many ads, the same partners and the
-same outcome are interchangeable, and their counts add up to one Poisson number.
-So a resample needs one draw for each kind of user, not for each user.
+distribution with mean 1.  A lift only needs sums over users with equally many ads:
+those whom the partner reached and the others, converted or not.  Users of one such
+kind add up to one Poisson number, with their count as its mean.  So a resample needs
+four draws for each partner and number of ads, however many users there are.
 """
 
 from __future__ import annotations
@@ -16,47 +17,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import Study
-from adlens.operators.overlap import partner_lift, tier_audience
+from adlens.operators.overlap import lift_levels, partner_lift, tier_audience
 from adlens.sources.tables import Tables
 
 RESAMPLES = 2000
-SHARES = 16
 
 
 def resampled_lifts(users: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """The lift of every partner in each resample of a tier audience: ``tier``, ``partner`` and ``lift``.
 
-    A lift is a ratio of two sums over the numbers of ads, so each task draws for
-    some of them.  The draws follow from the tier and the number of ads alone: a task that
-    runs again gives the same.
+    A lift is a ratio of two sums over the numbers of ads, added up one number at a
+    time.  The draws follow from the tier, the partner and the number of ads alone: a
+    task that runs again gives the same.
     """
-    kinds = users.groupBy("tier", "ads", F.sort_array("partners").alias("partners"), "converter").agg(
-        F.count("*").alias("users"))
-
-    def draw(part: pd.DataFrame) -> pd.DataFrame:
-        tier, sums = part["tier"].iloc[0], {}
-        part = part.assign(partners=part["partners"].map(tuple)).sort_values(["ads", "partners", "converter"])
-        for ads, kinds in part.groupby("ads"):
-            drawn = np.random.default_rng([crc32(tier.encode()), int(ads)]).poisson(
-                kinds["users"].to_numpy(), (resamples, len(kinds)))
-            converted = drawn * kinds["converter"].to_numpy()
-            for partner in {name for names in kinds["partners"] for name in names}:
-                reached = np.array([partner in names for names in kinds["partners"]])
-                controls = drawn[:, ~reached].sum(axis=1)
-                rate = converted[:, ~reached].sum(axis=1) / np.maximum(controls, 1)
-                sums.setdefault(partner, np.zeros((2, resamples)))
-                sums[partner] += np.where(controls > 0, [converted[:, reached].sum(axis=1),
-                                                         drawn[:, reached].sum(axis=1) * rate], 0)
-        return pd.concat([pd.DataFrame({"tier": tier, "partner": partner, "resample": range(resamples),
-                                        "converted": converted, "expected": expected})
-                          for partner, (converted, expected) in sums.items()] or [pd.DataFrame(
-                              columns=["tier", "partner", "resample", "converted", "expected"])])
-
-    drawn = kinds.groupBy("tier", F.pmod("ads", F.lit(SHARES)).alias("share")).applyInPandas(
-        draw, "tier string, partner string, resample int, converted double, expected double")
-    return drawn.groupBy("tier", "partner", "resample").agg(
-        F.sum("converted").alias("converted"), F.sum("expected").alias("expected")).where("expected > 0").select(
-        "tier", "partner", (F.col("converted") / F.col("expected")).alias("lift"))
+    def draw(levels: pd.DataFrame) -> pd.DataFrame:
+        tier, partner = levels["tier"].iloc[0], levels["partner"].iloc[0]
+        converted, expected = np.zeros(resamples), np.zeros(resamples)
+        for level in levels.sort_values("ads").itertuples():
+            means = [level.exposed - level.converted, level.converted,
+                     level.users - level.exposed - level.converters + level.converted, level.converters - level.converted]
+            rng = np.random.default_rng([crc32(tier.encode()), crc32(partner.encode()), level.ads])
+            missed, won, controls_missed, controls_won = rng.poisson(means, (resamples, 4)).T
+            controls = controls_missed + controls_won
+            converted += np.where(controls > 0, won, 0)
+            expected += (missed + won) * (controls_won / np.maximum(controls, 1))
+        return pd.DataFrame({"tier": tier, "partner": partner, "lift": converted / np.where(expected > 0, expected, np.nan)})
+
+    # Without controls a number of ads counts in no resample.
+    levels = lift_levels(users).where(F.col("users") > F.col("exposed"))
+    return levels.groupBy("tier", "partner").applyInPandas(draw, "tier string, partner string, lift double").where(
+        F.col("lift").isNotNull() & ~F.isnan("lift"))
 
 
 def lift_intervals(users: DataFrame) -> DataFrame:

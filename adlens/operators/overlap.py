@@ -479,15 +479,20 @@ def partner_incrementality(t: Tables, study: Study) -> DataFrame:
     return partner_lift(tier_audience(t, study))
 
 
-def partner_lift(users: DataFrame) -> DataFrame:
-    """:func:`partner_incrementality` of a :func:`tier_audience`."""
+def lift_levels(users: DataFrame) -> DataFrame:
+    """Per tier, partner and number of ads: its ``exposed`` users and those ``converted``, of all ``users`` and ``converters``."""
     size = [F.count(F.lit(1)), F.sum("converter")]
     alike = users.groupBy("tier", "ads").agg(size[0].alias("users"), size[1].alias("converters"))
     exposed = users.withColumn("partner", F.explode("partners")).groupBy("tier", "partner", "ads").agg(
         size[0].alias("exposed"), size[1].alias("converted"))
+    return exposed.join(alike, ["tier", "ads"])
+
+
+def partner_lift(users: DataFrame) -> DataFrame:
+    """:func:`partner_incrementality` of a :func:`tier_audience`."""
     controls = F.col("users") - F.col("exposed")
     matched = controls > 0
-    out = exposed.join(alike, ["tier", "ads"]).groupBy("tier", "partner").agg(
+    out = lift_levels(users).groupBy("tier", "partner").agg(
         F.sum("exposed").alias("exposed_users"),
         F.sum(F.when(matched, F.col("exposed")).otherwise(0)).alias("matched_users"),
         F.sum(controls).alias("control_users"),

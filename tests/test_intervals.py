@@ -30,3 +30,17 @@ def test_limits_equal_those_of_single_users(spark):
         r = found[partner]
         assert abs(r.lift - lift(np.ones(n), reached)) < 1e-9
         assert 0.01 < (lifts < r.lift_low).mean() < 0.04 and 0.96 < (lifts < r.lift_high).mean() < 0.99
+
+
+def test_draws_do_not_grow_with_the_kinds_of_users(spark):
+    """Users may share partners in very many ways; a partner's groups hold one row for each number of ads."""
+    names = [f"P{i}" for i in range(12)]
+    rows = [(f"u{i}", "ATL", 1 + i % 2, [n for k, n in enumerate(names) if i >> k & 1], int(i % 5 == 0)) for i in range(4096)]
+    users = spark.createDataFrame(rows, "user_id string, tier string, ads long, partners array<string>, converter long")
+    levels = intervals.lift_levels(users)
+    assert levels.count() == 2 * len(names) - 1  # users with an even number have one ad, and P0 only odd ones
+    found = intervals.lift_intervals(users).collect()
+    assert {r.partner for r in found} == set(names)
+    for r in found:
+        assert (r.lift is None) == (r.lift_low is None) == (r.lift_high is None)
+        assert r.lift is None or r.lift_low <= r.lift <= r.lift_high
