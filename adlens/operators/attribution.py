@@ -10,8 +10,8 @@ upper-funnel ("ATL") campaign, which other campaign's touch would have won
 under last-touch rules had that campaign not taken the credit.  Its ranks and
 candidate counts are defined over every earlier competing touch, expired or
 not.  The pair tables (:func:`competing_touches`, :func:`ranked_touches`)
-list every such (conversion, touch) pair, as they are defined to; the audit
-itself (:func:`displaced_attribution_windowed`) derives the same ranks and
+list every such (conversion, touch) pair, as they are defined to, and compute
+ranks without sorting the pairs; the audit itself (:func:`displaced_attribution_windowed`) derives the same ranks and
 counts from as-of scans without pairing.
 
 The attribution models (last, first, linear, time-decay, position-based)
@@ -118,12 +118,16 @@ def converter_interactions(t: Tables, study: Study, conversions: DataFrame) -> D
 
 # --- displaced attribution ----------------------------------------------------------
 
-def competing_touches(interactions: DataFrame, conversions: DataFrame, study: Study) -> DataFrame:
-    """(touch, conversion) pairs: ATL-credited conversion, strictly earlier non-ATL, non-house touch."""
+def competing_touches(interactions: DataFrame, conversions: DataFrame, study: Study,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """(touch, conversion) pairs: ATL-credited conversion, strictly earlier non-ATL, non-house touch.
+
+    ``keep`` names further columns of either side to carry along.
+    """
     conv = conversions.where(contains("conversion_campaign", study.credited_marker))
     touch = interactions.where(contains_none("interaction_campaign", study.excluded_markers))
     pairs = touch.join(conv, "user_id", "inner").where(F.col("interaction_time") < F.col("conversion_time"))
-    return pairs.select(*PAIR_COLUMNS)
+    return pairs.select(*PAIR_COLUMNS, *keep)
 
 
 def _rank_order() -> list[Column]:
@@ -144,11 +148,50 @@ def _ranked(pairs: DataFrame) -> DataFrame:
     )
 
 
-def ranked_touches(pairs: DataFrame) -> DataFrame:
-    """Every competing pair with its rank, the candidate count and whole days to conversion."""
-    return _ranked(pairs).select(
+def ranked_touches(conversions: DataFrame, interactions: DataFrame, study: Study) -> DataFrame:
+    """Every competing pair with its rank, the candidate count and whole days to conversion.
+
+    Pairs are many more than touches, so they are never sorted or gathered.  A pair's
+    rank follows from numbers that its two sides bring along: the touch's place among
+    the user's touches of its type, oldest first, and how many touches of each type
+    precede the conversion (:func:`counts_before`).  Equal touches are numbered, too:
+    with ``m`` conversion rows at one instant, ``c`` copies of a touch after ``r``
+    better touches take the ranks from ``m * r + 1`` to ``m * (r + c)``.
+    """
+    touch = interactions.where(contains_none("interaction_campaign", study.excluded_markers))
+    touch = touch.groupBy(*TOUCH_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumns(
+        {"cls": _null_first_class("interaction_type"), "bucket": order_bucket("interaction_time")})
+    rest = [c for c in TOUCH_COLUMNS if c not in ("user_id", "interaction_time", "interaction_type")]
+    # From the touch that ranks last to the one that ranks first, in each bucket and over the buckets before it.
+    inside = Window.partitionBy("user_id", "cls", "bucket").orderBy(
+        "interaction_time", *[F.col(c).desc_nulls_last() for c in rest])
+    earlier = Window.partitionBy("user_id", "cls").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = touch.groupBy("user_id", "cls", "bucket").agg(F.sum("copies").alias("n")).select(
+        "user_id", "cls", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = touch.withColumn("place", F.sum("copies").over(inside)).join(buckets, ["user_id", "cls", "bucket"]).select(
+        *TOUCH_COLUMNS, "cls", "copies", (F.col("place") + F.col("before")).alias("place"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+
+    credited = conversions.where(contains("conversion_campaign", study.credited_marker))
+    events = touch.select("user_id", "cls", F.col("interaction_time").alias("event_time"), F.col("copies").alias("n"))
+    probes = distinct_conversions(credited).select(
+        "user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
+    counts = _scan_to_probes(events, probes, {"n": "sum"}).withColumnRenamed("probe_time", "conversion_time")
+    up_to_type = F.sum("n").over(_per_conversion().orderBy("cls"))
+    counts = counts.withColumn("up_to", up_to_type).groupBy("user_id", "conversion_time").agg(
+        F.map_from_entries(F.collect_list(F.struct("cls", "up_to"))).alias("up_to"), F.sum("n").alias("touches"))
+    order = _per_conversion().orderBy(*[F.col(c).asc_nulls_first() for c in CONVERSION_COLUMNS[2:]])
+    numbered = credited.withColumns({
+        "row": F.row_number().over(order) - 1, "rows": F.count(F.lit(1)).over(_per_conversion())})
+    pairs = competing_touches(placed, numbered.join(counts, ["user_id", "conversion_time"]), study,
+                              ("cls", "copies", "copy", "place", "row", "rows", "up_to", "touches"))
+    better = F.element_at("up_to", F.col("cls")) - F.col("place")
+    return pairs.select(
         "user_id", "interaction_time", "interaction_type", "interaction_campaign",
-        "conversion_time", "conversion_campaign", "attribution", "max_interactions", "attribution_window",
+        "conversion_time", "conversion_campaign",
+        (F.col("rows") * better + F.col("row") * F.col("copies") + F.col("copy") + 1).alias("attribution"),
+        (F.col("rows") * F.col("touches")).alias("max_interactions"),
+        whole_days("conversion_time", "interaction_time").alias("attribution_window"),
     )
 
 

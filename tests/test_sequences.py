@@ -182,3 +182,28 @@ def test_position_credit_matches_its_definition(spark):
             share = (1.0 if k == 1 else 0.5 if k == 2 else 0.4 if i in (0, k - 1) else 0.2 / (k - 2))
             want[camp] = want.get(camp, 0.0) + share
     _close(got, want)
+
+
+def test_ranks_of_pairs_without_sorting_pairs(spark):
+    """Ties in time, null types, copies of touches and of conversions rank as in a sorted list of all pairs."""
+    rng = random.Random(3)
+    touches = [("u", BASE + dt.timedelta(seconds=rng.choice([0, 1, 70, 4000])), rng.choice([None, "CLICK", "VIEW"]),
+                rng.choice(["One", "Two"]), rng.choice([None, "s"]), "p", rng.choice([None, 1]), 0) for _ in range(60)]
+    name = f"{BANK_STUDY.credited_marker} X"
+    conversions = [("u", BASE + dt.timedelta(seconds=s), kind, name, "s", None)
+                   for s, kind in ((1, "A"), (100, "B"), (100, "A"), (100, "A"), (9000, "A"))]
+    kinds = ["string", "timestamp", "string", "string", "string", "string", "long", "long"]
+    t = spark.createDataFrame(touches, ", ".join(f"{c} {k}" for c, k in zip(at.TOUCH_COLUMNS, kinds)))
+    c = spark.createDataFrame(conversions, ", ".join(f"{n} {k}" for n, k in zip(at.CONVERSION_COLUMNS, kinds)))
+    ranked = at.ranked_touches(c, t, BANK_STUDY)
+    null_first = lambda v: (v is not None, v or 0)
+    expected = []
+    for at_time in {v[1] for v in conversions}:
+        pairs = sorted(((a, b) for a in touches for b in conversions if a[1] < b[1] == at_time), key=lambda p: (
+            null_first(p[0][2]), BASE - p[0][1], *map(null_first, p[0][3:]), *map(null_first, p[1][2:])))
+        expected += [(a[1], a[2], a[3], at_time, i, len(pairs)) for i, (a, _) in enumerate(pairs, 1)]
+    found = [(r.interaction_time, r.interaction_type, r.interaction_campaign, r.conversion_time, r.attribution,
+              r.max_interactions) for r in ranked.collect()]
+    assert Counter(found) == Counter(expected)
+    above_pairs = ranked._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "Window" not in above_pairs and "Sort" not in above_pairs
