@@ -14,10 +14,10 @@ and never approved, or logged in before some approval) and ``convertors``
 several scans and a login-by-approval join: some login precedes some approval
 exactly when the earliest login precedes the latest approval.
 
-Transitions and sessions order steps within (user, minute) and link minutes
-through a window over one row per active minute, so neither a heavy cookie's
-history nor one of its busy days is sorted in one task; a user's path is one
-row by definition.  The unidentified
+Transitions order steps within (user, minute) and link minutes through a window
+over one row per active minute; sessions need only one row per user and half hour.
+So neither a heavy cookie's history nor one of its busy days is sorted in one task;
+a user's path is one row by definition.  The unidentified
 cookie never reaches the journey, and the lookups are broadcast only after
 their size is checked.
 """
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from adlens.config import Study
 from adlens.functions.columns import (
     MICROS_PER_SECOND,
+    floor_div,
     identified,
     micros,
     name_token,
@@ -315,51 +316,32 @@ def path_transition_counts(journey: DataFrame) -> DataFrame:
 def journey_sessions(journey: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's journey where more than ``gap_seconds`` pass between steps.
 
-    Steps reduce to distinct instants per user (with their counts), and gaps
-    are found within each (user, ordering bucket); a bucket's first instant is
-    compared with the previous active bucket's last one through a window over
-    one row per (user, bucket).  Session numbers are the starts of earlier
-    buckets plus the running starts of the bucket, so no window spans a
-    user's whole history.
+    Time is cut into stretches of ``gap_seconds``.  Steps of one stretch are never
+    further apart, so they share a session, and each (user, stretch) becomes one
+    row at once.  The window that compares a stretch with the one before runs over
+    those rows: their number follows from the time covered, not from the steps of a
+    heavy cookie.
     """
     label = F.col("activity")
     is_media = F.lit(False)
     for p in MEDIA_PREFIXES:
         is_media = is_media | F.coalesce(label.startswith(p), F.lit(False))
     is_activity = F.coalesce(label.startswith(ACTIVITY_PREFIX), F.lit(False))
-    instants = journey.groupBy("user_id", "event_time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(is_media, 1)).alias("media"),
-        F.count(F.when(is_activity, 1)).alias("acts"),
-    ).withColumn("bucket", order_bucket("event_time"))
-    within = Window.partitionBy("user_id", "bucket").orderBy("event_time")
-    buckets = instants.groupBy("user_id", "bucket").agg(F.max("event_time").alias("last_time"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    buckets = buckets.select("user_id", "bucket", F.lag("last_time").over(by_bucket).alias("previous_last"))
-    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
-    prev_in_bucket = F.lag("event_time").over(within)
-    flagged = (
-        instants.withColumn("prev", prev_in_bucket)
-        .join(buckets, ["user_id", "bucket"])
-        .withColumn("new_session", F.when(
-            F.col("prev").isNotNull(), micros("event_time") - micros("prev") > gap,
-        ).otherwise(
-            F.col("previous_last").isNull() | (micros("event_time") - micros("previous_last") > gap)
-        ).cast("long"))
-    )
-    starts = flagged.groupBy("user_id", "bucket").agg(F.sum("new_session").alias("starts"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("user_id", "bucket",
-                           F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("before"))
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.join(starts, ["user_id", "bucket"]).withColumn(
-        "session", (F.col("before") + F.sum("new_session").over(running)).cast("long"))
-    return numbered.groupBy("user_id", "session").agg(
+    gap = gap_seconds * MICROS_PER_SECOND
+    stretches = journey.groupBy("user_id", floor_div(micros("event_time"), max(gap, 1)).alias("stretch")).agg(
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
-        F.sum("n").cast("long").alias("steps"),
-        F.sum("media").cast("long").alias("media_steps"),
-        F.sum("acts").cast("long").alias("activity_steps"),
+        F.count(F.lit(1)).alias("steps"),
+        F.count(F.when(is_media, 1)).alias("media_steps"),
+        F.count(F.when(is_activity, 1)).alias("activity_steps"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    pause = micros("start_time") - micros(F.lag("end_time").over(in_order))
+    starts = stretches.withColumn("starts", F.coalesce(pause > F.lit(gap), F.lit(True)).cast("long"))
+    return starts.withColumn("session", F.sum("starts").over(in_order)).groupBy("user_id", "session").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        *[F.sum(c).alias(c) for c in ("steps", "media_steps", "activity_steps")],
     )
 
 

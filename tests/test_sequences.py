@@ -184,6 +184,29 @@ def test_position_credit_matches_its_definition(spark):
     _close(got, want)
 
 
+def _reads(df) -> int:
+    """How often a plan goes back to the rows it was given."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+
+def test_sessions_read_the_journey_once(spark):
+    steps = spark.createDataFrame(_events(1), "user_id string, event_time timestamp, activity string")
+    assert _reads(jr.journey_sessions(steps)) == 1
+
+
+@pytest.mark.parametrize("gap", [0, 7, 1800])
+def test_sessions_start_after_any_longer_pause(spark, gap):
+    rows = _events(2)
+    expected, last = Counter(), {}
+    for user, time, _ in sorted(rows):
+        if user not in last or time - last[user][0] > dt.timedelta(seconds=gap):
+            last[user] = (time, last[user][1] + 1 if user in last else 1)
+        last[user] = (time, last[user][1])
+        expected[user, last[user][1]] += 1
+    found = jr.journey_sessions(spark.createDataFrame(rows, "user_id string, event_time timestamp, activity string"), gap)
+    assert {(r.user_id, r.session): r.steps for r in found.collect()} == expected
+
+
 def test_ranks_of_pairs_without_sorting_pairs(spark):
     """Ties in time, null types, copies of touches and of conversions rank as in a sorted list of all pairs."""
     rng = random.Random(3)
