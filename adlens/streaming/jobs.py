@@ -58,10 +58,11 @@ def streaming_impression_ingest(spark: SparkSession, data_dir: str, study: Study
 
     The file sink records each committed micro-batch in its own log, and
     readers of the table see only committed files, so a restart after a stop
-    neither loses nor doubles rows.
+    neither loses nor doubles rows.  Rows of a date are brought together first: a
+    writing task sorts its rows by date, and so holds a part of a good size.
     """
     home = stream_home(spark, "impression_ingest", table_path(data_dir, "ad_impressions"), out)
-    stream = read_log_stream(spark, data_dir, "ad_impressions")
+    stream = read_log_stream(spark, data_dir, "ad_impressions").hint("rebalance", "event_date")
     q = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{home}/_checkpoints/ingest")

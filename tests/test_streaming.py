@@ -42,6 +42,15 @@ def test_ingest_resumes_without_doubling(spark, landing):
     assert out.where("user_id = 'u1'").count() == 2
 
 
+def test_ingest_brings_the_rows_of_a_date_together(spark, landing):
+    src, state = landing
+    for part in range(8):
+        _drop(spark, src, "ad_impressions", schemas.IMPRESSIONS, [_imp(f"u{part}", day) for day in (1, 2, 3)], part)
+    out = sj.streaming_impression_ingest(spark, src, out=state)
+    assert out.count() == 24
+    assert len(out.inputFiles()) == 3
+
+
 def test_daily_delivery_counts_late_rows_and_distinct_users(spark, landing):
     src, state = landing
     _drop(spark, src, "ad_impressions", schemas.IMPRESSIONS, [_imp("u1", 1), _imp("u2", 1)], 1)
