@@ -271,32 +271,29 @@ def step_moves(steps: DataFrame, label: str, start: str) -> DataFrame:
     (time, label), and a user's first step is a move from ``start``.  Copies
     of one (user, time, label) collapse first into one row with a count (they
     follow each other, adding count - 1 moves from the label to itself).
-    The rest are ordered within each (user, ordering bucket), and a bucket's
-    first step is linked to the previous active bucket's last step through a
-    window over one row per (user, bucket).  Columns: user_id, from_label,
-    to_label, n.
+    The rest are ordered within each (user, ordering bucket), which gives the
+    moves inside a bucket; a window over one row per (user, bucket) adds the move
+    from the previous active bucket's last step.  The rows stay dealt out by user,
+    so counting moves per user needs no further shuffle.  Columns: user_id,
+    from_label, to_label, n.
     """
-    distinct = steps.groupBy("user_id", "event_time", label).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn("bucket", order_bucket("event_time"))
-    within = Window.partitionBy("user_id", "bucket").orderBy("event_time", label)
-    last_of_bucket = distinct.groupBy("user_id", "bucket").agg(F.max(F.struct("event_time", label)).alias("last"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    previous = last_of_bucket.select("user_id", "bucket",
-                                     F.lag("last").over(by_bucket)[label].alias("previous_bucket_label"))
-    entered = (
-        distinct.withColumn("prev", F.lag(label).over(within))
-        .join(previous, ["user_id", "bucket"])
-        .select(
-            "user_id",
-            F.coalesce("prev", "previous_bucket_label", F.lit(start)).alias("from_label"),
-            F.col(label).alias("to_label"),
-            F.lit(1).cast("long").alias("n"),
-        )
-    )
-    repeated = distinct.where(F.col("copies") > 1).select(
-        "user_id", F.col(label).alias("from_label"), F.col(label).alias("to_label"),
-        (F.col("copies") - 1).alias("n"))
-    return entered.unionByName(repeated)
+    def move(source: Column, target: Column, n: Column) -> Column:
+        return F.struct(source.alias("from_label"), target.alias("to_label"), n.cast("long").alias("n"))
+
+    distinct = steps.groupBy("user_id", "event_time", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("copies"))
+    s, one = F.col("steps"), F.lit(1)
+    buckets = distinct.groupBy("user_id", order_bucket("event_time").alias("bucket")).agg(
+        F.sort_array(F.collect_list(F.struct("event_time", "label", "copies"))).alias("steps"))
+    buckets = buckets.select(
+        "user_id", "bucket", s[0]["label"].alias("first"), F.element_at(s, -1)["label"].alias("last"),
+        F.concat(
+            F.transform(F.slice(s, 2, F.size(s)), lambda x, i: move(s[i]["label"], x["label"], one)),
+            F.transform(F.filter(s, lambda x: x["copies"] > 1), lambda x: move(x["label"], x["label"], x["copies"] - 1)),
+        ).alias("inside"))
+    previous = F.lag("last").over(Window.partitionBy("user_id").orderBy("bucket"))
+    entered = F.array(move(F.coalesce(previous, F.lit(start)), F.col("first"), one))
+    return buckets.select("user_id", "inside", entered.alias("entered")).select(
+        "user_id", F.inline(F.concat("entered", "inside")))
 
 
 def path_transition_counts(journey: DataFrame) -> DataFrame:

@@ -189,6 +189,11 @@ def _reads(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
 
 
+def test_moves_read_the_journey_once(spark):
+    steps = spark.createDataFrame(_events(1), "user_id string, event_time timestamp, activity string")
+    assert _reads(jr.path_transition_counts(steps)) == 1
+
+
 def test_sessions_read_the_journey_once(spark):
     steps = spark.createDataFrame(_events(1), "user_id string, event_time timestamp, activity string")
     assert _reads(jr.journey_sessions(steps)) == 1
