@@ -33,19 +33,28 @@ def _lookups(t: Tables) -> dict[str, tuple[DataFrame, str]]:
     }
 
 
-def redelivered_rows_report(t: Tables) -> DataFrame:
-    """Per log and reporting date: rows, distinct rows and the share of verbatim repeats.
+def row_copies(log: DataFrame) -> DataFrame:
+    """Per reporting date: ``rows`` and ``distinct_rows``, nulls equal to nulls.
 
-    Rows group on every column (nulls equal), so each distinct row becomes one
-    partially aggregated count before the per-date totals.
+    Equal rows have equal hashes, so a row whose hash occurs once on its date has no
+    copy.  Only the others are compared in full: a task counts small keys, not
+    whole rows.
     """
-    parts = []
-    for name, log in _logs(t).items():
-        copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(copies.groupBy("event_date").agg(
-            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-        ).select(F.lit(name).alias("log"), "event_date", "rows", "distinct_rows"))
-    out = reduce(DataFrame.unionByName, parts)
+    hashed = log.withColumn("row_hash", F.xxhash64(*log.columns))
+    found = hashed.groupBy("event_date", "row_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = found.where(F.col("n") > 1).select(F.col("event_date").alias("on_date"), F.col("row_hash").alias("hash"))
+    same = (F.col("row_hash") == F.col("hash")) & F.col("event_date").eqNullSafe(F.col("on_date"))
+    compared = hashed.join(repeated, same, "left_semi").groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n"))
+    alone = found.where(F.col("n") == 1)
+    return alone.select("event_date", "n").unionByName(compared.select("event_date", "n")).groupBy("event_date").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def redelivered_rows_report(t: Tables) -> DataFrame:
+    """Per log and reporting date: rows, distinct rows and the share of verbatim repeats."""
+    out = reduce(DataFrame.unionByName, [
+        row_copies(log).select(F.lit(name).alias("log"), "event_date", "rows", "distinct_rows")
+        for name, log in _logs(t).items()])
     repeated = F.col("rows") - F.col("distinct_rows")
     return out.select("log", "event_date", F.col("rows").cast("long").alias("rows"), "distinct_rows",
                       repeated.cast("long").alias("repeated_rows"), (repeated / F.col("rows")).alias("repeat_share"))
