@@ -302,7 +302,7 @@ def window_totals(conversions: DataFrame, touches: DataFrame, cls: str, values:
     the conversion's own period before it and the part of the previous period after
     the window's start; both are running totals from the period's edge
     (:func:`_scan_to_probes`), so nothing pairs conversions with touches and nothing
-    is subtracted.  Ages count from the start of the touch's period, so weights stay
+    is subtracted.  Touches in a user's periods that no window reaches are left out first.  Ages count from the start of the touch's period, so weights stay
     small over any span of years.  Columns: user_id, conversion_time, cls, n, and
     the values; ``cls`` is encoded (see :func:`_class_value`).
     """
@@ -322,7 +322,8 @@ def window_totals(conversions: DataFrame, touches: DataFrame, cls: str, values:
     for back, after in ((0, False), (span, True)):
         probes = conversions.select("user_id", F.timestamp_micros(micros("conversion_time") - F.lit(back)).alias(
             "probe_time")).select(in_period("probe_time"), "probe_time", F.lit(False).alias("inclusive"))
-        part = _scan_to_probes(events, probes, how, after=after).where(F.col("n") > 0)
+        near = events.join(probes.select("user_id").distinct(), "user_id", "left_semi")
+        part = _scan_to_probes(near, probes, how, after=after).where(F.col("n") > 0)
         end = micros("probe_time") + F.lit(back)
         if half_life_days:
             age = end - F.col("user_id.period") * F.lit(span)
@@ -413,23 +414,20 @@ def partner_credit_models(conversions: DataFrame, interactions: DataFrame, study
         distinct_conversions(conversions), interactions, "interaction_partner",
         {"first_k": (order, "min"), "last_k": (order, "max"), "best_k": (recent_click, "min")},
         study.window_days, half_life_days)
+    served = conversions.groupBy("user_id", "conversion_time", _null_first_class("conversion_partner").alias("cls")).agg(
+        F.count(F.lit(1)).alias("served"))
+    # Both kinds of rows meet in one window, so the totals are computed once; each leaves the other's columns null.
     per_conv = _per_conversion()
-    touched = _with_ends(rows).select(
-        "user_id", "conversion_time", "cls",
-        F.lit(0.0).alias("server_credit"),
+    credits = _with_ends(rows.unionByName(served, allowMissingColumns=True)).select(
+        "cls", "k",
+        (F.col("served") / F.sum("served").over(per_conv)).alias("server_credit"),
         (F.col("best_k") == F.min("best_k").over(per_conv)).cast("double").alias("last_touch"),
         F.col("is_first").cast("double").alias("first_touch"),
         (F.col("n") / F.col("k")).alias("linear"),
         (F.col("weight") / F.sum("weight").over(per_conv)).alias("time_decay"),
         _position_credit(first_share, last_share).alias("position_based"))
-    models = touched.columns[3:]
-    served = conversions.groupBy("user_id", "conversion_time", _null_first_class("conversion_partner").alias("cls")).agg(
-        F.count(F.lit(1)).alias("n"))
-    served = served.withColumn("server_credit", F.col("n") / F.sum("n").over(per_conv)).join(
-        rows.select("user_id", "conversion_time"), ["user_id", "conversion_time"], "left_semi")
-    served = served.select("cls", "server_credit", *[F.lit(0.0).alias(m) for m in models[1:]])
-    return touched.select("cls", *models).unionByName(served).groupBy(_class_value("cls").alias("partner")).agg(
-        *[F.sum(m).alias(m) for m in models])
+    return credits.where(F.col("k").isNotNull()).groupBy(_class_value("cls").alias("partner")).agg(
+        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in credits.columns[2:]])
 
 
 # --- lag to conversion ---------------------------------------------------------------------

@@ -41,3 +41,13 @@ def test_rules_side_by_side(spark):
         "C": pytest.approx([0, 1, 0, 0.25, decayed["C"], 0.1]),
         "D": pytest.approx([0.5, 0, 0, 0, 0, 0]),
     }
+
+
+def test_totals_are_computed_once(spark):
+    """The server's credit joins the same totals: touches are not scanned again for it."""
+    touches = spark.createDataFrame([], ", ".join(f"{c} string" for c in at.TOUCH_COLUMNS if c not in (
+        "interaction_time", "measurable_imps", "viewable_imps")) + ", interaction_time timestamp, is_click boolean")
+    conversions = spark.createDataFrame([], "user_id string, conversion_time timestamp, conversion_partner string")
+    totals = at.window_totals(at.distinct_conversions(conversions), touches, "interaction_partner", {}, 14)
+    leaves = lambda df: df._jdf.queryExecution().analyzed().toString().count("LogicalRDD")
+    assert leaves(at.partner_credit_models(conversions, touches, BANK_STUDY)) == leaves(totals) + 1
