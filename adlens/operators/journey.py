@@ -142,9 +142,9 @@ def flag_facts(acts: DataFrame, *by: str | Column) -> DataFrame:
         F.col("is_conversion").alias("has_conversion"))
 
 
-def merged_facts(facts: DataFrame, *by: str) -> DataFrame:
-    """One row of facts per key; merged facts may be merged again."""
-    return facts.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in FACTS.items()])
+def merged_facts(facts: DataFrame, *by: str, marks: tuple[str, ...] = ()) -> DataFrame:
+    """One row of facts per key; merged facts may be merged again.  ``marks`` are further columns, true if any row's is."""
+    return facts.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in (FACTS | dict.fromkeys(marks, F.max)).items()])
 
 
 def flag_aggregates(t: Tables, study: Study, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
@@ -163,9 +163,9 @@ def flags_of(facts: DataFrame, *keep: str) -> DataFrame:
     return facts.select("user_id", _ecm().alias("ecm"), F.col("has_conversion").cast("long").alias("convertors"), *keep)
 
 
-def combined_flags(parts: DataFrame) -> DataFrame:
-    """Per user, the flags from the parts of ``flag_aggregates``."""
-    return flags_of(merged_facts(parts, "user_id"))
+def combined_flags(parts: DataFrame, *marks: str) -> DataFrame:
+    """Per user, the flags from the parts of ``flag_aggregates``, and whether any part has each of ``marks``."""
+    return flags_of(merged_facts(parts, "user_id", marks=marks), *marks)
 
 
 def user_flags(t: Tables, study: Study) -> DataFrame:
@@ -197,12 +197,14 @@ def journey_steps(t: Tables, study: Study, keep: tuple[str, ...] = ()) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_flags(steps: DataFrame, flags: DataFrame) -> DataFrame:
+def with_flags(steps: DataFrame, flags: DataFrame, *keep: str) -> DataFrame:
+    """Each step with its user's flags, 0 if there are none, and the columns ``keep`` of ``flags``."""
     out = steps.join(flags, "user_id", "left")
     return out.select(
         *steps.columns,
         F.coalesce(F.col("ecm"), F.lit(0)).cast("long").alias("ecm"),
         F.coalesce(F.col("convertors"), F.lit(0)).cast("long").alias("convertors"),
+        *keep,
     )
 
 

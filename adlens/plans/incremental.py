@@ -27,7 +27,7 @@ from adlens.functions.columns import identified
 from adlens.operators import journey as jr
 from adlens.operators import overlap as ov
 from adlens.operators.common import in_scope
-from adlens.plans.versions import UNDATED, day_name, digests, latest, merge_delivery, on, replace_dates, stored_rows
+from adlens.plans.versions import UNDATED, day_name, latest, merge_delivery, on, replace_dates, stored_rows
 from adlens.sources import schemas
 from adlens.sources.tables import Tables, read_named
 
@@ -75,18 +75,18 @@ def merge_distinct(batch: DataFrame, target: str) -> None:
         replace_dates({"rows": current.unionByName(batch).distinct()}, target, dict.fromkeys(days, ""))
 
 
-def _merge_dates(logs: list[DataFrame], dates: list, root: str,
+def _merge_dates(spark: SparkSession, now: dict[str, str], dates: list, root: str,
                  parts: Callable[[Column], dict[str, DataFrame]]) -> None:
     """Store ``parts`` of those dates that are new or have other rows than when they were merged.
 
-    ``parts`` gets the condition that selects the dates and returns the tables to
-    store, each with an ``event_date``; a date is replaced as a whole, and one
-    that lost all its rows is forgotten.
+    ``now`` has the digest of each date's log rows.  ``parts`` gets the condition
+    that selects the dates and returns the tables to store, each with an
+    ``event_date``; a date is replaced as a whole, and one that lost all its rows
+    is forgotten.
     """
-    _, done = latest(logs[0].sparkSession, root)
+    _, done = latest(spark, root)
     days = {day.isoformat() if day else UNDATED for day in dates}
-    now = digests(*[log.where(on(days)) for log in logs])
-    changed = {day: digest for day, digest in now.items() if day not in done or done[day].digest != digest}
+    changed = {day: now[day] for day in days & now.keys() if day not in done or done[day].digest != now[day]}
     gone = (days - now.keys()) & done.keys()
     if changed or gone:
         replace_dates(parts(on(changed)), root, changed, gone)
@@ -98,13 +98,13 @@ EXPOSURE_KEYS = ["user_id", *ov.SEGMENT]
 EXPOSURE = StructType([*(StructField(c, StringType()) for c in EXPOSURE_KEYS), StructField("impressions", LongType())])
 
 
-def upsert_exposure(t: Tables, study: Study, dates: list, root: str) -> None:
-    """Merge the impressions of ``dates`` into the stored per-user segment counts."""
+def upsert_exposure(t: Tables, study: Study, dates: list, root: str, now: dict[str, str]) -> None:
+    """Merge the impressions of ``dates`` into the stored per-user segment counts; ``now`` has the digests of all dates."""
     def parts(chosen: Column) -> dict[str, DataFrame]:
         day = replace(t, impressions=t.impressions.where(chosen))
         return {"exposure": ov.daily_exposure(ov.enriched_impressions(day, study), study)}
 
-    _merge_dates([t.impressions], dates, root, parts)
+    _merge_dates(t.impressions.sparkSession, now, dates, root, parts)
 
 
 def current_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ FLAG_PARTS = StructType([
 ])
 
 
-def refresh_journey(t: Tables, study: Study, dates: list, root: str) -> None:
+def refresh_journey(t: Tables, study: Study, dates: list, root: str, now: dict[str, str]) -> None:
     """Store the journey rows, exposed users and flag parts that ``dates`` bring.
 
     Activities of users not exposed yet are stored too: they join the journey
@@ -146,12 +146,18 @@ def refresh_journey(t: Tables, study: Study, dates: list, root: str) -> None:
             "flags": jr.flag_aggregates(day, study, ("user_id", "event_date")),
         }
 
-    _merge_dates([t.impressions, t.clicks, t.activities], dates, root, parts)
+    _merge_dates(t.impressions.sparkSession, now, dates, root, parts)
 
 
 def current_journey(spark: SparkSession, root: str) -> DataFrame:
-    """The journey over all merged dates, each row with its user's flags over all of them."""
-    exposed = stored_rows(spark, root, "exposed", StructType(STEPS.fields[:1])).distinct()
-    activities = stored_rows(spark, root, "activities", STEPS).join(exposed, "user_id", "left_semi")
-    flags = jr.combined_flags(stored_rows(spark, root, "flags", FLAG_PARTS))
-    return jr.with_flags(stored_rows(spark, root, "media", STEPS).unionByName(activities), flags)
+    """The journey over all merged dates, each row with its user's flags over all of them.
+
+    A user's exposure and flags come from one grouping, so all steps meet their users in
+    a single join.  It leaves out activities of users never exposed; media always has one.
+    """
+    _, parts = latest(spark, root)
+    exposed = stored_rows(spark, root, "exposed", StructType(STEPS.fields[:1]), parts).withColumn("exposed", F.lit(True))
+    facts = stored_rows(spark, root, "flags", FLAG_PARTS, parts)
+    users = jr.combined_flags(facts.unionByName(exposed, allowMissingColumns=True), "exposed")
+    steps = [stored_rows(spark, root, name, STEPS, parts) for name in ("media", "activities")]
+    return jr.with_flags(steps[0].unionByName(steps[1]), users, "exposed").where("exposed").drop("exposed")

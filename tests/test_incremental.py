@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.config import BANK_STUDY, Tags
+from adlens.operators import journey
 from adlens.plans import incremental, jobs, versions
 from adlens.sources import schemas
+from tests.tables import make_tables, ts
 
 
 def _bag(df):
@@ -49,6 +51,34 @@ def test_incremental_journey_equals_whole_journey(spark, sf0001, tmp_path):
     assert built == whole
 
 
+def test_rows_are_digested_once_for_all_batches(spark, sf0001, tmp_path, monkeypatch):
+    calls = []
+    for module in (jobs, incremental):
+        monkeypatch.setattr(module, "digests", lambda *logs: calls.append(len(logs)) or versions.digests(*logs), raising=False)
+    jobs.journey_incremental_refresh(spark, sf0001, out=str(tmp_path / "j"), dates_per_batch=20)
+    jobs.user_exposure_upsert(spark, sf0001, out=str(tmp_path / "x"), dates_per_merge=20)
+    assert calls == [3, 1]
+
+
+def test_steps_meet_exposure_and_flags_in_one_join(spark, tmp_path):
+    """All rows are made up: an exposure without a campaign counts, users without an ad or an id stay out."""
+    media = {"advertiser_id": BANK_STUDY.advertiser_ids[0], "placement_id": "p"}
+    act = lambda user, day, tag: {"user_id": user, "activity_id": tag, "advertiser_id": "x", "event_time": ts(day)}
+    t = make_tables(
+        spark,
+        impressions=[media | {"user_id": "late", "event_time": ts(3)}, media | {"user_id": None, "campaign_id": "1", "event_time": ts(1)}],
+        clicks=2 * [media | {"user_id": "silent", "campaign_id": "1", "event_time": ts(2)}],
+        activities=[act("late", 1, "in"), act("late", 1, "in"), act("late", 4, "none"), act("never", 2, "in"), act(None, 2, "in"), act("0", 2, "in")],
+        campaigns=[{"campaign_id": "1", "campaign": "One"}], activity_names=[{"activity_id": "in", "activity": "Login"}])
+    root, now = str(tmp_path), versions.digests(t.impressions, t.clicks, t.activities)
+    for days in ((1, 2), (3, 4)):
+        incremental.refresh_journey(t, BANK_STUDY, [ts(day).date() for day in days], root, now)
+    found = incremental.current_journey(spark, root)
+    assert _bag(found) == _bag(journey.journey_report(t, BANK_STUDY))
+    assert Counter(row.user_id for row in found.collect()) == {"late": 3, "silent": 2}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_dates_delivered_late_and_in_any_order(spark, sf0001, tmp_path):
     """A date that grows after it was merged, and one that comes last, count in full."""
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
