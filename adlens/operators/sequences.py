@@ -9,6 +9,7 @@ Nothing lists a user's subsequences or sorts a history.  Whether a user has one
 follows from two steps: the earliest at which its front part can end and the latest
 at which its back part can begin.  Those are minima and maxima per user and pair of
 labels, so partial aggregation shrinks a heavy cookie before any shuffle of pairs.
+Both meet where the user's rows are, and only counts of sequences leave that place.
 """
 
 from __future__ import annotations
@@ -70,22 +71,24 @@ def frequent_conversion_sequences(t: Tables, study: Study, min_users: int = 2, o
     spans = spans.join(labels, "label", "left_semi").checkpoint()
     first, last = named(spans, a="label", first="first"), named(spans, b="label", last="last")
     pairs = common(first.join(last, USER).where("first < last"), "a", "b")
-    pair = pairs.select("a", "b")
 
-    # Per user and common pair: where it can end at the earliest, and begin at the latest.
-    ends = first.join(pair, "a").join(named(steps, b="label", at="at"), [*USER, "b"]).where("at > first").groupBy(
-        *USER, "a", "b").agg(F.min("at").alias("end"))
-    begins = last.join(pair, "b").join(named(steps, a="label", at="at"), [*USER, "a"]).where("at < last").groupBy(
+    # A common sequence takes a twentieth of the converters, so how many there are depends on how
+    # varied paths are, not on the number of users: they can be broadcast, and rows stay where their user is.
+    def only(found: DataFrame, kept: DataFrame, *labels: str) -> DataFrame:
+        """The rows of ``found`` whose ``labels`` are, in this order, a common sequence of ``kept``."""
+        return found.join(F.broadcast(kept.select(*"abc"[:len(labels)]).toDF(*labels)), [*labels], "left_semi")
+
+    # Per user and common pair they have: where it can end at the earliest, and begin at the latest.
+    held = only(first.join(last, USER).where("first < last"), pairs, "a", "b")
+    ends = held.join(named(steps, b="label", at="at"), [*USER, "b"]).where("at > first").groupBy(
+        *USER, "a", "b").agg(F.min("at").alias("end")).checkpoint()
+    begins = held.join(named(steps, a="label", at="at"), [*USER, "a"]).where("at < last").groupBy(
         *USER, "a", "b").agg(F.max("at").alias("begin")).select(*USER, F.col("a").alias("c"), F.col("b").alias("d"), "begin")
-    ends = ends.checkpoint()
-
-    follows = pair.toDF("b", "c").join(pair.toDF("a", "c"), "c").join(pair, ["a", "b"])
-    triples = common(ends.join(follows, ["a", "b"]).join(named(spans, c="label", last="last"), [*USER, "c"]).where(
-        "end < last"), "a", "b", "c")
-    triple = triples.select("a", "b", "c")
-    follows = (triple.join(triple.toDF("b", "c", "d"), ["b", "c"]).join(triple.toDF("a", "b", "d"), ["a", "b", "d"])
-               .join(triple.toDF("a", "c", "d"), ["a", "c", "d"]))
-    fours = common(ends.join(follows, ["a", "b"]).join(begins, [*USER, "c", "d"]).where("end < begin"), "a", "b", "c", "d")
+
+    longer = ends.join(named(spans, c="label", last="last"), USER).where("end < last")
+    triples = common(only(longer, pairs, "b", "c"), "a", "b", "c")
+    longer = ends.join(begins, USER).where("end < begin")
+    fours = common(only(only(longer, triples, "a", "b", "c"), triples, "b", "c", "d"), "a", "b", "c", "d")
 
     def listed(found: DataFrame, *labels: str) -> DataFrame:
         return found.select(F.concat_ws(" > ", *labels).alias("sequence"), F.lit(len(labels)).cast("long").alias("steps"),

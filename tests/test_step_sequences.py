@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -47,5 +48,20 @@ def test_sequences_equal_plain_enumeration(spark, seed, users):
     assert found == enumerated(paths, set(ends))
 
 
+def test_sequences_are_counted_where_their_user_is(spark, monkeypatch):
+    """Long sequences of users are never dealt out by their labels; only counts are."""
+    t, plans = make_tables(spark), []
+    frame = type(t.clicks)
+
+    def checkpoint(df, *args, real=frame.checkpoint):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    frequent_conversion_sequences(t, BANK_STUDY)
+    assert any("hashpartitioning(user_id" in plan for plan in plans)
+    assert not any(re.search(r"hashpartitioning\(user_id#\d+, converted#\d+, [cd]#", plan) for plan in plans)
+
+
 def test_no_converters_no_sequences(spark):
     assert frequent_conversion_sequences(make_tables(spark), BANK_STUDY).count() == 0
