displaced_attribution: each log is read for its touches once, and one scan finds winner and rank

Symptom: The audit read the logs again for every part of its scan, and ran the scan three times: for the winner, for the earlier touches and for the expired ones.
Evidence: Over 489,042 log rows the profiler counted 2.55 million rows read in 56 stages, 62.1 MB shuffled, 13.5 CPU seconds and 187 MB in the largest task.
Fix: Conversions and converters' touches are checkpointed, as for the credit models. The scan's results for a conversion and its expiry meet in one window, and a touch carries each of its columns once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 697 s, shuffle 5.85 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 1.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 757 -> 403 MB; at 6 GB of input CPU 6386 -> 2122 s, shuffle 33.17 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 32.35 -> 7.89 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1370 -> 470 MB; with hot keys, at 1 GB of input CPU 1470 -> 746 s, shuffle 5.44 -> 2.90 GB, spill 0.44 -> 0.00 GB, read 4.86 -> 1.19 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 1562 -> 428 MB.

@@ -608,50 +608,43 @@ def displaced_attribution_windowed(conversions: DataFrame, interactions: DataFra
         F.count(F.lit(1)).alias("m"),
         F.min(F.struct(_nulls_first_key(*conv_cols).alias("k"), *[F.col(c) for c in conv_cols])).alias("r"),
     )
-    touch_cols = TOUCH_COLUMNS[1:]
-    key = F.struct(
-        _first_null("interaction_type").alias("type"),
-        (-micros("interaction_time")).alias("recency"),
-        _nulls_first_key("interaction_campaign", "interaction_site", "interaction_partner",
-                         "measurable_imps", "viewable_imps").alias("rest"),
-    )
+    rest = TOUCH_COLUMNS[3:]
+    key = F.struct(_first_null("interaction_type").alias("type"), (-micros("interaction_time")).alias("recency"),
+                   *[_first_null(c).alias(c) for c in rest])
     # One scan gives, per type class, the best touch and the count of touches
     # strictly before each conversion, and the count up to its expiry.
     events = touch.select(
         "user_id", _null_first_class("interaction_type").alias("cls"), F.col("interaction_time").alias("event_time"),
-        F.lit(1).cast("long").alias("n"), F.struct(key.alias("k"), *[F.col(c) for c in touch_cols]).alias("k"))
+        F.lit(1).cast("long").alias("n"), key.alias("k"))
     span = F.lit((w + 1) * MICROS_PER_DAY)
     expiry = F.timestamp_micros(micros("conversion_time") - span)
     probes = groups.select("user_id", F.col("conversion_time").alias("probe_time"), F.lit(False).alias("inclusive"))
     probes = probes.unionByName(
         groups.select("user_id", expiry.alias("probe_time"), F.lit(True).alias("inclusive")))
     scan = _scan_to_probes(events, probes, {"n": "sum", "k": "min"})
-    at_conversion = scan.where(~F.col("inclusive")).withColumnRenamed("probe_time", "conversion_time")
-    best = (
-        at_conversion.where(_in_window(F.col("conversion_time"), F.col("k.interaction_time"), w))
-        .groupBy("user_id", "conversion_time").agg(F.min("k").alias("t"))
-    )
-    before = at_conversion.groupBy("user_id", "conversion_time").agg(F.sum("n").alias("earlier"))
-    expired = scan.where(F.col("inclusive")).select("user_id", "probe_time", "cls", "n")
-    win = groups.join(best, ["user_id", "conversion_time"]).join(before, ["user_id", "conversion_time"], "left")
-    win = win.select("user_id", "conversion_time", "m", "r", "t", F.coalesce("earlier", F.lit(0)).alias("earlier"),
-                     expiry.alias("expiry"), _null_first_class("t.interaction_type").alias("winner_cls"))
-    lower = (
-        win.select("user_id", "conversion_time", "expiry", "winner_cls")
-        .join(expired.withColumnRenamed("probe_time", "expiry"), ["user_id", "expiry"])
-        .where(F.col("cls") < F.col("winner_cls"))
-        .groupBy("user_id", "conversion_time").agg(F.sum("n").alias("lower"))
-    )
-    out = win.join(lower, ["user_id", "conversion_time"], "left")
-    rank = (F.lit(1) + F.col("m") * F.coalesce(F.col("lower"), F.lit(0))).cast("long")
+    # Both probes of a conversion meet in one window, so the scan runs once.
+    is_expiry, touch_time = F.col("inclusive"), F.timestamp_micros(-F.col("k.recency"))
+    scan = scan.withColumn("conversion_time", F.when(
+        is_expiry, F.timestamp_micros(micros("probe_time") + span)).otherwise(F.col("probe_time")))
+    eligible = ~is_expiry & _in_window(F.col("conversion_time"), touch_time, w)
+    won = scan.withColumn("t", F.min(F.when(eligible, F.col("k"))).over(_per_conversion())).where(F.col("t").isNotNull())
+    lower = is_expiry & (F.col("cls") < _null_first_class("t.type.value"))
+    totals = won.groupBy("user_id", "conversion_time").agg(
+        F.min("t").alias("t"), F.sum(F.when(is_expiry, 0).otherwise(F.col("n"))).alias("earlier"),
+        F.sum(F.when(lower, F.col("n")).otherwise(0)).alias("lower"))
+    rank = (F.lit(1) + F.col("m") * F.col("lower")).cast("long")
+    out = groups.join(totals, ["user_id", "conversion_time"]).withColumn(
+        "interaction_time", F.timestamp_micros(-F.col("t.recency")))
     return out.select(
         "user_id",
-        *[F.col(f"t.{c}").alias(c) for c in touch_cols],
+        "interaction_time",
+        F.col("t.type.value").alias("interaction_type"),
+        *[F.col(f"t.{c}.value").alias(c) for c in rest],
         "conversion_time",
         *[F.col(f"r.{c}").alias(c) for c in conv_cols],
         rank.alias("attribution"),
         (F.col("m") * F.col("earlier")).cast("long").alias("max_interactions"),
-        whole_days("conversion_time", "t.interaction_time").alias("attribution_window"),
+        whole_days("conversion_time", "interaction_time").alias("attribution_window"),
         rank.alias("last_int"),
     )
 

@@ -231,9 +231,14 @@ def competing_touches(spark: SparkSession, data_dir: str, study: Study = BANK_ST
 
 def displaced_attribution(spark: SparkSession, data_dir: str, study: Study = BANK_STUDY,
                           out: str | None = None) -> DataFrame:
-    """Run the displaced-attribution audit and store it, replacing any earlier run."""
+    """Run the displaced-attribution audit and store it, replacing any earlier run.
+
+    Converters' touches are checkpointed, so each log is read once, not for every part of the scan.
+    """
+    work_dir(spark)
     _, conversions, interactions = _attribution_inputs(spark, data_dir, study)
-    result = at.displaced_attribution_windowed(conversions, interactions, study)
+    conversions = conversions.checkpoint()
+    result = at.displaced_attribution_windowed(conversions, interactions.checkpoint(), study)
     return replace_table(result, table_location(spark, f"displaced_attribution/{_source_key(data_dir, study)}", out))
 
 

@@ -235,3 +235,23 @@ def test_ranks_of_pairs_without_sorting_pairs(spark):
     assert Counter(found) == Counter(expected)
     above_pairs = ranked._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
     assert "Window" not in above_pairs and "Sort" not in above_pairs
+
+
+def test_displaced_audit_equals_pairs_and_scans_touches_once(spark):
+    """Rows are made up: nulls, copies, and conversions that fall on the expiry of others."""
+    rng = random.Random(5)
+    day = lambda n: BASE + dt.timedelta(days=n)
+    touches = [(rng.choice("uvw"), day(rng.randint(0, 40)), rng.choice(["CLICK", "VIEW", None]), rng.choice(["X", "Y", "ATL", None]),
+                rng.choice(["s", None]), rng.choice(["p", "q", None]), rng.choice([0, 1, None]), 1) for _ in range(120)]
+    conversions = [(rng.choice("uvwx"), day(rng.choice([5, 20, 35, 50, 70])), rng.choice("ab"), rng.choice(["ATL 1", "ATL 2", "Z", None]),
+                    rng.choice(["s", None]), None) for _ in range(40)]
+    frame = lambda rows, names, longs: spark.createDataFrame(rows + rows[:9], ", ".join(
+        f"{c} {'long' if c in longs else 'timestamp' if c.endswith('_time') else 'string'}" for c in names))
+    touch = frame(touches, at.TOUCH_COLUMNS, at.TOUCH_COLUMNS[6:])
+    conv = frame(conversions, at.CONVERSION_COLUMNS, ())
+    found = at.displaced_attribution_windowed(conv, touch, BANK_STUDY)
+    pairs = at.displaced_attribution(at.competing_touches(touch, conv, BANK_STUDY), BANK_STUDY)
+    assert found.columns == pairs.columns
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, pairs.collect())) != Counter()
+    # Inside a minute, over minutes, and over the classes of a conversion.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3
